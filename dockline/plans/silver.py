@@ -39,13 +39,11 @@ REGION_LOG_COLUMNS = ["region_log_id", "last_updated", "ttl", "data"]
 
 
 # ------------------------------------------------------------------ sources
-def station_information_kept(fetches: DataFrame, before=None) -> DataFrame:
-    """Newest main-source record per station_id, typed (before the upsert)."""
+def station_information_texts(fetches: DataFrame) -> DataFrame:
+    """Every main-source station information record with its fields as text."""
     recs = feeds.entity_records(fetches, "station_information", "stations")
-    if before is not None:
-        recs = recs.where(F.col("fetched_at") < F.lit(before))
     r = F.col("record")
-    texts = recs.select(
+    return recs.select(
         "fetch_id", "fetched_at", "position", vtext(r, "$.station_id").alias("station_id"),
         *[vtext(r, f"$.{f}").alias(f) for f in ["name", "physical_configuration", "lat", "lon", "address",
                                                "capacity", "is_charging_station", "obcn", "short_name",
@@ -53,9 +51,12 @@ def station_information_kept(fetches: DataFrame, before=None) -> DataFrame:
         feeds.text_array(r, "rental_methods").alias("rental_methods"),
         feeds.text_array(r, "groups").alias("groups"),
         feeds.json_value_text(r, "rental_uris").alias("rental_uris"))
-    kept = latest_per_key(texts, ["station_id"], feeds.NEWEST)
-    return kept.select(
-        "station_id", "name", "physical_configuration",
+
+
+def type_station_information(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast station information texts to the silver types (strict)."""
+    return texts.select(
+        *keep, "station_id", "name", "physical_configuration",
         casts.strict_decimal(F.col("lat"), "lat", 10, 8).alias("lat"),
         casts.strict_decimal(F.col("lon"), "lon", 11, 8).alias("lon"),
         "address",
@@ -67,6 +68,14 @@ def station_information_kept(fetches: DataFrame, before=None) -> DataFrame:
         "rental_uris")
 
 
+def station_information_kept(fetches: DataFrame, before=None) -> DataFrame:
+    """Newest main-source record per station_id, typed (before the upsert)."""
+    texts = station_information_texts(fetches)
+    if before is not None:
+        texts = texts.where(F.col("fetched_at") < F.lit(before))
+    return type_station_information(latest_per_key(texts, ["station_id"], feeds.NEWEST))
+
+
 def station_status_kept(fetches: DataFrame) -> DataFrame:
     """Newest main-source status record per station_id (by fetch, not report time)."""
     recs = feeds.entity_records(fetches, "station_status", "stations")
