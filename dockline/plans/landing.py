@@ -102,3 +102,28 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("fetch_id")).alias("fetch_ids"),
         F.min("fetched_at").alias("first_fetched_at"))
     return groups.where(F.col("copies") > 1).drop("_digest")
+
+
+# DuckDB SQL over the input tables stating what the jobs above return; the tests compare against it.
+FETCH_CADENCE_SQL = """
+SELECT source_name, api_url, count(*) AS fetches, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       max(gap) AS max_gap_seconds,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 / (count(*) - 1) END
+         AS avg_gap_seconds
+FROM (SELECT *, (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY source_name, api_url
+                  ORDER BY fetched_at, fetch_id))) / 1e6 AS gap FROM feed_fetches)
+GROUP BY source_name, api_url
+"""
+
+PAYLOAD_SIZE_TREND_SQL = """
+SELECT source_name, feed_name, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS fetches,
+       CAST(sum(octet_length(encode(body))) AS BIGINT) AS total_bytes,
+       CAST(max(octet_length(encode(body))) AS BIGINT) AS max_bytes
+FROM feed_fetches GROUP BY ALL
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT api_url, min(fetch_id) AS first_fetch_id, arg_min(feed_name, fetch_id) AS feed_name, count(*) AS copies,
+       list_sort(list(fetch_id)) AS fetch_ids, min(fetched_at) AS first_fetched_at
+FROM feed_fetches GROUP BY api_url, body HAVING count(*) > 1
+"""
