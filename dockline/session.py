@@ -30,6 +30,7 @@ def build_session(app_name: str = "dockline", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if shuffle_partitions:
