@@ -52,7 +52,9 @@ def reading_instant(df: DataFrame) -> DataFrame:
 
 
 def exact_rate(df: DataFrame):
-    return measures.exact_ratio(F.col("num_bikes_available"), F.col("capacity")).cast("double")
+    """bikes / capacity as an unrounded double, NULL at capacity 0 or NULL."""
+    c = F.col("capacity")
+    return F.when(c != 0, F.col("num_bikes_available").cast("double") / c.cast("double"))
 
 
 # ------------------------------------------------------------------ jobs
@@ -176,3 +178,17 @@ def new_readings_after_high_water(spark: SparkSession, tables_dir: str) -> DataF
     mark = stored.agg(F.max("last_reported")).first()[0]
     low_water = int(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc).timestamp())
     return after_high_water(r, "last_reported", mark, default=low_water)
+
+
+def neighborhood_availability_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability by region and neighborhood, with region subtotals and a grand total."""
+    from .gold import geography_rows
+    fetches = _fetches(spark, tables_dir)
+    geo = geography_rows(station_information_kept(fetches))
+    r = readings_with_capacity(fetches).join(geo, "station_id", "left")
+    rate = exact_rate(r)
+    agg = r.rollup("region", "neighborhood").agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("num_bikes_available") == 0).alias("empty_readings"), F.avg(rate).alias("avg_rate"))
+    level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0).cast("int")
+    return agg.select(level.alias("level"), "region", "neighborhood", "readings", "empty_readings", "avg_rate")
