@@ -29,3 +29,18 @@ def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
 def chord_for_arc(metres: float) -> float:
     """Straight-line length of a great-circle arc; never longer than the arc."""
     return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
+def morton_key(lat: Column, lon: Column, bits: int = 16) -> Column:
+    """Z-order key interleaving quantized latitude and longitude bits.
+
+    Sorting by it keeps nearby places mostly close in the order.
+    """
+    scale = (1 << bits) - 1
+    qy = F.floor((lat.cast("double") + 90.0) / 180.0 * scale).cast("long")
+    qx = F.floor((lon.cast("double") + 180.0) / 360.0 * scale).cast("long")
+    key = F.lit(0).cast("long")
+    for b in range(bits):
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(qx, b).bitwiseAND(F.lit(1)), 2 * b))
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(qy, b).bitwiseAND(F.lit(1)), 2 * b + 1))
+    return key
