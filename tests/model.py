@@ -458,3 +458,166 @@ class Model:
         return out
 
 
+
+    # ------------------------------------------------------------ silver and gold
+    def silver_station_status(self):
+        rows = []
+        for f, pos, rec in self.entity("station_status", "stations"):
+            rows.append((text(get(rec, "station_id")), (f["fetched_at"], f["fetch_id"], pos), rec))
+        kept = self.newest(rows, lambda r: r[0], lambda r: r[1])
+        out = {}
+        for sid, (_, _, rec) in kept.items():
+            o = {"station_id": sid, "status": text(get(rec, "status"))}
+            for fld in ["num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled",
+                        "last_reported", "is_installed", "is_renting", "is_returning"]:
+                o[fld] = to_int(get(rec, fld), fld)
+            for fld in ["traffic", "num_bikes_available_types"]:
+                v = get(rec, fld)
+                o[fld] = MISSING if v is MISSING else v
+            out[sid] = o
+        return out
+
+    def silver_system_information(self):
+        rows = [(text(get(get(f["doc"], "data"), "system_id")), (f["fetched_at"], f["fetch_id"]), get(f["doc"], "data"))
+                for f in self.docs(["system_information"], [MAIN])]
+        kept = self.newest(rows, lambda r: r[0], lambda r: r[1])
+        out = {}
+        for sid, (_, _, d) in kept.items():
+            o = {k: text(get(d, k)) for k in ["system_id", "timezone", "build_version", "build_label", "build_hash",
+                                              "build_number", "mobile_head_version",
+                                              "mobile_minimum_supported_version", "language", "name"]}
+            vc = get(d, "vehicle_count")
+            o["vehicle_count"] = vc if vc is not MISSING else get(d, "_vehicle_count")
+            sc = get(d, "station_count")
+            o["station_count"] = to_int(sc if sc not in (MISSING, None) else get(d, "_station_count"))
+            out[sid] = o
+        return out
+
+    TAX_TRUE = {"true", "t", "yes", "on", "1"}
+    TAX_FALSE = {"false", "f", "no", "off", "0"}
+
+    def silver_pricing_plans(self):
+        rows = [(text(get(rec, "plan_id")), (f["fetched_at"], f["fetch_id"], pos), rec)
+                for f, pos, rec in self.entity("system_pricing_plans", "plans")]
+        kept = self.newest(rows, lambda r: r[0], lambda r: r[1])
+        out = {}
+        for pid, (_, _, rec) in kept.items():
+            t = text(get(rec, "is_taxable"))
+            if t is None or t.strip() == "":
+                tax = None
+            elif t.strip().lower() in self.TAX_TRUE:
+                tax = 1
+            elif t.strip().lower() in self.TAX_FALSE:
+                tax = 0
+            else:
+                raise CastError(t)
+            out[pid] = {"plan_id": pid, "name": text(get(rec, "name")), "currency": text(get(rec, "currency")),
+                        "price": to_dec(get(rec, "price"), 2), "description": text(get(rec, "description")),
+                        "is_taxable": tax}
+        return out
+
+    def silver_system_regions(self):
+        docs = list(self.docs(["system_regions"], [MAIN]))
+        f = max(docs, key=lambda f: (f["fetched_at"], f["fetch_id"]))
+        return {"last_updated": to_int(get(f["doc"], "last_updated")), "ttl": to_int(get(f["doc"], "ttl")),
+                "data": get(f["doc"], "data")}
+
+    @staticmethod
+    def sentence(t):
+        return t[:1].upper() + t[1:].lower()
+
+    def dim_geography(self):
+        out = {}
+        for sid, s in self.station_information().items():
+            if not s["groups"]:
+                continue
+            regions, hoods = [], []
+            for tag in s["groups"]:
+                t = tag.strip(" ")
+                low = t.lower()
+                if low in ("south", "east", "west", "north"):
+                    regions.append(self.sentence(t))
+                elif low not in ("e-charging", "valet stations", "e-bike"):
+                    hoods.append(self.sentence(t))
+            out[sid] = {"station_id": sid, "region": max(regions) if regions else None,
+                        "neighborhood": max(hoods) if hoods else None}
+        return out
+
+    def dim_time_rows(self, seconds):
+        out = {}
+        for s in seconds:
+            h = self.hour(s)
+            dow = (s // 86400 + 3) % 7 + 1
+            ts = dt.datetime.fromtimestamp(s, UTC)
+            out[ts] = {"snapshot_timestamp": ts, "snapshot_date": self.day(s), "hour_of_day": h, "day_of_week": dow,
+                       "day_name": ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"][dow - 1],
+                       "is_weekend": dow in (6, 7), "is_morning_peak": h in (7, 8, 9),
+                       "is_evening_peak": 16 <= h <= 19, "is_peak_hour": h in (7, 8, 9) or 16 <= h <= 19}
+        return out
+
+    def dim_time(self):
+        return self.dim_time_rows({s["last_reported"] for s in self.silver_station_status().values()})
+
+    def time_keys_incremental(self):
+        cut = int(dt.datetime(2026, 3, 16, tzinfo=UTC).timestamp())
+        seconds = {r["last_reported"] for r in self.readings()}
+        return self.dim_time_rows({s for s in seconds if s >= cut})
+
+    def fact_station_availability(self):
+        info = self.station_information()
+        geo = self.dim_geography()
+        out = {}
+        for sid, s in self.silver_station_status().items():
+            if sid not in info:
+                continue
+            c = info[sid]["capacity"]
+            b, d = s["num_bikes_available"], s["num_docks_available"]
+            types = s["num_bikes_available_types"]
+            g = geo.get(sid, {})
+            ts = dt.datetime.fromtimestamp(s["last_reported"], UTC)
+            out[(sid, ts)] = {
+                "station_id": sid, "snapshot_timestamp": ts, "num_bikes_available": b,
+                "num_bikes_disabled": s["num_bikes_disabled"], "num_docks_available": d,
+                "num_docks_disabled": s["num_docks_disabled"],
+                "ebikes_available": to_int(get(types, "ebikecount")) or 0,
+                "mechanical_bikes_available": to_int(get(types, "mechanical_count")) or 0,
+                "status": s["status"], "is_installed": s["is_installed"] == 1, "is_renting": s["is_renting"] == 1,
+                "is_returning": s["is_returning"] == 1, "capacity": c, "availability_rate": self.rate(b, c),
+                "utilization_pct": self.rate(None if d is None or c is None else c - d, c),
+                "rebalancing_needed": self.low(b, c) or self.low(d, c), "rebalance_action": self.action(b, d, c),
+                "region": g.get("region"), "neighborhood": g.get("neighborhood")}
+        return out
+
+    def dim_station_two_runs(self):
+        r1 = dt.datetime(2026, 3, 16, tzinfo=UTC)
+        r2 = dt.datetime(2026, 3, 31, tzinfo=UTC)
+        first, second = self.station_information(before=r1), self.station_information()
+        out = {}
+        current = {}
+        for sid, s in first.items():
+            current[sid] = {"station_id": sid, "valid_from": r1, "valid_to": None, "is_current": True,
+                            "station_name": s["name"], "capacity": s["capacity"],
+                            "physical_configuration": s["physical_configuration"]}
+        for sid, s in second.items():
+            cur = current.get(sid)
+            if cur is None or (cur["capacity"], cur["physical_configuration"]) != (s["capacity"], s["physical_configuration"]):
+                if cur is not None:
+                    closed = dict(cur, valid_to=r2, is_current=False)
+                    out[(sid, r1)] = closed
+                current[sid] = {"station_id": sid, "valid_from": r2, "valid_to": None, "is_current": True,
+                                "station_name": s["name"], "capacity": s["capacity"],
+                                "physical_configuration": s["physical_configuration"]}
+        for sid, v in current.items():
+            out[(sid, v["valid_from"])] = v
+        return out
+
+    def upsert_two_runs(self):
+        r1 = dt.datetime(2026, 3, 16, tzinfo=UTC)
+        r2 = dt.datetime(2026, 3, 31, tzinfo=UTC)
+        first, second = self.station_information(before=r1), self.station_information()
+        out = {}
+        for sid, s in first.items():
+            out[sid] = dict(s, created_at=r1, updated_at=r1)
+        for sid, s in second.items():
+            out[sid] = dict(s, created_at=out[sid]["created_at"] if sid in out else r2, updated_at=r2)
+        return out
