@@ -621,3 +621,212 @@ class Model:
         for sid, s in second.items():
             out[sid] = dict(s, created_at=out[sid]["created_at"] if sid in out else r2, updated_at=r2)
         return out
+
+    # ------------------------------------------------------------ documents
+    def extract_feed_records(self):
+        out = {}
+        for f in self.docs(DATA_FEEDS):
+            data = get(f["doc"], "data")
+            present = next((k for k in ("stations", "plans", "regions") if isinstance(data, dict) and k in data), None)
+            if present is not None:
+                items = data[present]
+                recs = list(enumerate(items)) if isinstance(items, list) else []
+            elif data is not MISSING:
+                recs = [(0, data)]
+            else:
+                recs = []
+            for pos, rec in recs:
+                out[(f["fetch_id"], pos)] = {"fetch_id": f["fetch_id"], "feed_name": f["feed_name"], "position": pos,
+                                             "record": rec}
+        return out
+
+    def discover_feeds(self):
+        out = {}
+        for f in self.docs(["gbfs"]):
+            feeds = get(get(get(f["doc"], "data"), "en"), "feeds")
+            if isinstance(feeds, list):
+                for pos, e in enumerate(feeds):
+                    out[(f["fetch_id"], pos)] = {"fetch_id": f["fetch_id"], "position": pos,
+                                                 "source_name": f["source_name"], "feed_name": text(get(e, "name")),
+                                                 "feed_url": text(get(e, "url"))}
+        return out
+
+    def catalog(self):
+        shown = defaultdict(list)
+        for f in self.docs(["resource_show"], ["open-data-catalog"]):
+            res = get(f["doc"], "result")
+            shown[(f["load_batch_id"], text(get(res, "id")))].append((text(get(res, "name")), text(get(res, "url"))))
+        out = set()
+        for f in self.docs(["package_show"], ["open-data-catalog"]):
+            for r in get(get(f["doc"], "result"), "resources") or []:
+                ds = get(r, "datastore_active")
+                name = text(get(r, "name"))
+                if ds not in (MISSING, None, False) or name not in (MAIN, SECOND):
+                    continue
+                rid = text(get(r, "id"))
+                for sname, url in shown.get((f["load_batch_id"], rid), []):
+                    out.add((f["load_batch_id"], rid, name, sname, url))
+        return out
+
+    def select_catalog_resources(self):
+        return {(b, rid): {"load_batch_id": b, "resource_id": rid, "resource_name": sn, "resource_url": url}
+                for b, rid, _, sn, url in self.catalog()}
+
+    def extract_run_feed_list(self):
+        out = {}
+        res = {(b, name, url) for b, _, name, _, url in self.catalog()}
+        for f in self.docs(["gbfs"]):
+            if (f["load_batch_id"], f["source_name"], f["api_url"]) not in res:
+                continue
+            feeds = get(get(get(f["doc"], "data"), "en"), "feeds")
+            for e in feeds if isinstance(feeds, list) else []:
+                k = (f["load_batch_id"], f["source_name"], text(get(e, "name")))
+                out[k] = {"load_batch_id": k[0], "source_name": k[1], "feed_name": k[2], "feed_url": text(get(e, "url"))}
+        return out
+
+    @staticmethod
+    def jtype(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        if isinstance(v, str):
+            return "string"
+        return "array" if isinstance(v, list) else "object"
+
+    def profile_payloads(self):
+        out = {}
+        for f in self.docs():
+            d = f["doc"]
+            t = self.jtype(d)
+            lu = get(d, "last_updated")
+            integral = isinstance(lu, (int, float)) and not isinstance(lu, bool) and float(lu).is_integer()
+            data = get(d, "data")
+            present = next((k for k in ("stations", "plans", "regions") if isinstance(data, dict) and k in data), None)
+            rc = len(data[present]) if present and isinstance(data[present], list) else None
+            out[f["fetch_id"]] = {"fetch_id": f["fetch_id"], "feed_name": f["feed_name"], "root_type": t,
+                                  "key_count": len(d) if t == "object" else None,
+                                  "last_updated": int(lu) if integral else None,
+                                  "size_kb": len(f["body"].encode("utf-8")) / 1024, "record_count": rc}
+        return out
+
+    def profile_payload_keys(self):
+        out = {}
+        for f in self.docs():
+            if not isinstance(f["doc"], dict):
+                continue
+            for k, v in f["doc"].items():
+                t = self.jtype(v)
+                long_text = t == "string" and len(v) > 50
+                out[(f["fetch_id"], k)] = {
+                    "fetch_id": f["fetch_id"], "key": k, "value_type": t,
+                    "item_count": len(v) if t in ("array", "object") else None,
+                    "text_length": len(v) if long_text else None,
+                    "value": None if t in ("array", "object") or long_text else v}
+        return out
+
+    def profile_station_fields(self):
+        out = {}
+        for feed in ("station_information", "station_status"):
+            for f, pos, rec in self.entity(feed, "stations", sources=None):
+                if not isinstance(rec, dict):
+                    continue
+                for k, v in rec.items():
+                    o = out.setdefault((feed, k), {"feed_name": feed, "field": k, "records_with_field": 0, "types": set()})
+                    o["records_with_field"] += 1
+                    o["types"].add(self.jtype(v))
+        for o in out.values():
+            o["types"] = sorted(o["types"])
+        return out
+
+    def validate_station_records(self):
+        out = {}
+        by_body = defaultdict(list)
+        for f, pos, rec in self.entity("station_information", "stations", sources=None):
+            by_body[f["fetch_id"]].append((pos, rec))
+        for fid, recs in by_body.items():
+            ids = defaultdict(int)
+            for _, rec in recs:
+                ids[text(get(rec, "station_id"))] += 1
+            for pos, rec in recs:
+                sid = text(get(rec, "station_id"))
+                cap = text(get(rec, "capacity"))
+                blank = lambda t: t is not None and t.strip() == ""
+                name = get(rec, "name")
+                rules = []
+                if cap is not None and not blank(cap) and not INT_RE.match(cap):
+                    rules.append("capacity_not_integer")
+                if blank(cap):
+                    rules.append("capacity_blank")
+                if blank(text(get(rec, "lat"))) or blank(text(get(rec, "lon"))):
+                    rules.append("coordinate_blank")
+                if name in (MISSING, None):
+                    rules.append("name_missing")
+                elif len(text(name)) > 255:
+                    rules.append("name_too_long")
+                if sid is not None and len(sid) > 10:
+                    rules.append("station_id_too_long")
+                if get(rec, "groups") is None:
+                    rules.append("groups_null")
+                if ids[sid] > 1:
+                    rules.append("duplicate_in_payload")
+                for rule in rules:
+                    out[(fid, pos, rule)] = {"fetch_id": fid, "position": pos, "station_id": sid, "rule": rule}
+        return out
+
+    def quarantine(self):
+        out = {}
+        for f in self.fetches:
+            reason = None
+            d = f["doc"]
+            checked = f["feed_name"] in DATA_FEEDS + ["gbfs"]
+            lu = get(d, "last_updated")
+            if not f["ok"]:
+                reason = "invalid_json"
+            elif not isinstance(d, dict):
+                reason = "not_object"
+            elif checked and get(d, "data") in (MISSING, None):
+                reason = "missing_data"
+            elif checked and not (isinstance(lu, int) and not isinstance(lu, bool)):
+                reason = "missing_last_updated"
+            if reason:
+                out[f["fetch_id"]] = {"fetch_id": f["fetch_id"], "feed_name": f["feed_name"],
+                                      "source_name": f["source_name"], "reason": reason}
+        return out
+
+    def latest_fetch_per_feed(self):
+        kept = self.newest([f for f in self.fetches if f["ok"]], lambda f: (f["source_name"], f["api_url"]),
+                           lambda f: (f["fetched_at"], f["fetch_id"]))
+        return {k: {c: f[c] for c in ["source_name", "api_url", "fetch_id", "feed_name", "fetched_at", "body"]}
+                for k, f in kept.items()}
+
+    def bronze(self):
+        out = {}
+        for f in self.docs():
+            v = get(f["doc"], "version")
+            out[f["fetch_id"]] = {"id": f["fetch_id"], "feed_type": f["feed_name"], "source_name": f["source_name"],
+                                  "load_batch_id": f["load_batch_id"], "file_name": f["feed_name"] + ".json",
+                                  "api_url": f["api_url"], "version": text(v), "time_ingested": f["fetched_at"],
+                                  "raw_payload": f["body"]}
+        return out
+
+    def flatten_system_information(self):
+        paths = ["system_id", "timezone", "build_version", "build_label", "build_hash", "build_number",
+                 "mobile_head_version", "mobile_minimum_supported_version", "_station_count", "station_count",
+                 "language", "name", "_vehicle_count._mechanical_count", "_vehicle_count._ebike_count",
+                 "vehicle_count._mechanical_count", "vehicle_count._ebike_count"]
+        out = {}
+        for f in self.docs(["system_information"]):
+            d = get(f["doc"], "data")
+            if not isinstance(d, dict):
+                continue
+            o = {"fetch_id": f["fetch_id"]}
+            for p in paths:
+                v = d
+                for part in p.split("."):
+                    v = get(v, part)
+                o[p.replace(".", "_")] = text(v)
+            out[f["fetch_id"]] = o
+        return out
