@@ -48,7 +48,7 @@ def assert_rows_match(rows, expected: dict, key, columns=None, limit=10):
     bad = []
     for k, e in exp.items():
         g = got[k]
-        for c in columns or e.keys():
+        for c in (e.keys() if columns is None else columns):
             if c in g and not same(g[c], e[c]):
                 bad.append((k, c, g[c], e[c]))
     assert not bad, f"{len(bad)} mismatches, e.g. {bad[:limit]}"

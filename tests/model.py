@@ -830,3 +830,204 @@ class Model:
                 o[p.replace(".", "_")] = text(v)
             out[f["fetch_id"]] = o
         return out
+
+    # ------------------------------------------------------------ reconciliation
+    def summaries(self):
+        rows = load(self.folder, "feed_manifests")
+        kept = self.newest([r for r in rows if r["source_name"] in (MAIN, SECOND)],
+                           lambda r: (r["load_batch_id"], r["source_name"]), lambda r: (r["written_at"], r["manifest_id"]))
+        out = defaultdict(dict)
+        for (b, src), r in kept.items():
+            out[b][src] = json.loads(r["doc"])
+        return out
+
+    @staticmethod
+    def iso(t):
+        v = dt.datetime.fromisoformat(t)
+        return v if v.tzinfo else v.replace(tzinfo=UTC)
+
+    def compare_manifests(self):
+        out = {}
+        for b, s in self.summaries().items():
+            if MAIN not in s or SECOND not in s:
+                continue
+            lt, rt = self.iso(s[MAIN]["timestamp"]), self.iso(s[SECOND]["timestamp"])
+            skew = (rt - lt) / dt.timedelta(microseconds=1) / 1e6
+            out[b] = {"load_batch_id": b, "left_timestamp": lt, "right_timestamp": rt, "skew_seconds": skew,
+                      "skew_minutes": skew / 60, "left_feeds_count": s[MAIN].get("feeds_count"),
+                      "right_feeds_count": s[SECOND].get("feeds_count"),
+                      "left_feeds": sorted(s[MAIN].get("feeds", {})), "right_feeds": sorted(s[SECOND].get("feeds", {}))}
+        return out
+
+    def left_feeds(self):
+        for b, s in self.summaries().items():
+            if MAIN not in s:
+                continue
+            right = s.get(SECOND, {}).get("feeds", {})
+            for name, lf in s[MAIN].get("feeds", {}).items():
+                yield b, name, lf, right.get(name)
+
+    @staticmethod
+    def url(e):
+        return (e or {}).get("url") or "N/A"
+
+    @staticmethod
+    def err(e):
+        v = (e or {}).get("error")
+        return v if isinstance(v, str) and v.strip() else None
+
+    def compare_endpoints(self):
+        return {(b, n): {"load_batch_id": b, "feed_name": n, "left_url": self.url(lf), "right_url": self.url(rf),
+                         "match": "SAME" if self.url(lf) == self.url(rf) else "DIFFERENT"}
+                for b, n, lf, rf in self.left_feeds()}
+
+    def feed_health(self):
+        rows = list(self.left_feeds())
+        per = defaultdict(lambda: [0, 0])
+        for b, n, lf, rf in rows:
+            per[b][0] += bool((lf or {}).get("has_data"))
+            per[b][1] += 1
+        return {(b, n): {"load_batch_id": b, "feed_name": n, "left_has_data": bool((lf or {}).get("has_data")),
+                         "right_has_data": bool((rf or {}).get("has_data")), "left_error": self.err(lf),
+                         "right_error": self.err(rf), "left_feeds_with_data": per[b][0], "feeds_total": per[b][1]}
+                for b, n, lf, rf in rows}
+
+    def diff(self, a, b, path=""):
+        def kind(v):
+            if isinstance(v, bool):
+                return "bool"
+            if isinstance(v, int):
+                return "int"
+            return type(v).__name__
+        if kind(a) != kind(b):
+            return [(path, a, b)]
+        if isinstance(a, dict):
+            out = []
+            for k in sorted(set(a) | set(b)):
+                p = k if path == "" else f"{path}.{k}"
+                if k not in a or k not in b:
+                    out.append((p, a.get(k, MISSING), b.get(k, MISSING)))
+                else:
+                    out.extend(self.diff(a[k], b[k], p))
+            return out
+        if isinstance(a, list):
+            if len(a) != len(b):
+                return [(path, a, b)]
+            out = []
+            for i, (x, y) in enumerate(zip(a, b)):
+                out.extend(self.diff(x, y, f"{path}[{i}]"))
+            return out
+        return [] if a == b else [(path, a, b)]
+
+    def diff_manifests(self):
+        out = {}
+        for b, s in self.summaries().items():
+            if MAIN in s and SECOND in s:
+                for p, x, y in self.diff(s[MAIN], s[SECOND]):
+                    out[(b, p)] = {"load_batch_id": b, "path": p, "left_value": x, "right_value": y}
+        return out
+
+    def paired(self, feeds):
+        kept = self.newest(list(self.docs(feeds, [MAIN, SECOND])),
+                           lambda f: (f["load_batch_id"], f["feed_name"], f["source_name"]),
+                           lambda f: (f["fetched_at"], f["fetch_id"]))
+        for (b, feed, src), f in kept.items():
+            if src == MAIN and (b, feed, SECOND) in kept:
+                yield b, feed, f["doc"], kept[(b, feed, SECOND)]["doc"]
+
+    def diff_source_payloads(self):
+        out = {}
+        for b, feed, left, right in self.paired(DATA_FEEDS):
+            for p, x, y in self.diff(left, right):
+                out[(b, feed, p)] = {"load_batch_id": b, "feed_name": feed, "path": p, "left_value": x,
+                                     "right_value": y}
+        return out
+
+    def source_status_agreement(self):
+        out = {}
+        for b, _, left, right in self.paired(["station_status"]):
+            def stations(doc):
+                recs = get(get(doc, "data"), "stations")
+                return {text(get(r, "station_id")): r for r in (recs if isinstance(recs, list) else [])}
+            lft, rgt = stations(left), stations(right)
+            both = set(lft) & set(rgt)
+            fields = ["num_bikes_available", "num_docks_available", "last_reported"]
+            eq = sum(all(json.dumps(get(lft[s], f)) == json.dumps(get(rgt[s], f)) if get(lft[s], f) is not MISSING
+                         or get(rgt[s], f) is not MISSING else True for f in fields) for s in both)
+            out[b] = {"load_batch_id": b, "stations_left": len(lft), "stations_right": len(rgt),
+                      "stations_both": len(both), "equal_stations": eq}
+        return out
+
+    def fleet_count_reconciliation(self):
+        kept = self.newest(list(self.docs(["system_information", "station_status"], [MAIN])),
+                           lambda f: (f["load_batch_id"], f["feed_name"]), lambda f: (f["fetched_at"], f["fetch_id"]))
+        out = {}
+        for (b, feed), f in kept.items():
+            if feed != "system_information" or (b, "station_status") not in kept:
+                continue
+            d = get(f["doc"], "data")
+            vc = get(d, "vehicle_count")
+            if vc is MISSING:
+                vc = get(d, "_vehicle_count")
+            m, e = to_int(get(vc, "_mechanical_count")), to_int(get(vc, "_ebike_count"))
+            reported = None if m is None or e is None else m + e
+            recs = get(get(kept[(b, "station_status")]["doc"], "data"), "stations")
+            docked = sum((to_int(get(r, "num_bikes_available")) or 0) + (to_int(get(r, "num_bikes_disabled")) or 0)
+                         for r in (recs if isinstance(recs, list) else []))
+            out[b] = {"load_batch_id": b, "system_id": text(get(d, "system_id")), "reported_vehicles": reported,
+                      "docked_bikes": docked, "difference": None if reported is None else reported - docked}
+        return out
+
+    # ------------------------------------------------------------ spatial
+    def located(self):
+        return {k: (float(v["lat"]), float(v["lon"]), v["capacity"]) for k, v in self.station_information().items()
+                if v["lat"] is not None and v["lon"] is not None}
+
+    @staticmethod
+    def haversine(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        dp, dl = p2 - p1, math.radians(b[1]) - math.radians(a[1])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(h)))
+
+    def nearest_stations(self):
+        pts = self.located()
+        out = {}
+        for s, a in pts.items():
+            ds = sorted((self.haversine(a, b), n) for n, b in pts.items() if n != s)[:3]
+            for i, (d, n) in enumerate(ds, 1):
+                out[(s, i)] = {"station_id": s, "rank": i, "neighbor_id": n, "distance_m": d}
+        return out
+
+    def connected_station_groups(self):
+        pts = self.located()
+        parent = {s: s for s in pts}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+        names = sorted(pts)
+        for i, s in enumerate(names):
+            for t in names[i + 1:]:
+                if self.haversine(pts[s], pts[t]) <= 300:
+                    a, b = find(s), find(t)
+                    if a != b:
+                        parent[max(a, b)] = min(a, b)
+        comps = defaultdict(list)
+        for s in pts:
+            comps[find(s)].append(s)
+        return {s: {"station_id": s, "component_id": min(m), "component_size": len(m)}
+                for m in comps.values() for s in m}
+
+    def station_density_grid(self):
+        out = {}
+        for sid, v in self.station_information().items():
+            if v["lat"] is None or v["lon"] is None:
+                continue
+            k = (math.floor(v["lat"] * 100), math.floor(v["lon"] * 100))
+            o = out.setdefault(k, {"cell_lat": k[0], "cell_lon": k[1], "stations": 0, "docks": 0})
+            o["stations"] += 1
+            o["docks"] += v["capacity"] or 0
+        return out
