@@ -1031,3 +1031,133 @@ class Model:
             o["stations"] += 1
             o["docks"] += v["capacity"] or 0
         return out
+
+    # ------------------------------------------------------------ live messages
+    def messages(self):
+        rows = load(self.folder, "station_messages")
+        seen = {}
+        for r in rows:
+            seen.setdefault(r["msg_id"], r)
+        return list(seen.values())
+
+    @staticmethod
+    def lenient(v):
+        t = text(v)
+        return int(t) if t is not None and INT_RE.match(t) else None
+
+    def parsed_messages(self):
+        out = []
+        for m in self.messages():
+            ok, p = parse(m["payload"])
+            p = p if ok and isinstance(p, dict) else None
+            x = dict(m, p=p)
+            x["last_reported"] = self.lenient(get(p, "last_reported")) if p is not None else None
+            for f in ["num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled",
+                      "is_installed", "is_renting", "is_returning"]:
+                x[f] = self.lenient(get(p, f)) if p is not None else None
+            x["status"] = text(get(p, "status")) if p is not None else None
+            out.append(x)
+        return out
+
+    def valid_messages(self):
+        return [m for m in self.parsed_messages() if m["p"] is not None and m["last_reported"] is not None]
+
+    def stream_latest_station_state(self):
+        kept = self.newest(self.valid_messages(), lambda m: m["station_id"], lambda m: (m["last_reported"], m["msg_id"]))
+        return {k: {c: m[c] for c in ["station_id", "msg_id", "system_id", "last_reported", "num_bikes_available",
+                                      "num_docks_available", "status"]} for k, m in kept.items()}
+
+    def stream_silver_status_upsert(self):
+        rows = [m for m in self.parsed_messages() if m["p"] is not None]
+        kept = self.newest(rows, lambda m: m["station_id"], lambda m: (m["received_at"], m["msg_id"]))
+        return {k: dict({c: m[c] for c in ["station_id", "num_bikes_available", "num_bikes_disabled",
+                                           "num_docks_available", "num_docks_disabled", "last_reported", "status",
+                                           "is_installed", "is_renting", "is_returning"]}, updated_at=m["received_at"])
+                for k, m in kept.items()}
+
+    def stream_availability_windows(self):
+        out = {}
+        for m in self.valid_messages():
+            b = m["num_bikes_available"]
+            if b is None:
+                continue
+            ws = m["last_reported"] // 900 * 900
+            o = out.setdefault((m["station_id"], ws), {"station_id": m["station_id"], "window_start": ws,
+                                                       "window_end": ws + 900, "readings": 0, "_sum": 0,
+                                                       "min_bikes": b, "max_bikes": b})
+            o["readings"] += 1
+            o["_sum"] += b
+            o["min_bikes"], o["max_bikes"] = min(o["min_bikes"], b), max(o["max_bikes"], b)
+        for o in out.values():
+            o["avg_bikes"] = o.pop("_sum") / o["readings"]
+        return out
+
+    def stream_rebalancing_alerts(self):
+        groups = defaultdict(list)
+        for m in self.valid_messages():
+            if m["num_bikes_available"] is not None:
+                groups[m["station_id"]].append(m)
+        out = {}
+        for sid, ms in groups.items():
+            ms.sort(key=lambda m: (m["last_reported"], m["msg_id"]))
+            prev = None
+            for m in ms:
+                b, d = m["num_bikes_available"], m["num_docks_available"]
+                state = "EMPTY" if b == 0 else "FULL" if b > 0 and d == 0 else "NORMAL"
+                if state in ("EMPTY", "FULL") and state != prev:
+                    out[m["msg_id"]] = {"station_id": sid, "msg_id": m["msg_id"], "alert_time": m["last_reported"],
+                                        "alert": state}
+                prev = state
+        return out
+
+    def stream_late_messages(self):
+        out = {}
+        for m in self.valid_messages():
+            us = round(m["received_at"].timestamp() * 1e6) - m["last_reported"] * 1_000_000
+            late = int(us / 1e6) if us >= 0 else -int(-us / 1e6)
+            if late > 7200:
+                out[m["msg_id"]] = {"msg_id": m["msg_id"], "station_id": m["station_id"],
+                                    "received_at": m["received_at"], "lateness_seconds": late}
+        return out
+
+    def stream_invalid_messages(self):
+        out = {}
+        for m in self.parsed_messages():
+            p = m["p"]
+            reason = None
+            if p is None:
+                reason = "invalid_json"
+            elif text(get(p, "station_id")) != m["station_id"]:
+                reason = "station_mismatch"
+            elif m["last_reported"] is None:
+                reason = "no_report_time"
+            elif m["num_bikes_available"] is None:
+                reason = "bad_bike_count"
+            if reason:
+                out[m["msg_id"]] = {"msg_id": m["msg_id"], "station_id": m["station_id"], "reason": reason}
+        return out
+
+    def stream_system_minute_counts(self):
+        out = {}
+        for m in self.messages():
+            minute = math.floor(m["received_at"].timestamp() // 60 * 60)
+            o = out.setdefault((m["system_id"], minute), {"system_id": m["system_id"], "minute": minute,
+                                                          "messages": 0, "_st": set()})
+            o["messages"] += 1
+            o["_st"].add(m["station_id"])
+        for o in out.values():
+            o["stations"] = len(o.pop("_st"))
+        return out
+
+    def stream_enriched_readings(self):
+        cap = {k: v["capacity"] for k, v in self.station_information().items()}
+        out = {}
+        for m in self.valid_messages():
+            if m["station_id"] not in cap:
+                continue
+            c = cap[m["station_id"]]
+            b, d = m["num_bikes_available"], m["num_docks_available"]
+            out[m["msg_id"]] = {"msg_id": m["msg_id"], "station_id": m["station_id"],
+                                "last_reported": m["last_reported"], "capacity": c, "availability_rate": self.rate(b, c),
+                                "rebalance_action": self.action(b, d, c)}
+        return out
