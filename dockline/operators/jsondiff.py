@@ -33,6 +33,13 @@ def _same_scalar(lv: Column, rv: Column, k: Column) -> Column:
     return F.when(k == "float", as_float).otherwise(F.to_json(lv) == F.to_json(rv))
 
 
+def value_text(v: Column) -> Column:
+    """JSON text of a value; a non-integer number keeps a decimal point (1.0, not 1)."""
+    t = F.to_json(v)
+    plain = ~t.contains(".") & ~t.contains("e") & ~t.contains("E")
+    return F.when((kind(v) == "float") & plain, F.concat(t, F.lit(".0"))).otherwise(t)
+
+
 def _child_path(parent: Column, key: Column) -> Column:
     return F.when(parent == "", key).otherwise(F.concat(parent, F.lit("."), key))
 
@@ -51,7 +58,11 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], left: str = "left", right:
         last = depth == MAX_DEPTH - 1
         l, r, path = F.col("_l"), F.col("_r"), F.col("path")
         lk, rk = kind(l), kind(r)
-        same_text = F.to_json(l).eqNullSafe(F.to_json(r))
+        # variant text drops number formatting (1.0 is written 1), so equal text
+        # only proves equality together with equal variant types; arrays always
+        # open, because a schema merges the types of their elements
+        same_text = (F.to_json(l).eqNullSafe(F.to_json(r))
+                     & F.schema_of_variant(l).eqNullSafe(F.schema_of_variant(r)) & (lk != "array"))
         both_obj = (lk == "object") & (rk == "object")
         l_arr = F.try_variant_get(l, "$", "array<variant>")
         r_arr = F.try_variant_get(r, "$", "array<variant>")
@@ -79,5 +90,5 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], left: str = "left", right:
                 .when(same_len, arr_children)
                 .otherwise(nothing))
         cur = cur.select(*keys, F.explode(step).alias("_n")).select(*keys, "_n.*")
-    return cur.select(*keys, "path", F.to_json(F.col("_l")).alias("left_value"),
-                      F.to_json(F.col("_r")).alias("right_value"))
+    return cur.select(*keys, "path", value_text(F.col("_l")).alias("left_value"),
+                      value_text(F.col("_r")).alias("right_value"))
