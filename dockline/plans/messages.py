@@ -45,7 +45,11 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id (copies are identical)."""
+    """One row per msg_id.
+
+    Copies of a message are identical, so callers first project the columns
+    they need and parse payloads, and only the narrow rows cross the shuffle.
+    """
     return messages.dropDuplicates(["msg_id"])
 
 
@@ -59,8 +63,9 @@ def approx_distinct_stations_per_day(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_bike_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of available bikes per station."""
-    m = valid_messages(distinct_messages(tables.station_messages(spark, tables_dir)))
-    m = m.where(F.col("num_bikes_available").isNotNull())
+    m = valid_messages(tables.station_messages(spark, tables_dir))
+    m = distinct_messages(m.where(F.col("num_bikes_available").isNotNull()).select("msg_id", "station_id",
+                                                                                  "num_bikes_available"))
     q = F.percentile_approx("num_bikes_available", [0.5, 0.9], 10000)
     return (m.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("station_id", "readings", F.col("_q")[0].cast("int").alias("p50_bikes"),

@@ -59,27 +59,24 @@ class TableStore:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/v={version}")
 
-    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> dict[str, int]:
-        """Write all tables, then commit them together; returns row counts.
+    def stage(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> "Staged":
+        """Write all tables under a new, not yet visible version.
 
-        Each table is written once and counted from the written files, so a
-        failing expression (a bad cast) aborts before anything is committed.
+        Each table is written once; a failing expression (a bad cast) aborts
+        before anything is committed.
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        counts: dict[str, int] = {}
         for name, df in tables.items():
-            target = f"{self.path(name)}/v={version}"
             writer = df.write.mode("errorifexists")
             parts = (partition_by or {}).get(name)
             if parts:
                 writer = writer.partitionBy(*parts)
-            writer.parquet(target)
-            counts[name] = self.spark.read.parquet(target).count()
-        log = self.spark.createDataFrame(
-            [(name, version, counts[name]) for name in tables],
-            "table_name string, version string, row_count bigint")
-        log.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
-        return counts
+            writer.parquet(f"{self.path(name)}/v={version}")
+        return Staged(self, version, list(tables))
+
+    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> dict[str, int]:
+        """Write all tables, then commit them together; returns row counts."""
+        return self.stage(tables, partition_by).commit()
 
     # append-only tables --------------------------------------------------
     def read_appended(self, name: str, schema: str | None = None) -> DataFrame | None:
@@ -107,3 +104,22 @@ class TableStore:
         log = self.spark.read.parquet(self.path(RUNS)).where(F.col("step") == step)
         states = log.groupBy("run_id").agg(F.collect_set("state").alias("states")).collect()
         return [r.run_id for r in states if "finished" not in r.states]
+
+
+class Staged:
+    """Tables written under a version that is not committed yet."""
+
+    def __init__(self, store: TableStore, version: str, names: list[str]):
+        self.store, self.version, self.names = store, version, names
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.spark.read.parquet(f"{self.store.path(name)}/v={self.version}")
+
+    def commit(self) -> dict[str, int]:
+        """Make the staged tables the current ones, all at once; returns row counts."""
+        counts = {name: self.read(name).count() for name in self.names}
+        log = self.store.spark.createDataFrame(
+            [(name, self.version, counts[name]) for name in self.names],
+            "table_name string, version string, row_count bigint")
+        log.coalesce(1).write.mode("append").parquet(self.store.path(COMMITS))
+        return counts
