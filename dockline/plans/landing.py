@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar
@@ -60,18 +60,21 @@ def latest_fetch_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How regularly each feed URL was fetched: count, span and gaps between fetches.
 
-    The largest gap needs neighbouring fetches; fetches of one URL are few
-    (one per run), so a window per (source, URL) stays small.
+    Gaps need each fetch's predecessor; the sequence of a URL is split by
+    day so a URL fetched far more often than others does not land in one task.
     """
-    f = tables.feed_fetches(spark, tables_dir).select("source_name", "api_url", "fetched_at", "fetch_id")
-    w = Window.partitionBy("source_name", "api_url").orderBy("fetched_at", "fetch_id")
-    micros = F.unix_micros(F.col("fetched_at"))
-    gaps = f.withColumn("_gap", (micros - F.lag(micros).over(w)) / 1e6)
-    agg = gaps.groupBy("source_name", "api_url").agg(
-        F.count(F.lit(1)).alias("fetches"), F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"), F.max("_gap").alias("max_gap_seconds"))
-    span = (F.unix_micros(F.col("last_fetch")) - F.unix_micros(F.col("first_fetch"))) / 1e6
-    return agg.withColumn("avg_gap_seconds", F.when(F.col("fetches") > 1, span / (F.col("fetches") - 1)))
+    from ..operators.sequence import neighbour_values
+    f = tables.feed_fetches(spark, tables_dir).select(
+        "source_name", "api_url", "fetch_id", F.unix_micros(F.col("fetched_at")).alias("us"))
+    f = f.withColumn("_day", F.floor(F.col("us") / 86_400_000_000))
+    prev = neighbour_values(f, ["source_name", "api_url"], ["us", "fetch_id"], ["us"], "_day", "previous", "prev_")
+    agg = prev.groupBy("source_name", "api_url").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("us").alias("_first"), F.max("us").alias("_last"),
+        F.max((F.col("us") - F.col("prev_us")) / 1e6).alias("max_gap_seconds"))
+    span = (F.col("_last") - F.col("_first")) / 1e6
+    return agg.select("source_name", "api_url", "fetches", F.timestamp_micros("_first").alias("first_fetch"),
+                      F.timestamp_micros("_last").alias("last_fetch"), "max_gap_seconds",
+                      F.when(F.col("fetches") > 1, span / (F.col("fetches") - 1)).alias("avg_gap_seconds"))
 
 
 def payload_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

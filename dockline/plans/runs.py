@@ -42,8 +42,7 @@ def incremental_runs_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame
         "load_batch_id", "station_id",
         casts.strict_int(F.col("last_reported_text"), "last_reported", "long").alias("last_reported"))
     kept = kept.join(runs.select("load_batch_id", "run"), "load_batch_id")
-    info = station_information_texts(fetches).join(
-        fetches.select("fetch_id", "load_batch_id"), "fetch_id").join(runs.select("load_batch_id", "run"), "load_batch_id")
+    info = station_information_texts(fetches).join(runs.select("load_batch_id", "run"), "load_batch_id")
     known_from = info.groupBy("station_id").agg(F.min("run").alias("known_run"))
     eligible = kept.join(known_from, "station_id").where(F.col("known_run") <= F.col("run"))
     per_run = eligible.groupBy("run").agg(F.max("last_reported").alias("run_max"))

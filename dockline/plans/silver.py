@@ -44,7 +44,7 @@ def station_information_texts(fetches: DataFrame) -> DataFrame:
     recs = feeds.entity_records(fetches, "station_information", "stations")
     r = F.col("record")
     return recs.select(
-        "fetch_id", "fetched_at", "position", vtext(r, "$.station_id").alias("station_id"),
+        "fetch_id", "load_batch_id", "fetched_at", "position", vtext(r, "$.station_id").alias("station_id"),
         *[vtext(r, f"$.{f}").alias(f) for f in ["name", "physical_configuration", "lat", "lon", "address",
                                                "capacity", "is_charging_station", "obcn", "short_name",
                                                "nearby_distance", "_ride_code_support"]],

@@ -45,7 +45,7 @@ def with_ingest_date(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("ingest_date", calendar.local_date(F.col("time_ingested")))
 
 
-def append_bronze(store: TableStore, fetches: DataFrame) -> tuple[int, int]:
+def append_bronze(store: TableStore, fetches: DataFrame) -> None:
     """Append unseen valid documents to bronze and unseen invalid ones to quarantine.
 
     Bronze is partitioned by feed type and ingest date, so loaders that read
@@ -60,4 +60,3 @@ def append_bronze(store: TableStore, fetches: DataFrame) -> tuple[int, int]:
         bad = bad.join(held.select("fetch_id"), "fetch_id", "left_anti")
     store.append(BRONZE, with_ingest_date(good), ["feed_type", "ingest_date"])
     store.append(QUARANTINE, bad)
-    return good.count(), bad.count()
