@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
+EDGE = 4096  # characters inspected at each end before falling back to the whole text
+
+
 def first_char(body: Column) -> Column:
-    """First non-white-space character of a text."""
-    return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
+    """First non-white-space character of a text (looks at a short prefix first)."""
+    head = F.substring(F.ltrim(F.substring(body, 1, EDGE), F.lit(JSON_WHITESPACE)), 1, 1)
+    whole = F.substring(F.ltrim(body, F.lit(JSON_WHITESPACE)), 1, 1)
+    return F.when(head != "", head).otherwise(whole)
 
 
 def last_char(body: Column) -> Column:
-    """Last non-white-space character of a text."""
-    return F.right(F.rtrim(body, F.lit(JSON_WHITESPACE)), F.lit(1))
+    """Last non-white-space character of a text (looks at a short suffix first)."""
+    tail = F.right(F.rtrim(F.right(body, F.lit(EDGE)), F.lit(JSON_WHITESPACE)), F.lit(1))
+    whole = F.right(F.rtrim(body, F.lit(JSON_WHITESPACE)), F.lit(1))
+    return F.when(tail != "", tail).otherwise(whole)
 
 
 def text_root_type(body: Column) -> Column:

@@ -93,3 +93,14 @@ def test_calendar_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_document_validity_edges(spark):
+    from dockline.functions.json import first_char, last_char, parse_document
+    long_pad = " " * 5000
+    texts = ['  \n{"a": 1}\n ', '{"a":1} trailing', '{"a":', '[1, 2]', '"s"', "12", long_pad + '{"b": 2}' + long_pad, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    rows = df.select(first_char(F.col("body")).alias("f"), last_char(F.col("body")).alias("l"),
+                     parse_document(F.col("body")).isNotNull().alias("ok")).collect()
+    assert [(r.f, r.l) for r in rows][:2] == [("{", "}"), ("{", "g")]
+    assert [r.ok for r in rows] == [True, False, False, True, True, True, True, False]
