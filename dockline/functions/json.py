@@ -26,8 +26,13 @@ def first_char(body: Column) -> Column:
 
 
 def last_char(body: Column) -> Column:
-    """Last non-white-space character of a text (looks at a short suffix first)."""
-    tail = F.right(F.rtrim(F.right(body, F.lit(EDGE)), F.lit(JSON_WHITESPACE)), F.lit(1))
+    """Last non-white-space character of a text (looks at a short suffix first).
+
+    The suffix is cut by bytes, which needs no walk over the characters of a
+    long text; white space and the closing characters looked for are ASCII.
+    """
+    suffix = F.substring(body.cast("binary"), -EDGE, EDGE).cast("string")
+    tail = F.right(F.rtrim(suffix, F.lit(JSON_WHITESPACE)), F.lit(1))
     whole = F.right(F.rtrim(body, F.lit(JSON_WHITESPACE)), F.lit(1))
     return F.when(tail != "", tail).otherwise(whole)
 
@@ -52,6 +57,20 @@ def parse_document(body: Column) -> Column:
     return F.when(whole, v)
 
 
+def is_valid_json(body: Column) -> Column:
+    """True when the whole text is one JSON value, without building a variant.
+
+    Object and array roots are checked with Jackson's streaming tokenizer
+    (``json_object_keys`` / ``json_array_length`` skip nested values without
+    materialising them), which is cheaper than parsing into a variant when
+    only validity is needed; scalar roots are tiny and parsed directly.
+    """
+    c0, c1 = first_char(body), last_char(body)
+    return (F.when(c0 == "{", (c1 == "}") & F.json_object_keys(body).isNotNull())
+            .when(c0 == "[", (c1 == "]") & F.json_array_length(body).isNotNull())
+            .otherwise(F.try_parse_json(body).isNotNull() & ((c0 != '"') | (c1 == '"'))))
+
+
 def vget(v: Column, path: str, type_: str | None = None) -> Column:
     """``variant_get`` at a JSON path; without a type the result stays a variant."""
     if type_ is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar
-from ..functions.json import is_json_null, json_type, parse_document, vget
+from ..functions.json import is_json_null, is_valid_json, json_type, parse_document, vget
 from ..operators.latest import latest_per_key
 from ..session import new_work_dir
 from ..sources import tables
@@ -52,7 +52,7 @@ def quarantine_invalid_documents(spark: SparkSession, tables_dir: str) -> DataFr
 def latest_fetch_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest valid document of every source and feed URL."""
     f = tables.feed_fetches(spark, tables_dir)
-    valid = f.where(parse_document(F.col("body")).isNotNull())
+    valid = f.where(is_valid_json(F.col("body")))
     return latest_per_key(valid.select("source_name", "api_url", "fetch_id", "feed_name", "fetched_at", "body"),
                           ["source_name", "api_url"], ["fetched_at", "fetch_id"])
 

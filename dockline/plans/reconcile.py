@@ -131,11 +131,18 @@ def diff_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paired_documents(fetches: DataFrame, feed_names) -> DataFrame:
-    """Newest valid document of each side per (run, feed), paired; unpaired runs are skipped."""
+    """Newest valid document of each side per (run, feed), paired; unpaired runs are skipped.
+
+    Each document crosses one shuffle, grouped with its counterpart; there is
+    exactly one document per (run, feed, side), so taking the first non-null
+    one per side is deterministic.
+    """
     docs = newest_documents(fetches, [LEFT, RIGHT], feed_names, ["load_batch_id", "feed_name", "source_name"])
-    left = docs.where(F.col("source_name") == LEFT).select("load_batch_id", "feed_name", F.col("doc").alias("left"))
-    right = docs.where(F.col("source_name") == RIGHT).select("load_batch_id", "feed_name", F.col("doc").alias("right"))
-    return left.join(right, ["load_batch_id", "feed_name"], "inner")
+    side = F.col("source_name")
+    pairs = docs.groupBy("load_batch_id", "feed_name").agg(
+        F.first(F.when(side == LEFT, F.col("doc")), ignorenulls=True).alias("left"),
+        F.first(F.when(side == RIGHT, F.col("doc")), ignorenulls=True).alias("right"))
+    return pairs.where(F.col("left").isNotNull() & F.col("right").isNotNull())
 
 
 def diff_source_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,14 @@ def test_document_validity_edges(spark):
                      parse_document(F.col("body")).isNotNull().alias("ok")).collect()
     assert [(r.f, r.l) for r in rows][:2] == [("{", "}"), ("{", "g")]
     assert [r.ok for r in rows] == [True, False, False, True, True, True, True, False]
+
+
+def test_validity_check_agrees_with_parsing(spark):
+    from dockline.functions.json import is_valid_json, parse_document
+    long_pad = " " * 5000
+    # made-up documents, valid and broken
+    texts = ['{"a": [1, {"b": null}]}', '{"a": [1, {"b": nul}]}', '{"a":1} x', '[1, 2', '[]', '"x"', '"x', 'true',
+             'tru', '12.5', long_pad + '{"b": 2}' + long_pad, '', '  ', '{"a": "\\u00e9"}']
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    rows = df.select(is_valid_json(F.col("body")).alias("v"), parse_document(F.col("body")).isNotNull().alias("p")).collect()
+    assert [bool(r.v) for r in rows] == [r.p for r in rows]
