@@ -16,16 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json import type_from_schema
+
 MAX_DEPTH = 12
 
 
+# strict JSON types by variant type name: integers and other numbers differ
+STRICT_TYPES = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+    "TINYINT": "integer", "SMALLINT": "integer", "INT": "integer", "BIGINT": "integer",
+    "DECIMAL": "float", "DOUBLE": "float", "FLOAT": "float",
+}
+
+
 def kind(v: Column) -> Column:
     """Strict JSON type: object, array, string, integer, float, boolean or null."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(s.startswith("OBJECT"), "object").when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string").when(s == "BOOLEAN", "boolean").when(s == "VOID", "null")
-            .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer").otherwise("float"))
+    return type_from_schema(F.schema_of_variant(v), STRICT_TYPES)
 
 
 def _same_scalar(lv: Column, rv: Column, k: Column) -> Column:
@@ -33,11 +39,10 @@ def _same_scalar(lv: Column, rv: Column, k: Column) -> Column:
     return F.when(k == "float", as_float).otherwise(F.to_json(lv) == F.to_json(rv))
 
 
-def value_text(v: Column) -> Column:
-    """JSON text of a value; a non-integer number keeps a decimal point (1.0, not 1)."""
-    t = F.to_json(v)
-    plain = ~t.contains(".") & ~t.contains("e") & ~t.contains("E")
-    return F.when((kind(v) == "float") & plain, F.concat(t, F.lit(".0"))).otherwise(t)
+def value_text(text: Column, k: Column) -> Column:
+    """JSON text of a value of kind ``k``; a non-integer number keeps a decimal point (1.0, not 1)."""
+    plain = ~text.contains(".") & ~text.contains("e") & ~text.contains("E")
+    return F.when((k == "float") & plain, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def _child_path(parent: Column, key: Column) -> Column:
@@ -56,13 +61,17 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], left: str = "left", right:
     node_type = "struct<path:string,_l:variant,_r:variant,_done:boolean>"
     for depth in range(MAX_DEPTH):
         last = depth == MAX_DEPTH - 1
+        # per-node facts, each computed once in its own projection
+        cur = (cur.withColumn("_ls", F.schema_of_variant("_l")).withColumn("_rs", F.schema_of_variant("_r"))
+               .withColumn("_lj", F.to_json("_l")).withColumn("_rj", F.to_json("_r")))
+        cur = (cur.withColumn("_lk", type_from_schema(F.col("_ls"), STRICT_TYPES))
+               .withColumn("_rk", type_from_schema(F.col("_rs"), STRICT_TYPES)))
         l, r, path = F.col("_l"), F.col("_r"), F.col("path")
-        lk, rk = kind(l), kind(r)
+        lk, rk = F.col("_lk"), F.col("_rk")
         # variant text drops number formatting (1.0 is written 1), so equal text
         # only proves equality together with equal variant types; arrays always
         # open, because a schema merges the types of their elements
-        same_text = (F.to_json(l).eqNullSafe(F.to_json(r))
-                     & F.schema_of_variant(l).eqNullSafe(F.schema_of_variant(r)) & (lk != "array"))
+        same_text = F.col("_lj").eqNullSafe(F.col("_rj")) & F.col("_ls").eqNullSafe(F.col("_rs")) & (lk != "array")
         both_obj = (lk == "object") & (rk == "object")
         l_arr = F.try_variant_get(l, "$", "array<variant>")
         r_arr = F.try_variant_get(r, "$", "array<variant>")
@@ -90,5 +99,6 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], left: str = "left", right:
                 .when(same_len, arr_children)
                 .otherwise(nothing))
         cur = cur.select(*keys, F.explode(step).alias("_n")).select(*keys, "_n.*")
-    return cur.select(*keys, "path", value_text(F.col("_l")).alias("left_value"),
-                      value_text(F.col("_r")).alias("right_value"))
+    cur = cur.withColumn("_lk", kind(F.col("_l"))).withColumn("_rk", kind(F.col("_r")))
+    return cur.select(*keys, "path", value_text(F.to_json("_l"), F.col("_lk")).alias("left_value"),
+                      value_text(F.to_json("_r"), F.col("_rk")).alias("right_value"))

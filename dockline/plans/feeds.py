@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import casts
-from ..functions.json import parse_document, vget, vtext
+from ..functions.json import vget, vtext, with_document, with_validity
 
 MAIN_SOURCE = "bike-share-json"
 SECOND_SOURCE = "bike-share-gbfs"
@@ -36,8 +36,9 @@ def parsed(fetches: DataFrame, sources: Sequence[str] | None = None,
         df = df.where(F.col("source_name").isin(list(sources)))
     if feeds is not None:
         df = df.where(F.col("feed_name").isin(list(feeds)))
-    cols = LINEAGE + (["body"] if keep_body else [])
-    return df.select(*cols, parse_document(F.col("body")).alias("doc")).where(F.col("doc").isNotNull())
+    cols = LINEAGE + ["body"]
+    out = with_document(df.select(*cols)).where(F.col("doc").isNotNull())
+    return out if keep_body else out.drop("body")
 
 
 def record_list(doc: Column) -> tuple[Column, Column]:
@@ -81,6 +82,37 @@ def entity_records(fetches: DataFrame, feed: str, key: str, sources: Sequence[st
             .withColumn("position", F.col("position").cast("int")))
 
 
+def json_records(fetches: DataFrame, feed: str, key: str, record_schema: str,
+                 sources: Sequence[str] | None = (MAIN_SOURCE,)) -> DataFrame:
+    """Elements of ``data.<key>`` of valid documents of one feed, read with a known record schema.
+
+    For entity lists of a known shape this is the fast path: validity is
+    checked with a streaming tokenizer and ``from_json`` reads only the
+    declared fields, never building the whole document.  Declare fields as
+    ``string`` to get their text (numbers as written, booleans as
+    ``true``/``false``, objects as JSON) and as ``variant`` where absent and
+    JSON null must stay apart.  Output: lineage, ``position`` and the fields.
+    """
+    df = fetches
+    if sources is not None:
+        df = df.where(F.col("source_name").isin(list(sources)))
+    df = with_validity(df.where(F.col("feed_name") == feed).select(*LINEAGE, "body")).where(F.col("valid"))
+    items = F.from_json(F.col("body"), f"struct<data:struct<{key}:array<{record_schema}>>>")["data"][key]
+    return (df.select(*LINEAGE, F.posexplode(items).alias("position", "_r"))
+            .select(*LINEAGE, F.col("position").cast("int").alias("position"), "_r.*"))
+
+
+STATION_INFORMATION_RECORD = (
+    "struct<station_id:string,name:string,physical_configuration:string,lat:string,lon:string,address:string,"
+    "capacity:string,is_charging_station:string,rental_methods:array<string>,groups:array<string>,obcn:string,"
+    "short_name:string,nearby_distance:string,_ride_code_support:string,rental_uris:variant>")
+STATION_STATUS_RECORD = (
+    "struct<station_id:string,num_bikes_available:string,num_bikes_disabled:string,num_docks_available:string,"
+    "num_docks_disabled:string,last_reported:string,is_installed:string,is_renting:string,is_returning:string,"
+    "status:string,traffic:variant,num_bikes_available_types:variant>")
+PLAN_RECORD = "struct<plan_id:string,name:string,currency:string,price:string,description:string,is_taxable:string>"
+
+
 # ---------------------------------------------------------------- typed fields
 def text(rec: Column, field: str) -> Column:
     return vtext(rec, f"$.{field}")

@@ -70,11 +70,9 @@ def station_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of every pricing plan's price across all main-source fetches."""
     from ..functions import casts
-    from ..functions.json import vtext
-    recs = feeds.entity_records(tables.feed_fetches(spark, tables_dir), "system_pricing_plans", "plans")
-    r = F.col("record")
-    typed = recs.select("fetch_id", "fetched_at", "position", vtext(r, "$.plan_id").alias("plan_id"),
-                        casts.strict_decimal(vtext(r, "$.price"), "price", 10, 2).alias("price"))
+    recs = feeds.json_records(tables.feed_fetches(spark, tables_dir), "system_pricing_plans", "plans", feeds.PLAN_RECORD)
+    typed = recs.select("fetch_id", "fetched_at", "position", "plan_id",
+                        casts.strict_decimal(F.col("price"), "price", 10, 2).alias("price"))
     hist = change_history(typed, ["plan_id"], feeds.NEWEST, ["price"], "fetched_at")
     return hist.select("plan_id", "valid_from", "valid_to", "price", "is_current")
 

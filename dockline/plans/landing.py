@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar
-from ..functions.json import is_json_null, is_valid_json, json_type, parse_document, vget
+from ..functions.json import is_json_null, vget, with_document, with_validity
 from ..operators.latest import latest_per_key
 from ..session import new_work_dir
 from ..sources import tables
@@ -26,7 +26,6 @@ def append_fetches_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_problems(fetches: DataFrame) -> DataFrame:
     """The first broken rule of every fetched document, NULL when it breaks none."""
-    doc = parse_document(F.col("body"))
     d = F.col("_doc")
     checked_feeds = feeds.DATA_FEEDS + [feeds.INDEX_FEED]
     data = vget(d, "$.data")
@@ -34,11 +33,11 @@ def document_problems(fetches: DataFrame) -> DataFrame:
     lu_type = F.schema_of_variant(lu)
     integral = lu.isNotNull() & lu_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     reason = (F.when(d.isNull(), "invalid_json")
-              .when(json_type(d) != "object", "not_object")
+              .when(F.col("_root") != "object", "not_object")
               .when(F.col("feed_name").isin(checked_feeds) & (data.isNull() | is_json_null(data)), "missing_data")
               .when(F.col("feed_name").isin(checked_feeds) & ~integral, "missing_last_updated"))
-    return fetches.select("fetch_id", "feed_name", "source_name", doc.alias("_doc")).select(
-        "fetch_id", "feed_name", "source_name", reason.alias("reason"))
+    docs = with_document(fetches.select("fetch_id", "feed_name", "source_name", "body"), "body", "_doc", root="_root")
+    return docs.select("fetch_id", "feed_name", "source_name", reason.alias("reason"))
 
 
 def quarantine_invalid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def quarantine_invalid_documents(spark: SparkSession, tables_dir: str) -> DataFr
 def latest_fetch_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest valid document of every source and feed URL."""
     f = tables.feed_fetches(spark, tables_dir)
-    valid = f.where(is_valid_json(F.col("body")))
+    valid = with_validity(f).where(F.col("valid")).drop("valid")
     return latest_per_key(valid.select("source_name", "api_url", "fetch_id", "feed_name", "fetched_at", "body"),
                           ["source_name", "api_url"], ["fetched_at", "fetch_id"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, casts
-from ..functions.json import json_type, parse_document, vtext
+from ..functions.json import with_validity
 from ..sources import tables
 
 MESSAGE_COLUMNS = ["msg_id", "system_id", "station_id", "received_at", "payload"]
@@ -21,27 +21,35 @@ STATUS_INTS = ["num_bikes_available", "num_bikes_disabled", "num_docks_available
                "is_installed", "is_renting", "is_returning"]
 
 
+MESSAGE_RECORD = ("struct<station_id:string,last_reported:string,num_bikes_available:string,"
+                  "num_bikes_disabled:string,num_docks_available:string,num_docks_disabled:string,"
+                  "is_installed:string,is_renting:string,is_returning:string,status:string,"
+                  "num_bikes_available_types:variant>")
+
+
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``p`` (payload variant, NULL unless a JSON object) and typed fields.
+    """Messages with their payload fields.
 
-    ``last_reported`` is NULL unless it is an integer; counts and flags are
-    integers or NULL (blank, null, absent or not an integer).
+    ``is_object`` tells whether the payload is one JSON object; ``payload_station_id``
+    and ``bikes_text`` are the raw texts of those fields; ``last_reported`` is
+    NULL unless it is an integer; counts and flags are integers or NULL (blank,
+    null, absent or not an integer); ``num_bikes_available_types`` is JSON text.
     """
-    doc = parse_document(F.col("payload"))
-    p = F.when(json_type(doc) == "object", doc)
-    out = messages.withColumn("p", p)
-    lr = vtext(F.col("p"), "$.last_reported")
+    checked = with_validity(messages, "payload", "_valid", root="_root")
+    p = F.when(F.col("_root") == "object", F.from_json(F.col("payload"), MESSAGE_RECORD))
+    out = checked.withColumn("_p", p).drop("_valid", "_root")
     return out.select(
-        *messages.columns, "p",
-        casts.lenient_int(lr, "long").alias("last_reported"),
-        *[casts.lenient_int(vtext(F.col("p"), f"$.{f}")).alias(f) for f in STATUS_INTS],
-        vtext(F.col("p"), "$.status").alias("status"),
-        F.to_json(F.try_variant_get(F.col("p"), "$.num_bikes_available_types", "variant")).alias("num_bikes_available_types"))
+        *messages.columns, F.col("_p").isNotNull().alias("is_object"),
+        F.col("_p.station_id").alias("payload_station_id"), F.col("_p.num_bikes_available").alias("bikes_text"),
+        casts.lenient_int(F.col("_p.last_reported"), "long").alias("last_reported"),
+        *[casts.lenient_int(F.col(f"_p.{f}")).alias(f) for f in STATUS_INTS],
+        F.col("_p.status").alias("status"),
+        F.to_json(F.col("_p.num_bikes_available_types")).alias("num_bikes_available_types"))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is a JSON object with an integer last_reported."""
-    return parsed_messages(messages).where(F.col("p").isNotNull() & F.col("last_reported").isNotNull())
+    return parsed_messages(messages).where(F.col("is_object") & F.col("last_reported").isNotNull())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

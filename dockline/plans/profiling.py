@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import casts
-from ..functions.json import is_json_null, json_type, parse_document, vget, vtext
+from ..functions.json import is_json_null, json_type, vget, vtext, with_document
 from ..sources import tables
 from . import feeds
 
@@ -21,14 +21,16 @@ def _record_count(doc) -> F.Column:
 def profile_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root type, key count, last_updated, size and record count of every valid document."""
     f = tables.feed_fetches(spark, tables_dir)
-    docs = f.select("fetch_id", "feed_name", "body", parse_document(F.col("body")).alias("doc")).where("doc is not null")
+    docs = with_document(f.select("fetch_id", "feed_name", "body"), root="root_type").where("doc is not null")
     d = F.col("doc")
-    root = json_type(d)
-    lu = vget(d, "$.last_updated")
-    lu_dec = F.try_variant_get(lu, "$", "decimal(38,6)")
-    integral = (json_type(lu) == "number") & (lu_dec == F.floor(lu_dec))
+    root = F.col("root_type")
+    docs = docs.withColumn("_lu", vget(d, "$.last_updated"))
+    lu = F.col("_lu")
+    docs = docs.withColumn("_lu_type", json_type(lu)).withColumn("_lu_dec", F.try_variant_get(lu, "$", "decimal(38,6)"))
+    lu_dec = F.col("_lu_dec")
+    integral = (F.col("_lu_type") == "number") & (lu_dec == F.floor(lu_dec))
     return docs.select(
-        "fetch_id", "feed_name", root.alias("root_type"),
+        "fetch_id", "feed_name", root,
         F.when(root == "object", F.size(F.json_object_keys(F.col("body")))).cast("int").alias("key_count"),
         F.when(integral, lu_dec.cast("long")).alias("last_updated"),
         (F.octet_length(F.col("body")) / 1024.0).alias("size_kb"),

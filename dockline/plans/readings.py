@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import casts
-from ..functions.json import vtext
 from ..operators.latest import latest_per_key
 from . import feeds
 
@@ -22,15 +21,16 @@ TYPE_KEYS = ["ebikecount", "mechanical_count", "ebike"]
 
 def status_record_texts(fetches: DataFrame, sources=(feeds.MAIN_SOURCE,)) -> DataFrame:
     """Status records with their fields as text (no casts yet)."""
-    recs = feeds.entity_records(fetches, "station_status", "stations", sources)
-    r = F.col("record")
+    types = ",".join(f"{k}:string" for k in TYPE_KEYS)
+    schema = feeds.STATION_STATUS_RECORD.replace("num_bikes_available_types:variant",
+                                                 f"num_bikes_available_types:struct<{types}>")
+    recs = feeds.json_records(fetches, "station_status", "stations", schema, sources)
     return recs.select(
-        "fetch_id", "load_batch_id", "source_name", "fetched_at", "position",
-        vtext(r, "$.station_id").alias("station_id"),
-        vtext(r, "$.last_reported").alias("last_reported_text"),
-        *[vtext(r, f"$.{f}").alias(f"{f}_text") for f in COUNT_FIELDS],
-        vtext(r, "$.status").alias("status"),
-        *[vtext(r, f"$.num_bikes_available_types.{k}").alias(f"type_{k}_text") for k in TYPE_KEYS],
+        "fetch_id", "load_batch_id", "source_name", "fetched_at", "position", "station_id",
+        F.col("last_reported").alias("last_reported_text"),
+        *[F.col(f).alias(f"{f}_text") for f in COUNT_FIELDS],
+        "status",
+        *[F.col("num_bikes_available_types")[k].alias(f"type_{k}_text") for k in TYPE_KEYS],
     )
 
 

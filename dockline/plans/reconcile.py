@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import casts
-from ..functions.json import is_json_null, parse_document, vget, vtext
+from ..functions.json import is_json_null, vget, vtext
 from ..operators.jsondiff import json_diff
 from ..operators.latest import latest_per_key
 from ..sources import tables

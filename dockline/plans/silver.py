@@ -41,16 +41,14 @@ REGION_LOG_COLUMNS = ["region_log_id", "last_updated", "ttl", "data"]
 # ------------------------------------------------------------------ sources
 def station_information_texts(fetches: DataFrame) -> DataFrame:
     """Every main-source station information record with its fields as text."""
-    recs = feeds.entity_records(fetches, "station_information", "stations")
-    r = F.col("record")
+    recs = feeds.json_records(fetches, "station_information", "stations", feeds.STATION_INFORMATION_RECORD)
+    empty = F.array().cast("array<string>")
     return recs.select(
-        "fetch_id", "load_batch_id", "fetched_at", "position", vtext(r, "$.station_id").alias("station_id"),
-        *[vtext(r, f"$.{f}").alias(f) for f in ["name", "physical_configuration", "lat", "lon", "address",
-                                               "capacity", "is_charging_station", "obcn", "short_name",
-                                               "nearby_distance", "_ride_code_support"]],
-        feeds.text_array(r, "rental_methods").alias("rental_methods"),
-        feeds.text_array(r, "groups").alias("groups"),
-        feeds.json_value_text(r, "rental_uris").alias("rental_uris"))
+        "fetch_id", "load_batch_id", "fetched_at", "position", "station_id",
+        *[F.col(f) for f in ["name", "physical_configuration", "lat", "lon", "address", "capacity",
+                             "is_charging_station", "obcn", "short_name", "nearby_distance", "_ride_code_support"]],
+        F.coalesce("rental_methods", empty).alias("rental_methods"), F.coalesce("groups", empty).alias("groups"),
+        F.to_json("rental_uris").alias("rental_uris"))
 
 
 def type_station_information(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -78,13 +76,10 @@ def station_information_kept(fetches: DataFrame, before=None) -> DataFrame:
 
 def station_status_kept(fetches: DataFrame) -> DataFrame:
     """Newest main-source status record per station_id (by fetch, not report time)."""
-    recs = feeds.entity_records(fetches, "station_status", "stations")
-    r = F.col("record")
+    recs = feeds.json_records(fetches, "station_status", "stations", feeds.STATION_STATUS_RECORD)
     texts = recs.select(
-        "fetch_id", "fetched_at", "position", vtext(r, "$.station_id").alias("station_id"),
-        *[vtext(r, f"$.{f}").alias(f) for f in COUNT_FIELDS + ["last_reported", "status"]],
-        feeds.json_value_text(r, "traffic").alias("traffic"),
-        feeds.json_value_text(r, "num_bikes_available_types").alias("num_bikes_available_types"))
+        "fetch_id", "fetched_at", "position", "station_id", *COUNT_FIELDS, "last_reported", "status",
+        F.to_json("traffic").alias("traffic"), F.to_json("num_bikes_available_types").alias("num_bikes_available_types"))
     kept = latest_per_key(texts, ["station_id"], feeds.NEWEST)
     ints = {f: casts.strict_int(F.col(f), f).alias(f) for f in COUNT_FIELDS}
     return kept.select(
@@ -114,10 +109,8 @@ def system_information_kept(fetches: DataFrame) -> DataFrame:
 
 def pricing_plans_kept(fetches: DataFrame) -> DataFrame:
     """Newest main-source plan record per plan_id."""
-    recs = feeds.entity_records(fetches, "system_pricing_plans", "plans")
-    r = F.col("record")
-    texts = recs.select("fetch_id", "fetched_at", "position",
-                        *[vtext(r, f"$.{f}").alias(f) for f in PLAN_COLUMNS])
+    recs = feeds.json_records(fetches, "system_pricing_plans", "plans", feeds.PLAN_RECORD)
+    texts = recs.select("fetch_id", "fetched_at", "position", *PLAN_COLUMNS)
     kept = latest_per_key(texts, ["plan_id"], feeds.NEWEST)
     return kept.select("plan_id", "name", "currency",
                        casts.strict_decimal(F.col("price"), "price", 10, 2).alias("price"),

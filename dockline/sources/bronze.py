@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import parse_document, vtext
+from ..functions.json import vtext, with_document
 from ..functions import calendar
 from .store import TableStore
 
@@ -28,8 +28,7 @@ def to_bronze(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     absent or null); ``time_ingested`` is the fetch time; the payload is kept
     byte for byte.
     """
-    doc = parse_document(F.col("body"))
-    parsed = fetches.withColumn("_doc", doc)
+    parsed = with_document(fetches, "body", "_doc")
     good = parsed.where(F.col("_doc").isNotNull()).select(
         F.col("fetch_id").alias("id"), F.col("feed_name").alias("feed_type"), "source_name", "load_batch_id",
         F.concat(F.col("feed_name"), F.lit(".json")).alias("file_name"), "api_url",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import parse_document, vtext
+from ..functions.json import vtext, with_document
 from ..operators.keys import assign_keys, max_key
 from .bronze import BRONZE, QUARANTINE, with_ingest_date
 from .store import TableStore
@@ -36,7 +36,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_to_bronze(files: DataFrame, batch_id: str) -> tuple[DataFrame, DataFrame]:
     """(bronze rows without ids, quarantined files) of landed files."""
-    parsed = files.withColumn("_doc", parse_document(F.col("raw_payload")))
+    parsed = with_document(files, "raw_payload", "_doc")
     good = parsed.where(F.col("_doc").isNotNull()).select(
         "source_name", "feed_type", F.concat(F.col("feed_type"), F.lit(".json")).alias("file_name"),
         "time_ingested", vtext(F.col("_doc"), "$.version").alias("version"), "raw_payload",

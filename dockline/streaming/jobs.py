@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, measures
-from ..functions.json import vtext
 from ..operators.sequence import neighbour_values
 from ..plans import messages as msgs
 from ..plans.silver import station_information_kept
@@ -77,7 +76,7 @@ def stream_latest_station_state(spark: SparkSession, tables_dir: str, root: str
     """Latest status of every station by report time, kept in streaming state across restarts."""
     run = Run(spark, "latest", root)
     m = msgs.parsed_messages(message_stream(spark, tables_dir)).where(
-        F.col("p").isNotNull() & F.col("last_reported").isNotNull())
+        F.col("is_object") & F.col("last_reported").isNotNull())
     row = F.struct(*[F.col(c) for c in LATEST_COLUMNS if c != "station_id"])
     state = (m.groupBy("station_id")
              .agg(F.max_by(row, F.struct("last_reported", "msg_id")).alias("_s"))
@@ -97,7 +96,7 @@ SILVER_STREAM_COLUMNS = ["station_id", "num_bikes_available", "num_bikes_disable
 def stream_silver_status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Silver station status maintained from the stream: the newest arrival per station wins."""
     run = Run(spark, "silver-status", root)
-    m = msgs.parsed_messages(message_stream(spark, tables_dir)).where(F.col("p").isNotNull())
+    m = msgs.parsed_messages(message_stream(spark, tables_dir)).where(F.col("is_object"))
     m = m.withColumn("updated_at", F.col("received_at"))
     row = F.struct(*[F.col(c) for c in SILVER_STREAM_COLUMNS if c != "station_id"], F.col("msg_id"))
     state = (m.groupBy("station_id")
@@ -118,7 +117,7 @@ def stream_availability_windows(spark: SparkSession, tables_dir: str, root: str
     """Availability per station in 15-minute event-time windows, late messages included."""
     run = Run(spark, "windows", root)
     m = msgs.parsed_messages(deduplicated(message_stream(spark, tables_dir)))
-    m = m.where(F.col("p").isNotNull() & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
+    m = m.where(F.col("is_object") & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
     start = F.timestamp_seconds(F.floor(F.col("last_reported") / WINDOW_SECONDS) * WINDOW_SECONDS)
 
     def partials(batch: DataFrame, batch_id: int) -> None:
@@ -148,7 +147,7 @@ def stream_rebalancing_alerts(spark: SparkSession, tables_dir: str, root: str |
     """
     run = Run(spark, "alerts", root)
     m = msgs.parsed_messages(deduplicated(message_stream(spark, tables_dir)))
-    m = m.where(F.col("p").isNotNull() & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
+    m = m.where(F.col("is_object") & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
     states = m.select("station_id", "msg_id", "last_reported",
                       measures.availability_state(F.col("num_bikes_available"), F.col("num_docks_available")).alias("state"))
     _append_stream(states, run)
@@ -169,7 +168,7 @@ def stream_late_messages(spark: SparkSession, tables_dir: str, root: str | None
     m = msgs.parsed_messages(deduplicated(message_stream(spark, tables_dir)))
     late_us = F.unix_micros(F.col("received_at")) - F.col("last_reported") * 1_000_000
     lateness = (F.when(late_us >= 0, F.floor(late_us / 1_000_000)).otherwise(F.ceil(late_us / 1_000_000))).cast("long")
-    out = (m.where(F.col("p").isNotNull() & F.col("last_reported").isNotNull())
+    out = (m.where(F.col("is_object") & F.col("last_reported").isNotNull())
            .select("msg_id", "station_id", "received_at", lateness.alias("lateness_seconds"))
            .where(F.col("lateness_seconds") > LATE_SECONDS))
     _append_stream(out, run)
@@ -180,10 +179,9 @@ INVALID_SCHEMA = "msg_id bigint, station_id string, reason string"
 
 
 def invalid_reason(m: DataFrame) -> F.Column:
-    p = F.col("p")
-    bikes_text = vtext(p, "$.num_bikes_available")
-    return (F.when(p.isNull(), "invalid_json")
-            .when(~vtext(p, "$.station_id").eqNullSafe(F.col("station_id")), "station_mismatch")
+    bikes_text = F.col("bikes_text")
+    return (F.when(~F.col("is_object"), "invalid_json")
+            .when(~F.col("payload_station_id").eqNullSafe(F.col("station_id")), "station_mismatch")
             .when(F.col("last_reported").isNull(), "no_report_time")
             .when(bikes_text.isNull() | ~bikes_text.rlike(r"^\s*[+-]?[0-9]+\s*$"), "bad_bike_count"))
 
@@ -225,7 +223,7 @@ def stream_enriched_readings(spark: SparkSession, tables_dir: str, root: str | N
     run = Run(spark, "enriched", root)
     capacity = station_information_kept(tables.feed_fetches(spark, tables_dir)).select("station_id", "capacity")
     m = msgs.parsed_messages(deduplicated(message_stream(spark, tables_dir)))
-    m = m.where(F.col("p").isNotNull() & F.col("last_reported").isNotNull())
+    m = m.where(F.col("is_object") & F.col("last_reported").isNotNull())
     b, d, c = F.col("num_bikes_available"), F.col("num_docks_available"), F.col("capacity")
     out = m.join(capacity, "station_id", "inner").select(
         "msg_id", "station_id", "last_reported", "capacity",

@@ -96,22 +96,23 @@ def test_calendar_ignores_session_zone(spark):
 
 
 def test_document_validity_edges(spark):
-    from dockline.functions.json import first_char, last_char, parse_document
+    from dockline.functions.json import first_char, last_char, with_document
     long_pad = " " * 5000
     texts = ['  \n{"a": 1}\n ', '{"a":1} trailing', '{"a":', '[1, 2]', '"s"', "12", long_pad + '{"b": 2}' + long_pad, ""]
     df = spark.createDataFrame([(t,) for t in texts], "body string")
-    rows = df.select(first_char(F.col("body")).alias("f"), last_char(F.col("body")).alias("l"),
-                     parse_document(F.col("body")).isNotNull().alias("ok")).collect()
+    parsed = with_document(df.select("body", first_char(F.col("body")).alias("f"), last_char(F.col("body")).alias("l")))
+    rows = parsed.select("f", "l", F.col("doc").isNotNull().alias("ok")).collect()
     assert [(r.f, r.l) for r in rows][:2] == [("{", "}"), ("{", "g")]
     assert [r.ok for r in rows] == [True, False, False, True, True, True, True, False]
 
 
 def test_validity_check_agrees_with_parsing(spark):
-    from dockline.functions.json import is_valid_json, parse_document
+    from dockline.functions.json import with_document, with_validity
     long_pad = " " * 5000
     # made-up documents, valid and broken
     texts = ['{"a": [1, {"b": null}]}', '{"a": [1, {"b": nul}]}', '{"a":1} x', '[1, 2', '[]', '"x"', '"x', 'true',
              'tru', '12.5', long_pad + '{"b": 2}' + long_pad, '', '  ', '{"a": "\\u00e9"}']
     df = spark.createDataFrame([(t,) for t in texts], "body string")
-    rows = df.select(is_valid_json(F.col("body")).alias("v"), parse_document(F.col("body")).isNotNull().alias("p")).collect()
-    assert [bool(r.v) for r in rows] == [r.p for r in rows]
+    both = with_validity(with_document(df), name="v")
+    rows = both.select("v", F.col("doc").isNotNull().alias("p")).collect()
+    assert [r.v for r in rows] == [r.p for r in rows]
