@@ -30,8 +30,12 @@ def sf_small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_query(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def sf_query(data_root, request):
-    """The folders the job comparisons run on: a regular scale and the odd copy
-    with nulls, repeated rows and repeated keys."""
+def sf_both(data_root, request):
+    """A regular folder and the odd copy with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root, request.param)

@@ -11,45 +11,45 @@ from .model import Model
 
 
 @pytest.fixture(scope="module")
-def model(sf_query):
-    return Model(sf_query)
+def model(sf_both):
+    return Model(sf_both)
 
 
-def test_extract_feed_records(spark, sf_query, model):
-    rows = records.extract_feed_records(spark, sf_query).collect()
+def test_extract_feed_records(spark, sf_both, model):
+    rows = records.extract_feed_records(spark, sf_both).collect()
     expected = model.extract_feed_records()
     assert_rows_match(rows, expected, lambda d: (d["fetch_id"], d["position"]), columns=["feed_name"])
     for r in rows:
         assert json.loads(r.record) == expected[(r.fetch_id, r.position)]["record"]
 
 
-def test_discover_feeds(spark, sf_query, model):
-    assert_rows_match(records.discover_feeds(spark, sf_query).collect(), model.discover_feeds(),
+def test_discover_feeds(spark, sf_both, model):
+    assert_rows_match(records.discover_feeds(spark, sf_both).collect(), model.discover_feeds(),
                       lambda d: (d["fetch_id"], d["position"]))
 
 
-def test_select_catalog_resources(spark, sf_query, model):
-    assert_rows_match(records.select_catalog_resources(spark, sf_query).collect(), model.select_catalog_resources(),
+def test_select_catalog_resources(spark, sf_both, model):
+    assert_rows_match(records.select_catalog_resources(spark, sf_both).collect(), model.select_catalog_resources(),
                       lambda d: (d["load_batch_id"], d["resource_id"]))
 
 
-def test_extract_run_feed_list(spark, sf_query, model):
-    assert_rows_match(records.extract_run_feed_list(spark, sf_query).collect(), model.extract_run_feed_list(),
+def test_extract_run_feed_list(spark, sf_both, model):
+    assert_rows_match(records.extract_run_feed_list(spark, sf_both).collect(), model.extract_run_feed_list(),
                       lambda d: (d["load_batch_id"], d["source_name"], d["feed_name"]))
 
 
-def test_flatten_system_information(spark, sf_query, model):
-    assert_rows_match(records.flatten_system_information(spark, sf_query).collect(),
+def test_flatten_system_information(spark, sf_both, model):
+    assert_rows_match(records.flatten_system_information(spark, sf_both).collect(),
                       model.flatten_system_information(), lambda d: d["fetch_id"])
 
 
-def test_profile_payloads(spark, sf_query, model):
-    assert_rows_match(profiling.profile_payloads(spark, sf_query).collect(), model.profile_payloads(),
+def test_profile_payloads(spark, sf_both, model):
+    assert_rows_match(profiling.profile_payloads(spark, sf_both).collect(), model.profile_payloads(),
                       lambda d: d["fetch_id"])
 
 
-def test_profile_payload_keys(spark, sf_query, model):
-    rows = profiling.profile_payload_keys(spark, sf_query).collect()
+def test_profile_payload_keys(spark, sf_both, model):
+    rows = profiling.profile_payload_keys(spark, sf_both).collect()
     expected = model.profile_payload_keys()
     assert_rows_match(rows, expected, lambda d: (d["fetch_id"], d["key"]),
                       columns=["value_type", "item_count", "text_length"])
@@ -58,25 +58,25 @@ def test_profile_payload_keys(spark, sf_query, model):
         assert (r.value is None and e is None) or json.loads(r.value) == e
 
 
-def test_profile_station_fields(spark, sf_query, model):
-    assert_rows_match(profiling.profile_station_fields(spark, sf_query).collect(), model.profile_station_fields(),
+def test_profile_station_fields(spark, sf_both, model):
+    assert_rows_match(profiling.profile_station_fields(spark, sf_both).collect(), model.profile_station_fields(),
                       lambda d: (d["feed_name"], d["field"]), columns=["records_with_field", "types"])
 
 
-def test_validate_station_records(spark, sf_query, model):
-    assert_rows_match(profiling.validate_station_records(spark, sf_query).collect(), model.validate_station_records(),
+def test_validate_station_records(spark, sf_both, model):
+    assert_rows_match(profiling.validate_station_records(spark, sf_both).collect(), model.validate_station_records(),
                       lambda d: (d["fetch_id"], d["position"], d["rule"]))
 
 
-def test_quarantine_invalid_documents(spark, sf_query, model):
-    assert_rows_match(landing.quarantine_invalid_documents(spark, sf_query).collect(), model.quarantine(),
+def test_quarantine_invalid_documents(spark, sf_both, model):
+    assert_rows_match(landing.quarantine_invalid_documents(spark, sf_both).collect(), model.quarantine(),
                       lambda d: d["fetch_id"])
 
 
-def test_latest_fetch_per_feed(spark, sf_query, model):
-    assert_rows_match(landing.latest_fetch_per_feed(spark, sf_query).collect(), model.latest_fetch_per_feed(),
+def test_latest_fetch_per_feed(spark, sf_both, model):
+    assert_rows_match(landing.latest_fetch_per_feed(spark, sf_both).collect(), model.latest_fetch_per_feed(),
                       lambda d: (d["source_name"], d["api_url"]))
 
 
-def test_append_fetches_to_bronze(spark, sf_query, model):
-    assert_rows_match(landing.append_fetches_to_bronze(spark, sf_query).collect(), model.bronze(), lambda d: d["id"])
+def test_append_fetches_to_bronze(spark, sf_both, model):
+    assert_rows_match(landing.append_fetches_to_bronze(spark, sf_both).collect(), model.bronze(), lambda d: d["id"])

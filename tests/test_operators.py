@@ -122,3 +122,13 @@ def test_json_diff_cases(spark):
     assert _diff(spark, '{"a":null, "b":2}', '{"b":2, "c":{"d":1}}') == [("a", "null", None), ("c", None, '{"d":1}')]
     assert _diff(spark, '{"x": {"y": [ {"z": 1} ]}}', '{"x":{"y":[{"z":1}]}}') == []
     assert _diff(spark, '[1]', '{"a":1}') == [("", "[1]", '{"a":1}')]
+
+
+def test_flatten_records_union_of_paths(spark):
+    from dockline.plans.records import flatten_records
+    df = spark.createDataFrame([('{"a": 1, "b": {"c": "x", "d": [1, 2]}}',), ('{"a": null, "b": {"e": true}, "f": "y"}',)],
+                               "t string").select(F.parse_json("t").alias("record"))
+    out = flatten_records(df)
+    assert out.columns == ["a", "b.c", "b.d", "b.e", "f"]
+    rows = [tuple(r) for r in out.collect()]
+    assert rows == [("1", "x", "[1,2]", None, None), (None, None, None, "true", "y")]
