@@ -34,19 +34,20 @@ def _fail(what: str, text: Column) -> Column:
 
 
 def strict_int(text: Column, name: str, type_: str = "int") -> Column:
-    """Integer from text: NULL for NULL or blank, job failure for non-integers."""
-    limit = 2**31 if type_ == "int" else 2**63
-    as_long = F.trim(text).cast("decimal(38,0)")
-    lo, hi = F.lit(-limit).cast("decimal(38,0)"), F.lit(str(limit)).cast("decimal(38,0)")
-    ok = text.rlike(INTEGER_TEXT) & (as_long >= lo) & (as_long < hi)
-    return (F.when(text.isNull() | is_blank(text), F.lit(None).cast(type_))
-            .when(ok, as_long.cast(type_))
-            .otherwise(_fail(f"{name} to {type_}", text).cast(type_)))
+    """Integer from text: NULL for NULL or blank, job failure for non-integers.
+
+    ``try_cast`` accepts exactly the integer literals (optional sign,
+    surrounding white space) and gives NULL for anything else or an
+    overflow, whatever the session's ANSI setting.
+    """
+    value = text.try_cast(type_)
+    bad = text.isNotNull() & ~is_blank(text)
+    return F.coalesce(value, F.when(bad, _fail(f"{name} to {type_}", text).cast(type_)))
 
 
 def lenient_int(text: Column, type_: str = "int") -> Column:
     """Integer from text, NULL for anything that is not an integer literal."""
-    return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("decimal(38,0)").try_cast(type_))
+    return text.try_cast(type_)
 
 
 def strict_decimal(text: Column, name: str, precision: int, scale: int) -> Column:

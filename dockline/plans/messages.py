@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, casts
-from ..functions.json import with_validity
+from ..functions.json import vtext, with_document
 from ..sources import tables
 
 MESSAGE_COLUMNS = ["msg_id", "system_id", "station_id", "received_at", "payload"]
@@ -21,12 +21,6 @@ STATUS_INTS = ["num_bikes_available", "num_bikes_disabled", "num_docks_available
                "is_installed", "is_renting", "is_returning"]
 
 
-MESSAGE_RECORD = ("struct<station_id:string,last_reported:string,num_bikes_available:string,"
-                  "num_bikes_disabled:string,num_docks_available:string,num_docks_disabled:string,"
-                  "is_installed:string,is_renting:string,is_returning:string,status:string,"
-                  "num_bikes_available_types:variant>")
-
-
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Messages with their payload fields.
 
@@ -34,17 +28,21 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     and ``bikes_text`` are the raw texts of those fields; ``last_reported`` is
     NULL unless it is an integer; counts and flags are integers or NULL (blank,
     null, absent or not an integer); ``num_bikes_available_types`` is JSON text.
+    Payloads are small, so one variant parse per message (behind a generator,
+    so filters on the fields do not repeat it) is cheaper than a schema read.
     """
-    checked = with_validity(messages, "payload", "_valid", root="_root")
-    p = F.when(F.col("_root") == "object", F.from_json(F.col("payload"), MESSAGE_RECORD))
-    out = checked.withColumn("_p", p).drop("_valid", "_root")
-    return out.select(
-        *messages.columns, F.col("_p").isNotNull().alias("is_object"),
-        F.col("_p.station_id").alias("payload_station_id"), F.col("_p.num_bikes_available").alias("bikes_text"),
-        casts.lenient_int(F.col("_p.last_reported"), "long").alias("last_reported"),
-        *[casts.lenient_int(F.col(f"_p.{f}")).alias(f) for f in STATUS_INTS],
-        F.col("_p.status").alias("status"),
-        F.to_json(F.col("_p.num_bikes_available_types")).alias("num_bikes_available_types"))
+    parsed = with_document(messages, "payload", "_doc", root="_root")
+    p = F.col("_doc")
+    obj = F.coalesce(F.col("_root") == "object", F.lit(False))
+    return parsed.select(
+        *messages.columns, obj.alias("is_object"),
+        F.when(obj, vtext(p, "$.station_id")).alias("payload_station_id"),
+        F.when(obj, vtext(p, "$.num_bikes_available")).alias("bikes_text"),
+        F.when(obj, casts.lenient_int(vtext(p, "$.last_reported"), "long")).alias("last_reported"),
+        *[F.when(obj, casts.lenient_int(vtext(p, f"$.{f}"))).alias(f) for f in STATUS_INTS],
+        F.when(obj, vtext(p, "$.status")).alias("status"),
+        F.when(obj, F.to_json(F.try_variant_get(p, "$.num_bikes_available_types", "variant")))
+        .alias("num_bikes_available_types"))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
