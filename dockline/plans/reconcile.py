@@ -130,24 +130,42 @@ def diff_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_diff(p, ["load_batch_id"], "ls", "rs")
 
 
-def paired_documents(fetches: DataFrame, feed_names) -> DataFrame:
+def paired_documents(fetches: DataFrame, feed_names, skip_identical: bool = False) -> DataFrame:
     """Newest valid document of each side per (run, feed), paired; unpaired runs are skipped.
 
-    Each document crosses one shuffle, grouped with its counterpart; there is
+    The newest ids are chosen on narrow columns (with a SHA-256 digest of the
+    body); with ``skip_identical`` pairs of byte-identical documents, which
+    cannot differ, are dropped before any document is parsed.  Each chosen
+    document then crosses one shuffle, grouped with its counterpart; there is
     exactly one document per (run, feed, side), so taking the first non-null
     one per side is deterministic.
     """
-    docs = newest_documents(fetches, [LEFT, RIGHT], feed_names, ["load_batch_id", "feed_name", "source_name"])
+    from ..functions.json import with_validity
+    keys = ["load_batch_id", "feed_name", "source_name"]
+    f = fetches.where(F.col("source_name").isin(LEFT, RIGHT) & F.col("feed_name").isin(list(feed_names)))
+    valid = with_validity(f.select(*keys, "fetched_at", "fetch_id", "body")).where(F.col("valid"))
+    valid = valid.select(*keys, "fetched_at", "fetch_id", F.sha2(F.col("body"), 256).alias("digest"))
+    newest = latest_per_key(valid, keys, ["fetched_at", "fetch_id"])
     side = F.col("source_name")
+
+    def per_side(col, src):
+        return F.first(F.when(side == src, F.col(col)), ignorenulls=True)
+    ids = newest.groupBy("load_batch_id", "feed_name").agg(
+        per_side("fetch_id", LEFT).alias("lid"), per_side("fetch_id", RIGHT).alias("rid"),
+        per_side("digest", LEFT).alias("ld"), per_side("digest", RIGHT).alias("rd"))
+    ids = ids.where(F.col("lid").isNotNull() & F.col("rid").isNotNull())
+    if skip_identical:
+        ids = ids.where(F.col("ld") != F.col("rd"))
+    chosen = ids.select(F.explode(F.array("lid", "rid")).alias("fetch_id"))
+    docs = feeds.parsed(f.join(chosen, "fetch_id", "left_semi"), [LEFT, RIGHT], list(feed_names))
     pairs = docs.groupBy("load_batch_id", "feed_name").agg(
-        F.first(F.when(side == LEFT, F.col("doc")), ignorenulls=True).alias("left"),
-        F.first(F.when(side == RIGHT, F.col("doc")), ignorenulls=True).alias("right"))
+        per_side("doc", LEFT).alias("left"), per_side("doc", RIGHT).alias("right"))
     return pairs.where(F.col("left").isNotNull() & F.col("right").isNotNull())
 
 
 def diff_source_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path-by-path differences of the two sources' documents of the same run and feed."""
-    p = paired_documents(tables.feed_fetches(spark, tables_dir), feeds.DATA_FEEDS)
+    p = paired_documents(tables.feed_fetches(spark, tables_dir), feeds.DATA_FEEDS, skip_identical=True)
     return json_diff(p, ["load_batch_id", "feed_name"])
 
 
