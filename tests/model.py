@@ -1,4 +1,4 @@
-"""A plain-Python model of the jobs, used as the brute-force reference in tests.
+"""A plain-Python model of the jobs, used as the brute-force check in tests.
 
 It reads the Parquet tables with pyarrow, parses bodies with the json
 module and follows the job descriptions record by record, with no Spark.
