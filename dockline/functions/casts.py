@@ -78,6 +78,3 @@ def taxable_flag(text: Column) -> Column:
             .when(word.isin(TAXABLE_FALSE), F.lit(0))
             .otherwise(_fail("is_taxable to int", text).cast("int")))
 
-
-def blank_to_null(text: Column) -> Column:
-    return F.when(~is_blank(text), text)

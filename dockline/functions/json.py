@@ -128,9 +128,6 @@ def vtext(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "string")
 
 
-def has_key(v: Column, path: str) -> Column:
-    """True when the path exists, even if it holds JSON null."""
-    return F.try_variant_get(v, path, "variant").isNotNull()
 
 
 def is_json_null(v: Column) -> Column:
@@ -156,7 +153,3 @@ def json_type(v: Column) -> Column:
     """JSON type name of a variant: object, array, string, number, boolean or null (NULL when missing)."""
     return type_from_schema(F.schema_of_variant(v))
 
-
-def json_text(v: Column) -> Column:
-    """A variant written back as JSON text (JSON null gives the text ``null``)."""
-    return F.to_json(v)

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import casts
-from ..functions.json import vget, vtext, with_document, with_validity
+from ..functions.json import vget, with_document, with_validity
 
 MAIN_SOURCE = "bike-share-json"
 SECOND_SOURCE = "bike-share-gbfs"
@@ -113,77 +112,4 @@ STATION_STATUS_RECORD = (
 PLAN_RECORD = "struct<plan_id:string,name:string,currency:string,price:string,description:string,is_taxable:string>"
 
 
-# ---------------------------------------------------------------- typed fields
-def text(rec: Column, field: str) -> Column:
-    return vtext(rec, f"$.{field}")
-
-
-def json_value_text(rec: Column, field: str) -> Column:
-    """The field as JSON text; NULL when absent, ``null`` for JSON null."""
-    return F.to_json(vget(rec, f"$.{field}"))
-
-
-def text_array(rec: Column, field: str) -> Column:
-    """Elements of a list field as text; [] when absent, JSON null or not a list."""
-    return F.coalesce(vget(rec, f"$.{field}", "array<string>"), F.array().cast("array<string>"))
-
-
-STATION_INFO_TEXT = ["name", "physical_configuration", "address", "obcn", "short_name"]
-
-
-def station_information_typed(rec: Column) -> list[Column]:
-    """The silver station information columns of one record (strict casts)."""
-    return [
-        text(rec, "station_id").alias("station_id"),
-        *[text(rec, f).alias(f) for f in STATION_INFO_TEXT[:2]],
-        casts.strict_decimal(text(rec, "lat"), "lat", 10, 8).alias("lat"),
-        casts.strict_decimal(text(rec, "lon"), "lon", 11, 8).alias("lon"),
-        text(rec, "address").alias("address"),
-        casts.strict_int(text(rec, "capacity"), "capacity").alias("capacity"),
-        casts.strict_bool(text(rec, "is_charging_station"), "is_charging_station").alias("is_charging_station"),
-        text_array(rec, "rental_methods").alias("rental_methods"),
-        text_array(rec, "groups").alias("groups"),
-        text(rec, "obcn").alias("obcn"),
-        text(rec, "short_name").alias("short_name"),
-        casts.strict_decimal(text(rec, "nearby_distance"), "nearby_distance", 10, 4).alias("nearby_distance"),
-        casts.strict_bool(text(rec, "_ride_code_support"), "_ride_code_support").alias("ride_code_support"),
-        json_value_text(rec, "rental_uris").alias("rental_uris"),
-    ]
-
-
-STATUS_INTS = ["num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled",
-               "is_installed", "is_renting", "is_returning"]
-
-
-def station_status_typed(rec: Column) -> list[Column]:
-    """The silver station status columns of one record (strict casts)."""
-    ints = {f: casts.strict_int(text(rec, f), f).alias(f) for f in STATUS_INTS}
-    return [
-        text(rec, "station_id").alias("station_id"),
-        ints["num_bikes_available"], ints["num_bikes_disabled"],
-        text(rec, "status").alias("status"),
-        json_value_text(rec, "traffic").alias("traffic"),
-        json_value_text(rec, "num_bikes_available_types").alias("num_bikes_available_types"),
-        ints["num_docks_available"], ints["num_docks_disabled"],
-        casts.strict_int(text(rec, "last_reported"), "last_reported", "long").alias("last_reported"),
-        ints["is_installed"], ints["is_renting"], ints["is_returning"],
-    ]
-
-
-def type_count(rec: Column, key: str) -> Column:
-    """Integer count under ``num_bikes_available_types.<key>``; NULL when absent."""
-    return casts.strict_int(vtext(rec, f"$.num_bikes_available_types.{key}"), key)
-
-
-def plan_typed(rec: Column) -> list[Column]:
-    return [
-        text(rec, "plan_id").alias("plan_id"),
-        text(rec, "name").alias("name"),
-        text(rec, "currency").alias("currency"),
-        casts.strict_decimal(text(rec, "price"), "price", 10, 2).alias("price"),
-        text(rec, "description").alias("description"),
-        casts.taxable_flag(text(rec, "is_taxable")).alias("is_taxable"),
-    ]
-
-
 NEWEST = ["fetched_at", "fetch_id", "position"]

@@ -1,6 +1,5 @@
 """Reading-based jobs against the plain-Python model at sf0.01."""
 
-import os
 
 import pytest
 
