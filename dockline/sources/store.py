@@ -42,15 +42,12 @@ class TableStore:
         return _exists(self.spark, self.path(name))
 
     # versioned snapshots -------------------------------------------------
-    def _commits(self) -> list[tuple[str, str]]:
-        if not self.exists(COMMITS):
-            return []
-        rows = self.spark.read.parquet(self.path(COMMITS)).select("table_name", "version").collect()
-        return [(r.table_name, r.version) for r in rows]
-
     def current_version(self, name: str) -> str | None:
-        versions = [v for t, v in self._commits() if t == name]
-        return max(versions) if versions else None
+        """The newest committed version of a table; the commit log is aggregated, not collected."""
+        if not self.exists(COMMITS):
+            return None
+        log = self.spark.read.parquet(self.path(COMMITS))
+        return log.where(F.col("table_name") == name).agg(F.max("version")).first()[0]
 
     def read(self, name: str) -> DataFrame | None:
         """The newest published version of a snapshot table, or None."""
@@ -102,8 +99,8 @@ class TableStore:
         if not self.exists(RUNS):
             return []
         log = self.spark.read.parquet(self.path(RUNS)).where(F.col("step") == step)
-        states = log.groupBy("run_id").agg(F.collect_set("state").alias("states")).collect()
-        return [r.run_id for r in states if "finished" not in r.states]
+        done = log.groupBy("run_id").agg(F.max((F.col("state") == "finished").cast("int")).alias("done"))
+        return [r.run_id for r in done.where(F.col("done") == 0).select("run_id").collect()]
 
 
 class Staged:
