@@ -67,7 +67,7 @@ def profile_station_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields.groupBy("feed_name", "field").agg(
         F.count(F.lit(1)).alias("records_with_field"),
         F.sort_array(F.collect_set(json_type(F.col("v")))).alias("types"),
-        F.min_by(F.to_json(F.col("v")), F.struct("fetch_id", "position")).alias("sample_value"))
+        F.to_json(F.min_by(F.col("v"), F.struct("fetch_id", "position"))).alias("sample_value"))
 
 
 def validate_station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
