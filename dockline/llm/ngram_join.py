@@ -7,10 +7,11 @@ signatures, bitmaps of hashed n-grams, bound the overlap from above by
 counting bits that one set has and the other lacks.  What remains is decided
 by intersecting the sorted sets.
 
-A first round compares each document with few others of its tile and joins
-what matches into components.  A second one compares all pairs of a tile that
-are still in different components, so large groups of near copies are not
-spelled out as pairs, and no link between two components is missed.
+A first round decides for each document about the one of its tile that it is
+most like, and joins what matches into components.  A second one decides about
+all other pairs of a tile that are still in different components.  Large groups
+of near copies so are not spelled out as pairs, and no link between two
+components is missed.
 """
 
 from __future__ import annotations
@@ -37,22 +38,24 @@ def cell_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def cell_counts(rows: DataFrame, column: str, hashes) -> np.ndarray:
-    """How many hashes fall into each of ``2 ** CELL_BITS`` cells; ``hashes`` maps a batch to an array of them.
+def cell_counts(documents: DataFrame) -> np.ndarray:
+    """How many of all documents' n-grams fall into each of ``2 ** CELL_BITS`` cells.
 
-    Tasks add up their own rows, then their tables are added in a tree, so the
-    driver gets a few tables of fixed size.
+    Tasks add up their own documents, then their tables are added in a tree,
+    so the driver gets a few tables of fixed size.
     """
     def count(batches):
         total = np.zeros(1 << CELL_BITS, np.uint32)
-        for part in slices(batches, column) if column else batches:
-            total += np.bincount(cell_of(hashes(part)), minlength=1 << CELL_BITS).astype(np.uint32)
+        for part in slices(batches, "text"):
+            total += np.bincount(cell_of(shingle_sets(part.column("text"))[0]), minlength=1 << CELL_BITS).astype(np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["cells"])
 
-    def add(total, row):
-        return total + np.frombuffer(row["cells"], np.uint32)
+    def add(total, more):
+        return more if total is None else total if more is None else total + more
 
-    return map_batches(rows, count, "cells binary").rdd.treeAggregate(np.zeros(1 << CELL_BITS, np.uint32), add, np.add)
+    tables = map_batches(documents.select("text"), count, "cells binary").rdd.map(lambda row: np.frombuffer(row["cells"], np.uint32))
+    total = tables.treeAggregate(None, add, add, depth=4)
+    return np.zeros(1 << CELL_BITS, np.uint32) if total is None else total
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ def rare_first(documents: DataFrame, percent: int) -> tuple[DataFrame, int]:
     that match, each has a common one among its first ``n - ceil(percent * n)
     + 1``.  The counts only choose the order, so shared cells do no harm.
     """
-    counts = cell_counts(documents.select("text"), "text", lambda part: shingle_sets(part.column("text"))[0])
+    counts = cell_counts(documents)
     total = int(counts.sum(dtype=np.int64))
     level = np.log2(np.maximum(counts, 1) / max(1.0, total / len(counts))).clip(0).astype(np.uint8)
     sent = documents.sparkSession.sparkContext.broadcast(level)
@@ -110,7 +113,11 @@ def rare_first(documents: DataFrame, percent: int) -> tuple[DataFrame, int]:
 
 
 def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
-    """``tile, node, n``: sets that share a rare n-gram with another set of fitting size; equal tiles are one."""
+    """``tile, node, n``: sets that share a rare n-gram with another set of fitting size; equal tiles are one.
+
+    N-grams are dealt to tasks by their upper half and compared by the lower
+    one there; two that agree by chance only make a tile larger.
+    """
     ranges = np.uint64(max(1, total * (100 - percent) // 100 // TILE_ENTRIES))
 
     def deal(batches):
@@ -123,12 +130,13 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
             at = np.append(first, len(order))
             nodes, sizes = part.column("node").to_numpy()[row[order]], part.column("n").to_numpy()[row[order]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.astype(np.int64)), binary(grams[order], at), binary(nodes, at), binary(sizes.astype(np.int32), at)],
+                [pa.array(found.astype(np.int64)), binary(grams[order].astype(np.uint32), at), binary(nodes, at),
+                 binary(sizes.astype(np.int32), at)],
                 ["place", "grams", "nodes", "sizes"])
 
     def meet(table):
         parts = [[numbers(b.column(c), k)[0] for b in table.to_batches()]
-                 for c, k in (("grams", np.uint64), ("nodes", np.int64), ("sizes", np.int32))]
+                 for c, k in (("grams", np.uint32), ("nodes", np.int64), ("sizes", np.int32))]
         grams, nodes, sizes = (np.concatenate(p) for p in parts)
         order = np.lexsort([nodes, sizes, grams])
         grams, nodes, sizes = grams[order], nodes[order], sizes[order].astype(np.int64)
@@ -150,14 +158,17 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
     return dealt.groupBy("place").applyInArrow(meet, "tile bigint, node bigint, n bigint").distinct()
 
 
-def member_sets(documents: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """``node, signature, grams`` of every set in some tile, read again from one document that has it.
+def read_sets(documents: DataFrame, profiles: DataFrame, nodes: DataFrame, column: str, cell) -> DataFrame:
+    """``node`` and ``cell(n-grams)`` as binary ``column`` of the given sets, each read again from a document that has it.
 
-    A table of cells of fixed size tells most other documents apart where they are read.
+    A table of ``2 ** CELL_BITS`` flags tells most other documents apart where they
+    are read.  The few that pass, or a set read twice, do no harm in joins on
+    ``node`` whose results are made distinct.
     """
-    nodes = members.select("node").distinct()
-    chosen = profiles.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("id")).join(nodes, "node")
-    cells = cell_counts(chosen.select("id"), "", lambda part: part.column("id").to_numpy().view(np.uint64)) > 0
+    chosen = profiles.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("id")).join(nodes.distinct(), "node")
+    cells = np.zeros(1 << CELL_BITS, bool)
+    filled = chosen.select(F.shiftrightunsigned("id", 64 - CELL_BITS).cast("int").alias("cell")).distinct()
+    cells[filled.toArrow().column("cell").to_numpy()] = True
     sent = documents.sparkSession.sparkContext.broadcast(np.packbits(cells))
 
     def read(batches):
@@ -165,14 +176,11 @@ def member_sets(documents: DataFrame, profiles: DataFrame, members: DataFrame) -
         for part in slices(batches, "text"):
             part = part.filter(pa.array(wanted[cell_of(part.column("id").to_numpy().view(np.uint64))]))
             grams, offsets = shingle_sets(part.column("text"))
-            signatures = [signature(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(set_names(grams, offsets)), part.column("id"), pa.array(signatures, pa.binary()), binary(grams, offsets)],
-                ["node", "id", "signature", "grams"])
+            values = [cell(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(set_names(grams, offsets)), pa.array(values, pa.binary())], ["node", column])
 
     rows = documents.select(F.xxhash64("doc_id").alias("id"), "text")
-    read_again = map_batches(rows, read, "node bigint, id bigint, signature binary, grams binary")
-    return read_again.join(chosen, ["node", "id"]).dropDuplicates(["node"]).drop("id")
+    return written(map_batches(rows, read, f"node bigint, {column} binary"), column)
 
 
 def signature(grams: np.ndarray) -> bytes:
@@ -183,19 +191,17 @@ def signature(grams: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def close_pairs(tile: np.ndarray, size: np.ndarray, label: np.ndarray, signatures: list[bytes], percent: int):
-    """Yield blocks of index pairs of a tile that differ in label and whose sizes and signatures allow a match.
+def close_pairs(size: np.ndarray, label: np.ndarray, signatures: list[bytes], percent: int):
+    """Yield (index, index, likeness) of a tile's pairs that differ in label and whose sizes and signatures allow a match.
 
-    Rows are sorted by tile and size, so the partners of a row follow it.
+    Rows are sorted by size, so the partners of a row follow it.  Pairs come in blocks of limited size.
     """
-    top = int(size.max(initial=0)) * 100 // percent + 2
-    key = tile * top + size
-    last = np.searchsorted(key, tile * top + size * 100 // percent, "right")
-    counts = last - np.arange(len(key)) - 1
+    last = np.searchsorted(size, size * 100 // percent, "right")
+    counts = last - np.arange(len(size)) - 1
     ends = np.cumsum(counts)
     width = np.array([len(s) // 8 for s in signatures])
     a = 0
-    while a < len(key):
+    while a < len(size):
         done = ends[a - 1] if a else 0
         b = max(a + 1, int(np.searchsorted(ends, done + PAIR_BLOCK, "right")))
         n = counts[a:b]
@@ -211,36 +217,42 @@ def close_pairs(tile: np.ndarray, size: np.ndarray, label: np.ndarray, signature
             x, y = bits[at[:len(i)]], bits[at[len(i):]]
             most = np.minimum(size[i] - np.bitwise_count(x & ~y).sum(1), size[j] - np.bitwise_count(y & ~x).sum(1))
             fits = most * (100 + percent) >= percent * (size[i] + size[j])
-            yield i[fits], j[fits]
+            yield i[fits], j[fits], most[fits] / (size[i] + size[j])[fits]
         a = b
 
 
-def candidate_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, first_only: bool) -> DataFrame:
-    """Distinct pairs ``a, b`` of sets of a tile, in different components, that may match.
+def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, percent: int, best_only: bool) -> DataFrame:
+    """``tile, a, b, more``: pairs of sets of a tile, in different components, that may match.
 
-    With ``first_only`` each set keeps only its first partner in a tile.
+    With ``best_only`` each set keeps only the partner that it is most like,
+    and ``more`` marks tiles where that leaves out others.
     """
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rows = labelled.join(mixed.select("tile"), "tile").join(sets.select("node", "signature"), "node")
+    rows = labelled.join(mixed.select("tile"), "tile").join(signatures, "node")
 
     def compare(table):
-        order = np.argsort(table.column("n").to_numpy(), kind="stable")
-        table = table.take(order)
-        node = table.column("node").to_numpy()
-        found = [np.stack(p) for p in close_pairs(np.zeros(len(node), np.int64), table.column("n").to_numpy(),
-                                                  table.column("label").to_numpy(), table.column("signature").to_pylist(), percent)]
-        i, j = np.concatenate([*found, np.zeros((2, 0), np.int64)], 1)
-        if first_only:
-            j, first = np.unique(j, return_index=True)
-            i = i[first]
-        return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
-
-    return rows.groupBy("tile").applyInArrow(compare, "a bigint, b bigint").distinct()
-
-
-def matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+        table = table.take(np.argsort(table.column("n").to_numpy(), kind="stable"))
+        node, label = table.column("node").to_numpy(), table.column("label").to_numpy()
+        found = close_pairs(table.column("n").to_numpy(), label, table.column("signature").to_pylist(), percent)
+        i, j, like = (np.concatenate(c) for c in zip((np.zeros(0, np.int64),) * 2 + (np.zeros(0),), *found))
+        low, high, total = np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), len(i)
+        if best_only and total:
+            one, pair = np.concatenate([i, j]), np.tile(np.arange(total), 2)
+            order = np.lexsort([high[pair], low[pair], -like[pair], one])
+            kept = np.unique(pair[order][np.unique(one[order], return_index=True)[1]])
+            low, high = low[kept], high[kept]
+        return pa.table({"tile": np.full(len(low), table.column("tile")[0].as_py()), "a": low, "b": high,
+                         "more": np.full(len(low), len(low) < total)})
+
+    return rows.groupBy("tile").applyInArrow(compare, "tile bigint, a bigint, b bigint, more boolean")
+
+
+def matching(documents: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sorted sets really overlap enough."""
+    pairs = written(pairs.select("a", "b").distinct(), "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    sets = read_sets(documents, profiles, nodes, "grams", np.ndarray.tobytes)
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
 
@@ -271,11 +283,13 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     chosen, total = rare_first(rows, percent)
     profiles = written(chosen, "profiles")
     members = written(tile_members(profiles, total, percent), "tiles")
-    sets = written(member_sets(rows, profiles.select("doc_id", "node"), members), "sets")
+    signatures = read_sets(rows, profiles, members.select("node"), "signature", signature)
     unlinked = members.select("node", F.col("node").alias("label")).limit(0)
-    links = written(matching(candidate_pairs(members, unlinked, sets, percent, True), sets, percent), "links")
+    best = written(candidate_pairs(members, unlinked, signatures, percent, True), "best")
+    links = written(matching(rows, profiles, best, percent), "links")
     labels = written(components(links), "labels")
-    more = matching(candidate_pairs(members, labels, sets, percent, False), sets, percent)
+    open_tiles = members.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
+    more = matching(rows, profiles, candidate_pairs(open_tiles, labels, signatures, percent, False), percent)
     labels = components(links.unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
