@@ -11,11 +11,13 @@ A first round decides for each document about the one of its tile that it is
 most like, and joins what matches into components.  A second one decides about
 all other pairs of a tile that are still in different components.  Large groups
 of near copies so are not spelled out as pairs, and no link between two
-components is missed.
+components is missed.  Longer signatures leave little for the last step there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from .workers import map_batches, ship_package
 WORDS = 5
 PERCENT = 80
 CELL_BITS = 21
-TILE_ENTRIES = 500_000
+TILE_ENTRIES = 2_000_000
 PAIR_BLOCK = 500_000
 
 
@@ -124,20 +126,25 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
         for part in slices(batches, "rare"):
             grams, offsets = numbers(part.column("rare"), np.uint64)
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            place = (grams >> np.uint64(32)) * ranges >> np.uint64(32)
+            place = ((grams >> np.uint64(32)) * ranges >> np.uint64(32)).astype(np.int64)
             order = np.argsort(place, kind="stable")
-            found, first = np.unique(place[order], return_index=True)
-            at = np.append(first, len(order))
-            nodes, sizes = part.column("node").to_numpy()[row[order]], part.column("n").to_numpy()[row[order]]
+            place, row = place[order], row[order]
+            # A set's n-grams of one place stand together: its name, size and their number are sent once.
+            first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (row[1:] != row[:-1])])[:len(row)])
+            found, at = np.unique(place[first], return_index=True)
+            groups, entries = np.append(at, len(first)), np.append(first[at], len(row))
+            counts = np.diff(np.append(first, len(row)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.astype(np.int64)), binary(grams[order].astype(np.uint32), at), binary(nodes, at),
-                 binary(sizes.astype(np.int32), at)],
-                ["place", "grams", "nodes", "sizes"])
+                [pa.array(found), binary(grams[order].astype(np.uint32), entries),
+                 binary(part.column("node").to_numpy()[row[first]], groups),
+                 binary(part.column("n").to_numpy()[row[first]].astype(np.int32), groups), binary(counts.astype(np.int32), groups)],
+                ["place", "grams", "nodes", "sizes", "counts"])
 
     def meet(table):
-        parts = [[numbers(b.column(c), k)[0] for b in table.to_batches()]
-                 for c, k in (("grams", np.uint32), ("nodes", np.int64), ("sizes", np.int32))]
-        grams, nodes, sizes = (np.concatenate(p) for p in parts)
+        grams, nodes, sizes, counts = (
+            np.concatenate([numbers(b.column(c), k)[0] for b in table.to_batches()])
+            for c, k in (("grams", np.uint32), ("nodes", np.int64), ("sizes", np.int32), ("counts", np.int32)))
+        nodes, sizes = np.repeat(nodes, counts), np.repeat(sizes, counts)
         order = np.lexsort([nodes, sizes, grams])
         grams, nodes, sizes = grams[order], nodes[order], sizes[order].astype(np.int64)
         new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])])
@@ -154,7 +161,7 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
         return pa.table({"tile": mix(names).view(np.int64)[tile][keep], "node": nodes[keep], "n": sizes[keep]})
 
     dealt = map_batches(profiles.where("n > 0").select("node", "n", "rare"), deal,
-                        "place bigint, grams binary, nodes binary, sizes binary")
+                        "place bigint, grams binary, nodes binary, sizes binary, counts binary")
     return dealt.groupBy("place").applyInArrow(meet, "tile bigint, node bigint, n bigint").distinct()
 
 
@@ -183,12 +190,12 @@ def read_sets(documents: DataFrame, profiles: DataFrame, nodes: DataFrame, colum
     return written(map_batches(rows, read, f"node bigint, {column} binary"), column)
 
 
-def signature(grams: np.ndarray) -> bytes:
-    """A bitmap of hashed n-grams with at least two bits for each; its length is a power of two."""
-    width = max(64, 1 << (2 * len(grams) - 1).bit_length()) if len(grams) else 64
-    bits = np.zeros(width, bool)
-    bits[(grams & np.uint64(width - 1)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+def signature(grams: np.ndarray, bits: int = 2) -> bytes:
+    """A bitmap of hashed n-grams with at least ``bits`` bits for each; its length is a power of two."""
+    width = max(64, 1 << (bits * len(grams) - 1).bit_length()) if len(grams) else 64
+    flags = np.zeros(width, bool)
+    flags[(grams & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
 
 
 def close_pairs(size: np.ndarray, label: np.ndarray, signatures: list[bytes], percent: int):
@@ -289,7 +296,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = written(matching(rows, profiles, best, percent), "links")
     labels = written(components(links), "labels")
     open_tiles = members.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
-    more = matching(rows, profiles, candidate_pairs(open_tiles, labels, signatures, percent, False), percent)
+    wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=8))
+    more = matching(rows, profiles, candidate_pairs(open_tiles, labels, wide, percent, False), percent)
     labels = components(links.unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
