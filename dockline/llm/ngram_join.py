@@ -31,7 +31,7 @@ from .workers import map_batches, ship_package
 
 WORDS = 5
 PERCENT = 80
-CELL_BITS = 21
+CELL_BITS = 19
 TILE_ENTRIES = 2_000_000
 PAIR_BLOCK = 500_000
 
@@ -89,13 +89,14 @@ def numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
 def rare_first(documents: DataFrame, percent: int) -> tuple[DataFrame, int]:
     """(``doc_id, node, n, rare`` of every document, number of n-grams); ``rare`` are the n-grams it can be met by.
 
-    N-grams are ordered by how full their cell is, then by hash.  Of two sets
+    N-grams are ordered by how far their cell exceeds an even filling, then by hash.  Of two sets
     that match, each has a common one among its first ``n - ceil(percent * n)
     + 1``.  The counts only choose the order, so shared cells do no harm.
     """
     counts = cell_counts(documents)
     total = int(counts.sum(dtype=np.int64))
-    level = np.log2(np.maximum(counts, 1) / max(1.0, total / len(counts))).clip(0).astype(np.uint8)
+    even = total / len(counts)
+    level = np.log2(np.maximum(1, (counts - even) / (4 * (even + 1) ** 0.5))).astype(np.uint8)
     sent = documents.sparkSession.sparkContext.broadcast(level)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -296,7 +297,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = written(matching(rows, profiles, best, percent), "links")
     labels = written(components(links), "labels")
     open_tiles = members.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
-    wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=8))
+    wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=4))
     more = matching(rows, profiles, candidate_pairs(open_tiles, labels, wide, percent, False), percent)
     labels = components(links.unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(

@@ -44,7 +44,8 @@ def bucketed(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
         overfull = sizes.where(full).select("bucket")
         if overfull.isEmpty():
             return placed
-        entries, depth = here.join(overfull, "bucket", "left_semi").drop("bucket"), depth + 1
+        entries = written(here.join(overfull, "bucket", "left_semi").drop("bucket"), "overfull")
+        depth += 1
 
 
 def build_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:

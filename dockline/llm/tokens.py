@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from .words import SPACE, byte_class, span_hashes, text_bytes
 
-CACHED_PIECES = 3_000_000
-DIRECT_BITS = 21
+CACHED_PIECES = 2_000_000
+DIRECT_BITS = 20
 LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 VISIBLE = byte_class((0x21, 0x7E))
 #: Marks that end a run of letters in every supported split pattern: no apostrophe (contractions) and no < | > (special tokens).
@@ -55,7 +55,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
         self.used = 0
@@ -74,10 +74,11 @@ class PieceEncoder:
         return ids[ids != self.separator], np.diff(ends, prepend=-1) - 1
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode new pieces and append them to the table."""
+        """Encode new pieces, given in order of their hashes, and add them to the table."""
+        size = len(self.keys)
         for k in range(0, len(pieces), 16384):
             ids, counts = self._encode(pieces[k:k + 16384])
-            first, n = len(self.known), len(counts)
+            first, n = size + k, len(counts)
             while self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while first + n + 1 > len(self.starts):
@@ -85,32 +86,41 @@ class PieceEncoder:
             self.ids[self.used:self.used + len(ids)] = ids
             self.starts[first + 1:first + n + 1] = self.used + np.cumsum(counts)
             self.used += len(ids)
-            self.known.update(zip(hashes[k:k + n].tolist(), range(first, first + n)))
+        at = np.searchsorted(self.keys, hashes)
+        self.keys = np.insert(self.keys, at, hashes)
+        self.slots = np.insert(self.slots, at, np.arange(size, size + len(hashes), dtype=np.int32))
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The table entry of each hash, or -1."""
+        if not len(self.keys):
+            return np.full(len(hashes), -1, np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.slots[at], -1).astype(np.int64)
 
     def _slots(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The table entry of each piece; unknown pieces are encoded first."""
         hashes = span_hashes(data, starts, ends)
-        cell = (hashes & np.uint64((1 << DIRECT_BITS) - 1)).astype(np.int64)
+        low = np.uint64((1 << DIRECT_BITS) - 1)
+        cell = (hashes & low).astype(np.int64)
         slots = np.where(self.direct_key[cell] == hashes, self.direct_slot[cell], -1).astype(np.int64)
         rest = np.flatnonzero(slots < 0)
         if len(rest):
             distinct, first, where = np.unique(hashes[rest], return_index=True, return_inverse=True)
-            new = np.array([h not in self.known for h in distinct.tolist()], bool)
-            if new.any():
+            new = np.flatnonzero(self._find(distinct) < 0)
+            if len(new):
                 a, b = starts[rest[first[new]]].tolist(), ends[rest[first[new]]].tolist()
                 raw = data.tobytes()
                 self._learn(distinct[new], [raw[i:j].decode("utf-8", "replace") for i, j in zip(a, b)])
-            found = np.array([self.known[h] for h in distinct.tolist()], np.int64)
+            found = self._find(distinct)
             slots[rest] = found[where]
-            at = (distinct & np.uint64((1 << DIRECT_BITS) - 1)).astype(np.int64)
+            at = (distinct & low).astype(np.int64)
             free = self.direct_slot[at] < 0
             self.direct_key[at[free]], self.direct_slot[at[free]] = distinct[free], found[free]
-            # Several new pieces may share a cell: the key and the slot written last belong together.
         return slots
 
     def _pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(table entry of each piece, piece offset of each text)."""
-        if len(self.known) > CACHED_PIECES:
+        if len(self.keys) > CACHED_PIECES:
             self._forget()
         data, offsets = text_bytes(column)
         starts = piece_starts(data, offsets)

@@ -25,7 +25,7 @@ from .tokens import encoder, tokenizer_file
 from .words import slices
 from .workers import map_batches
 
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 1 << 20
 RANK_BITS = 512
 END_ID = 1
 
