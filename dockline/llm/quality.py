@@ -107,7 +107,8 @@ class ByteNetwork:
         spread = inner @ self.dense.T
         text = np.repeat(np.arange(len(target)), np.diff(at))
         back = spread[text, :FILTERS] / np.diff(at)[text][:, None]
-        strongest = pooled == features[text, FILTERS:]
+        strongest = (pooled == features[text, FILTERS:]).astype(float)
+        strongest /= np.add.reduceat(strongest, at[:-1])[text]
         back = (back + spread[text, FILTERS:] * strongest) * (pooled > 0)
         filters = np.empty_like(self.filters)
         lane = np.arange(FILTERS)
