@@ -64,6 +64,12 @@ def _ends(df: DataFrame, body: str) -> DataFrame:
 WHOLE_DOCUMENT = r'^(\{\}|\[\]|""|[^\[{"].)$'
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether nothing follows the first JSON value: as an array item and as a field it stays alone."""
+    return ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+            & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}")))) == 1))
+
+
 def _generated(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Adds columns through a one-row generator.
 
@@ -85,7 +91,7 @@ def with_document(df: DataFrame, body: str = "body", name: str = "doc", root: st
     """
     staged = _ends(df, body)
     whole = F.concat(F.col("_c0"), F.col("_c1")).rlike(WHOLE_DOCUMENT)
-    out = _generated(staged, {name: F.when(whole, F.try_parse_json(F.col(body)))})
+    out = _generated(staged, {name: F.when(whole & is_one_value(F.col(body)), F.try_parse_json(F.col(body)))})
     if root:
         out = out.withColumn(root, F.when(F.col(name).isNotNull(), root_type_of(F.col("_c0"))))
     return out.drop("_c0", "_c1")
@@ -107,7 +113,7 @@ def with_validity(df: DataFrame, body: str = "body", name: str = "valid", root:
     ok = (F.when(kind == "{", F.json_object_keys(b).isNotNull())
           .when(kind == "[", F.json_array_length(b).isNotNull())
           .otherwise(F.try_parse_json(b).isNotNull()))
-    out = _generated(staged, {name: F.coalesce(F.col("_whole") & ok, F.lit(False))})
+    out = _generated(staged, {name: F.coalesce(F.col("_whole") & ok & is_one_value(b), F.lit(False))})
     if root:
         out = out.withColumn(root, F.when(F.col(name), root_type_of(F.col("_c0"))))
     return out.drop("_c0", "_c1", "_whole")

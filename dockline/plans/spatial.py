@@ -105,7 +105,7 @@ def links_within(stations: DataFrame, metres: float) -> DataFrame:
                                                              F.col("neighbor_id").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node id of every node's component.
 
     Min-label propagation over the edges combined with pointer jumping
@@ -119,7 +119,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
               .join(edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")), "node", "left")
               .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label"))
               .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         hooked = (edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l_dst"), "dst")
                   .groupBy(F.col("src").alias("node")).agg(F.min("l_dst").alias("l_nb")))
         step = (labels.join(hooked, "node", "left")
@@ -131,8 +131,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 LINK_METRES = 300.0
@@ -147,11 +146,14 @@ def connected_station_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               "component_size")
 
 
-def station_location_clusters(spark: SparkSession, tables_dir: str, k: int | None = None, seed: int = 7) -> DataFrame:
+CLUSTERS = 20
+
+
+def station_location_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """Spatial clusters of stations for planning service areas (k-means on the sphere).
 
     Stations are clustered by Spark ML's k-means on earth-centred
-    coordinates; ``k`` defaults to about one cluster per 25 stations.
+    coordinates, into ``k`` of them; a lone station is its own cluster.
     Reported per station: cluster id, cluster size, the cluster centre and
     the great-circle distance to it.
     """
@@ -160,9 +162,10 @@ def station_location_clusters(spark: SparkSession, tables_dir: str, k: int | Non
     stations = located_stations(tables.feed_fetches(spark, tables_dir))
     n = stations.count()
     if n < 2:
-        return spark.createDataFrame([], "station_id string, cluster_id int, cluster_size bigint, centre_lat double, "
-                                         "centre_lon double, distance_to_centre_m double")
-    k = min(max(2, k if k is not None else round(n / 25)), n)
+        return stations.select("station_id", F.lit(0).alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size"),
+                               F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon"),
+                               F.lit(0.0).alias("distance_to_centre_m"))
+    k = min(k, n)
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(stations)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(features)
     assigned = model.transform(features)

@@ -11,17 +11,20 @@ Parquet appends, which Spark's commit protocol makes visible per job.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 RUNS = "_runs"
+SCHEMAS = "_schemas"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +42,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     # versioned snapshots -------------------------------------------------
     def current_version(self, name: str) -> str | None:
@@ -81,9 +84,12 @@ class TableStore:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(name))
+        declared = self.spark.read.text(self.path(f"{SCHEMAS}/{name}")).first()[0]
+        return self.spark.read.schema(StructType.fromJson(json.loads(declared))).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        if not self.exists(f"{SCHEMAS}/{name}"):  # a table without rows has no file that would tell its columns
+            self.spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(self.path(f"{SCHEMAS}/{name}"))
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -1,12 +1,9 @@
 """Streaming jobs.
 
-Sources are the landing tables read with ``readStream`` (one file per
-trigger); every job runs with ``trigger(availableNow=True)`` against a
+Sources are the landing tables read with ``readStream``; every job runs with ``trigger(availableNow=True)`` against a
 checkpoint under the session's checkpoint folder and returns the table its
-sink wrote.  Redelivered copies are dropped with a watermarked
-``dropDuplicates`` on (msg_id, received_at): copies share their arrival time,
-so the state of a message can be dropped once arrivals have moved a day past
-it.  Event-time results that must count arbitrarily late messages are kept
+sink wrote.  Redelivered copies are dropped by ``msg_id`` without a watermark,
+since files may arrive late and in any order.  Event-time results that must count arbitrarily late messages are kept
 as mergeable partial aggregates per micro-batch and rolled up on read, so
 no streaming state grows with the number of windows.
 """
@@ -29,13 +26,13 @@ from .sinks import batch_append, newest_upsert, read_batches, run_available
 MESSAGE_SCHEMA = "msg_id bigint, system_id string, station_id string, received_at timestamp, payload string"
 FETCH_SCHEMA = ("fetch_id bigint, load_batch_id string, source_name string, feed_name string, api_url string, "
                 "fetched_at timestamp, body string")
-DEDUP_DELAY = "1 day"
+FILES_PER_BATCH = 200
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    """A landing table read as a stream, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    """A landing table, one file or a folder of them, read as a stream; as a pattern the path may be either."""
+    path = tables.table_path(tables_dir, name).removesuffix(".parquet") + "[.]parquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +40,8 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
-    """One row per msg_id; copies of a message arrive with the same received_at."""
-    return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["msg_id", "received_at"])
+    """One row per msg_id, in whatever order files are read; every id seen stays in the stream's state."""
+    return stream.dropDuplicates(["msg_id"])
 
 
 class Run:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.latest import latest_per_key
-from ..sources.store import TableStore
+from ..sources.store import TableStore, path_exists
 
 
 def batch_append(path: str) -> Callable[[DataFrame, int], None]:
@@ -26,10 +26,9 @@ def batch_append(path: str) -> Callable[[DataFrame, int], None]:
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batches written by :func:`batch_append`, without the batch column."""
     empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path).select(*empty.columns)
-    except Exception:
+    if not path_exists(spark, path):
         return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def newest_upsert(store: TableStore, name: str, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
