@@ -231,7 +231,7 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
             rest = pa.StructArray.from_arrays([pa.array(steps.keys[~here]), pa.array(steps.n[~here].astype(np.int32))], ["bigram", "own"])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64)),
-                 *(pa.array(np.bincount(steps.text, steps.n * x, size)) for x in (target, corpus)),
+                 *(pa.array(np.bincount(steps.text, steps.n * x, size).astype(np.float64)) for x in (target, corpus)),
                  pa.ListArray.from_arrays(pa.array(ends), rest)],
                 ["doc_id", "in_target", "n_words", "target_log", "corpus_log", "rest"])
 
