@@ -139,24 +139,28 @@ class Vocabulary:
             return PRIOR_STRENGTH * (counts + SMOOTHING) / (counts.sum() + SMOOTHING * len(counts))
         return prior(self.target), prior(self.everything * self.scale)
 
+    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """(text among those with words, bigram of two word ids) of every step along the texts."""
+        ids = np.full(len(words.hashes), UNKNOWN, np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
+            ids = np.where(self.hashes[at] == words.hashes, at + 2, UNKNOWN)
+        counts = words.counts[words.counts > 0]
+        after = np.full(len(ids) + len(counts), BOUNDARY, np.int64)
+        after[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+        bigrams = after.copy()
+        bigrams[1:] |= after[:-1] << WORD_BITS
+        return np.repeat(np.arange(len(counts)), counts + 1), bigrams
+
     def steps(self, words: Words) -> Steps:
-        """The bigrams of a slice of texts.
+        """The distinct bigrams of each text of a slice.
 
         A slice of more than one text holds at most 2^22 bytes, so that the
         number of a text with words and a bigram of two ids fit into 64 bits.
         """
-        ids = np.full(len(words.hashes), UNKNOWN, np.uint64)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-            ids = np.where(self.hashes[at] == words.hashes, at + 2, UNKNOWN).astype(np.uint64)
-        some = np.flatnonzero(words.counts)
-        rank = np.repeat(np.arange(len(some)), words.counts[some])
-        after = np.full(len(ids) + len(some), BOUNDARY, np.uint64)
-        after[np.arange(len(ids)) + rank] = ids
-        before = np.concatenate([[BOUNDARY], after[:-1]]).astype(np.uint64)[:len(after)]
-        text = np.repeat(np.arange(len(some), dtype=np.uint64), words.counts[some] + 1)
-        packed, n = np.unique((text << np.uint64(2 * WORD_BITS)) | (before << np.uint64(WORD_BITS)) | after, return_counts=True)
-        return Steps(some[(packed >> np.uint64(2 * WORD_BITS)).astype(np.int64)],
+        text, bigrams = self.bigrams(words)
+        packed, n = np.unique((text.astype(np.uint64) << np.uint64(2 * WORD_BITS)) | bigrams.astype(np.uint64), return_counts=True)
+        return Steps(np.flatnonzero(words.counts)[(packed >> np.uint64(2 * WORD_BITS)).astype(np.int64)],
                      (packed & np.uint64((1 << 2 * WORD_BITS) - 1)).astype(np.int64), n)
 
 
@@ -168,10 +172,12 @@ def count_bigrams(documents: DataFrame, vocabulary) -> DataFrame:
     def count(batches):
         def parts():
             for part in slices(batches, "text"):
-                steps = vocabulary.value.steps(find_words(part.column("text")))
-                target = part.column("in_target").to_numpy(zero_copy_only=False)[steps.text]
-                yield summed(steps.keys, np.stack([steps.n, steps.n * target], 1))
-        yield from added_up(parts(), ["bigram", "n", "n_target"])
+                words = find_words(part.column("text"))
+                text, bigrams = vocabulary.value.bigrams(words)
+                target = part.column("in_target").to_numpy(zero_copy_only=False)[words.counts > 0]
+                marked, n = np.unique(bigrams * 2 + target[text], return_counts=True)
+                yield marked, n[:, None]
+        yield from added_up(parts(), ["marked", "n"])
 
     def weigh(batches):
         target, everything = vocabulary.value.priors()
@@ -181,8 +187,10 @@ def count_bigrams(documents: DataFrame, vocabulary) -> DataFrame:
                 [*part.columns, pa.array(vocabulary.value.scale / everything[after]), pa.array(1 / target[after])],
                 ["bigram", "n", "n_target", "all_weight", "target_weight"])
 
-    counted = map_batches(documents.select("text", "in_target"), count, "bigram bigint, n bigint, n_target bigint")
-    repeated = counted.groupBy("bigram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).where("n > 1")
+    # The lowest bit marks bigrams of target texts.
+    counted = map_batches(documents.select("text", "in_target"), count, "marked bigint, n bigint")
+    repeated = counted.groupBy(F.shiftright("marked", 1).alias("bigram")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("marked").bitwiseAND(1)).alias("n_target")).where("n > 1")
     return map_batches(repeated, weigh, "bigram bigint, n bigint, n_target bigint, all_weight double, target_weight double")
 
 
