@@ -134,6 +134,11 @@ def vtext(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "string")
 
 
+def integer_text(v: Column, path: str) -> Column:
+    """Like ``vtext``, but other numbers keep a decimal point, so that 12.0 is not taken for the integer 12."""
+    text = vtext(v, path)
+    integral = ~F.schema_of_variant(vget(v, path)).rlike("^(DECIMAL|DOUBLE|FLOAT)") | text.rlike("[.eE]")
+    return F.when(integral, text).otherwise(F.concat(text, F.lit(".0")))
 
 
 def is_json_null(v: Column) -> Column:

@@ -101,6 +101,17 @@ def json_records(fetches: DataFrame, feed: str, key: str, record_schema: str,
             .select(*LINEAGE, F.col("position").cast("int").alias("position"), "_r.*"))
 
 
+def json_data(fetches: DataFrame, feed: str, data_schema: str, sources: Sequence[str] | None = (MAIN_SOURCE,)) -> DataFrame:
+    """The ``data`` object of valid documents of one feed, read like ``json_records``; other ``data`` gives no row."""
+    df = fetches
+    if sources is not None:
+        df = df.where(F.col("source_name").isin(list(sources)))
+    df = with_validity(df.where(F.col("feed_name") == feed).select(*LINEAGE, "body")).where(F.col("valid"))
+    is_object = F.json_object_keys(F.get_json_object("body", "$.data")).isNotNull()
+    data = F.from_json(F.col("body"), f"struct<data:{data_schema}>")["data"]
+    return df.where(is_object).select(*LINEAGE, data.alias("_d")).select(*LINEAGE, "_d.*")
+
+
 STATION_INFORMATION_RECORD = (
     "struct<station_id:string,name:string,physical_configuration:string,lat:string,lon:string,address:string,"
     "capacity:string,is_charging_station:string,rental_methods:array<string>,groups:array<string>,obcn:string,"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, casts
-from ..functions.json import vtext, with_document
+from ..functions.json import integer_text, vtext, with_document
 from ..sources import tables
 
 MESSAGE_COLUMNS = ["msg_id", "system_id", "station_id", "received_at", "payload"]
@@ -37,9 +37,9 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     return parsed.select(
         *messages.columns, obj.alias("is_object"),
         F.when(obj, vtext(p, "$.station_id")).alias("payload_station_id"),
-        F.when(obj, vtext(p, "$.num_bikes_available")).alias("bikes_text"),
-        F.when(obj, casts.lenient_int(vtext(p, "$.last_reported"), "long")).alias("last_reported"),
-        *[F.when(obj, casts.lenient_int(vtext(p, f"$.{f}"))).alias(f) for f in STATUS_INTS],
+        F.when(obj, integer_text(p, "$.num_bikes_available")).alias("bikes_text"),
+        F.when(obj, casts.lenient_int(integer_text(p, "$.last_reported"), "long")).alias("last_reported"),
+        *[F.when(obj, casts.lenient_int(integer_text(p, f"$.{f}"))).alias(f) for f in STATUS_INTS],
         F.when(obj, vtext(p, "$.status")).alias("status"),
         F.when(obj, F.to_json(F.try_variant_get(p, "$.num_bikes_available_types", "variant")))
         .alias("num_bikes_available_types"))

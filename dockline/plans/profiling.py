@@ -72,15 +72,11 @@ def profile_station_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (station information record, broken rule) of both sources."""
-    recs = feeds.entity_records(tables.feed_fetches(spark, tables_dir), "station_information", "stations", None)
-    r = F.col("record")
-    cap = vtext(r, "$.capacity")
-    lat, lon = vtext(r, "$.lat"), vtext(r, "$.lon")
-    name = vtext(r, "$.name")
-    sid = vtext(r, "$.station_id")
-    groups = vget(r, "$.groups")
-    base = recs.select("fetch_id", "position", sid.alias("station_id"), cap.alias("_cap"), lat.alias("_lat"),
-                       lon.alias("_lon"), name.alias("_name"), is_json_null(groups).alias("_groups_null"))
+    recs = feeds.json_records(
+        tables.feed_fetches(spark, tables_dir), "station_information", "stations",
+        "struct<station_id:string,name:string,lat:string,lon:string,capacity:string,groups:variant>", None)
+    base = recs.select("fetch_id", "position", "station_id", F.col("capacity").alias("_cap"), F.col("lat").alias("_lat"),
+                       F.col("lon").alias("_lon"), F.col("name").alias("_name"), is_json_null(F.col("groups")).alias("_groups_null"))
     dup = F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "station_id")) > 1
     base = base.withColumn("_dup", dup)
     blank = casts.is_blank

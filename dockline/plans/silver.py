@@ -91,16 +91,11 @@ def station_status_kept(fetches: DataFrame) -> DataFrame:
 
 def system_information_kept(fetches: DataFrame) -> DataFrame:
     """Newest main-source system_information document per system_id."""
-    docs = feeds.parsed(fetches, [feeds.MAIN_SOURCE], ["system_information"])
-    d = vget(F.col("doc"), "$.data")
-    has_vc = vget(d, "$.vehicle_count").isNotNull()
-    vehicle = F.when(has_vc, F.to_json(vget(d, "$.vehicle_count"))).otherwise(F.to_json(vget(d, "$._vehicle_count")))
-    sc = vtext(d, "$.station_count")
-    station_count_text = F.when(sc.isNotNull(), sc).otherwise(vtext(d, "$._station_count"))
-    texts = docs.select(
-        "fetch_id", "fetched_at", *[vtext(d, f"$.{f}").alias(f) for f in SYSTEM_TEXT],
-        vehicle.alias("vehicle_count"), station_count_text.alias("station_count_text"),
-        vtext(d, "$.language").alias("language"), vtext(d, "$.name").alias("name"))
+    names = [*SYSTEM_TEXT, "language", "name", "station_count", "_station_count"]
+    fields = ",".join([*(f"{n}:string" for n in names), "vehicle_count:variant", "_vehicle_count:variant"])
+    texts = feeds.json_data(fetches, "system_information", f"struct<{fields}>").select(
+        "fetch_id", "fetched_at", *SYSTEM_TEXT, F.to_json(F.coalesce("vehicle_count", "_vehicle_count")).alias("vehicle_count"),
+        F.coalesce("station_count", "_station_count").alias("station_count_text"), "language", "name")
     kept = latest_per_key(texts, ["system_id"], ["fetched_at", "fetch_id"])
     return kept.select(*SYSTEM_TEXT, "vehicle_count",
                        casts.strict_int(F.col("station_count_text"), "station_count").alias("station_count"),

@@ -25,12 +25,14 @@ def file_key(feed_name: Column, api_url: Column) -> Column:
     return F.concat(F.replace(feed_name, F.lit(" "), F.lit("_")), F.lit("-"), F.substring(F.sha2(api_url, 256), 1, 12))
 
 
-def write_csv_per_url(cells: DataFrame, path: str) -> None:
-    """Write cells ``(api_url, feed_name, line, path, value)`` as one headed CSV per URL.
+def write_csv_per_url(urls: DataFrame, cells: DataFrame, path: str) -> None:
+    """Write cells ``(api_url, line, path, value)`` as one headed CSV for each of ``urls`` ``(api_url, feed_name)``.
 
-    ``line`` numbers the records of a URL; ``path`` names the column.
+    ``line`` numbers the records of a URL; ``path`` names the column.  A URL
+    without records gets a file with an empty header.
     """
-    cols = cells.groupBy("api_url", "feed_name").agg(F.sort_array(F.collect_set("path")).alias("_cols"))
+    found = cells.groupBy("api_url").agg(F.sort_array(F.collect_set("path")).alias("_cols"))
+    cols = urls.join(found, "api_url", "left").withColumn("_cols", F.coalesce("_cols", F.array().cast("array<string>")))
     rows = cells.groupBy("api_url", "line").agg(F.map_from_entries(F.collect_list(F.struct("path", "value"))).alias("_m"))
     body = rows.join(cols, "api_url").select(
         "api_url", "feed_name", F.col("line").cast("long").alias("_n"),

@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from dockline.plans import gold, landing, records, silver
+from dockline.plans import gold, landing, profiling, records, silver
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -124,3 +124,22 @@ def test_record_precedence_and_index_without_data(spark, tmp_path):
     assert records.discover_feeds(spark, folder).count() == 0
     bad = {r.fetch_id: r.reason for r in landing.quarantine_invalid_documents(spark, folder).collect()}
     assert bad[4] == "invalid_json" and bad[5] == "invalid_json"
+
+
+def test_numbers_are_read_as_written(spark, tmp_path):
+    system = {"system_id": "s", "station_count": 7.0, "_vehicle_count": {"_ebike_count": 2475.0}}
+    folder = write_fetches(spark, tmp_path, [
+        ("system_information", {"data": system}, 0), ("system_information", {"ttl": 1}, 1), ("system_information", {"data": [1]}, 2),
+        ("station_information", station_doc({"station_id": "1", "name": "A", "capacity": 31.0, "lat": 1, "lon": 2}), 0)])
+    flat = records.flatten_system_information(spark, folder).collect()
+    assert [(r.station_count, r._vehicle_count__ebike_count, r.name) for r in flat] == [("7.0", "2475.0", None)]
+    assert [r.rule for r in profiling.validate_station_records(spark, folder).collect()] == ["capacity_not_integer"]
+    with pytest.raises(Exception):
+        silver.silver_system_information(spark, folder).collect()
+
+
+def test_messages_with_other_numbers_than_integers(spark):
+    from dockline.plans.messages import parsed_messages
+    payloads = [('{"num_bikes_available":12.0,"last_reported":5}',), ('{"num_bikes_available":12,"last_reported":5.0}',)]
+    rows = parsed_messages(spark.createDataFrame(payloads, "payload string")).collect()
+    assert [(r.bikes_text, r.num_bikes_available, r.last_reported) for r in rows] == [("12.0", None, 5), ("12", 12, None)]

@@ -124,6 +124,19 @@ def test_json_diff_cases(spark):
     assert _diff(spark, '[1]', '{"a":1}') == [("", "[1]", '{"a":1}')]
 
 
+def test_json_diff_keeps_number_types_apart_among_mixed_numbers(spark):
+    left = '{"x":[{"c":20},{"c":1},{"c":1.5}]}'
+    assert _diff(spark, left, left.replace("20", "20.0")) == [("x[0].c", "20", "20.0")]
+
+
+def test_json_diff_of_deep_values(spark):
+    def nested(depth, value):
+        return '{"k":' * depth + value + "}" * depth
+
+    assert _diff(spark, nested(14, "[1,2]"), nested(14, "[1, 2]")) == []
+    assert _diff(spark, nested(20, "[1]"), nested(20, "[2]")) == [(".".join(["k"] * 20) + "[0]", "1", "2")]
+
+
 def test_flatten_records_union_of_paths(spark):
     from dockline.plans.records import flatten_records
     df = spark.createDataFrame([('{"a": 1, "b": {"c": "x", "d": [1, 2]}}',), ('{"a": null, "b": {"e": true}, "f": "y"}',)],
