@@ -38,6 +38,8 @@ SMOOTHING = 0.5
 BOUNDARY, UNKNOWN = 0, 1
 WORD_BITS = 21
 HELD_KEYS = 1 << 21
+#: Ids of target texts go to all tasks up to this size; beyond it, they and the texts meet in a shuffle.
+SENT_ID_BYTES = 32 << 20
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -265,9 +267,15 @@ def likeness_to_good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame
 
     Documents that are held out are never target texts, nor are those whose labels disagree.
     """
-    good = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("in_target"))
-    marked = documents.select("doc_id", "text").join(good, "doc_id", "left").withColumn("in_target", F.col("in_target") & ~held_out())
-    return compare_losses(written(marked, "marked", compression="zstd")).withColumn("held_out", held_out())
+    good = labels.where(F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("least"))
+    good = written(good.where("least = 1").select("doc_id", F.lit(True).alias("in_target")), "target")
+    size = good.agg(F.sum(F.octet_length(F.col("doc_id").cast("string")) + 16)).first()[0] or 0
+    texts = documents.select("doc_id", "text")
+    if size <= SENT_ID_BYTES:
+        marked = texts.join(F.broadcast(good), "doc_id", "left")
+    else:
+        marked = written(texts.join(good, "doc_id", "left"), "marked", compression="zstd")
+    return compare_losses(marked).withColumn("held_out", held_out())
 
 
 def document_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,12 +61,17 @@ def test_joined_bigrams_count_like_those_sent_to_all_tasks(spark, monkeypatch):
     check(spark, ROWS, 2)
 
 
-def test_held_out_texts_like_the_target_score_higher(spark):
+def test_held_out_texts_like_the_target_score_higher(spark, monkeypatch):
     plain = [re.sub(r"\d", "", prose(i, 60)) for i in range(200)]
     rows = [(i, t if i % 2 else t.replace(" ", "!! ")) for i, t in enumerate(plain)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
-    scored = [r for r in cross_entropy.likeness_to_good_texts(documents, labels).collect() if r.held_out]
+    everything = cross_entropy.likeness_to_good_texts(documents, labels).collect()
+    monkeypatch.setattr(cross_entropy, "SENT_ID_BYTES", 0)
+    shuffled = {r.doc_id: r for r in cross_entropy.likeness_to_good_texts(documents, labels).collect()}
+    assert all(r.in_target == shuffled[r.doc_id].in_target and math.isclose(r.score, shuffled[r.doc_id].score, abs_tol=1e-9)
+               for r in everything)
+    scored = [r for r in everything if r.held_out]
     assert not any(r.in_target for r in scored)
     assert min(r.score for r in scored if r.doc_id % 2) > max(r.score for r in scored if r.doc_id % 2 == 0)
 
