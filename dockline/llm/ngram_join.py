@@ -116,7 +116,10 @@ def rare_first(documents: DataFrame, percent: int) -> tuple[DataFrame, int]:
 
 
 def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
-    """``tile, node, n``: sets that share a rare n-gram with another set of fitting size; equal tiles are one.
+    """``tile, node, n``: sets that share a rare n-gram with another set of fitting size.
+
+    Tiles with the same smallest member are one, named after it, so that a set
+    is sent once for all n-grams that it shares with the same others.
 
     N-grams are dealt to tasks by their upper half and compared by the lower
     one there; two that agree by chance only make a tile larger.
@@ -159,7 +162,9 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
         once = np.zeros(len(count), bool)
         once[first] = True
         keep = (count > 1)[tile] & once[tile]
-        return pa.table({"tile": mix(names).view(np.int64)[tile][keep], "node": nodes[keep], "n": sizes[keep]})
+        # Near copies meet at many n-grams, in tiles that mostly have the same smallest member.
+        home = np.minimum.reduceat(nodes, np.flatnonzero(np.diff(tile, prepend=-1)))
+        return pa.table({"tile": home[tile][keep], "node": nodes[keep], "n": sizes[keep]})
 
     dealt = map_batches(profiles.where("n > 0").select("node", "n", "rare"), deal,
                         "place bigint, grams binary, nodes binary, sizes binary, counts binary")
