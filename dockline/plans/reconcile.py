@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import casts
-from ..functions.json import vget, vtext
+from ..functions.json import vget, vtext, with_validity
 from ..operators.jsondiff import json_diff
 from ..operators.latest import latest_per_key
 from ..sources import tables
@@ -124,6 +124,29 @@ def source_reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFr
                       *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in zero])
 
 
+def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, source and feed, what the run's summary claims against the documents that landed.
+
+    MISSING feeds are claimed without a valid document, UNREPORTED ones have
+    documents that no summary claims.  The catalog and feed indexes are left out.
+    """
+    keys = ["load_batch_id", "source_name", "feed_name"]
+    from_feeds = ~F.col("source_name").eqNullSafe(feeds.CATALOG_SOURCE)
+    no_index = ~F.col("feed_name").eqNullSafe(feeds.INDEX_FEED)
+    objects = with_validity(tables.feed_manifests(spark, tables_dir).where(from_feeds), "doc", "_valid", root="_root")
+    newest = latest_per_key(
+        objects.where("_root = 'object'").select("load_batch_id", "source_name", "written_at", "manifest_id", "doc"),
+        ["load_batch_id", "source_name"], ["written_at", "manifest_id"])
+    claims = newest.select("load_batch_id", "source_name", F.explode(feed_map(F.try_parse_json("doc"))).alias("feed_name", "_f"))
+    claims = claims.where(no_index).select(*keys, _has_data(F.col("_f")).alias("claimed"))
+    landed = with_validity(tables.feed_fetches(spark, tables_dir).where(from_feeds & no_index).select(*keys, "body"))
+    landed = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("documents"), F.count_if("valid").alias("valid_documents"))
+    both = claims.unionByName(landed, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("claimed").alias("claimed"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["documents", "valid_documents"]))
+    claimed, valid = F.coalesce("claimed", F.lit(False)), F.col("valid_documents") > 0
+    return both.withColumn("status", F.when(claimed & ~valid, "MISSING").when(valid & ~claimed, "UNREPORTED").otherwise("OK"))
+
+
 def diff_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path-by-path differences of the two sources' run summaries."""
     p = sides(tables.feed_manifests(spark, tables_dir), need_right=True)
@@ -140,7 +163,6 @@ def paired_documents(fetches: DataFrame, feed_names, skip_identical: bool = Fals
     exactly one document per (run, feed, side), so taking the first non-null
     one per side is deterministic.
     """
-    from ..functions.json import with_validity
     keys = ["load_batch_id", "feed_name", "source_name"]
     f = fetches.where(F.col("source_name").isin(LEFT, RIGHT) & F.col("feed_name").isin(list(feed_names)))
     valid = with_validity(f.select(*keys, "fetched_at", "fetch_id", "body")).where(F.col("valid"))
