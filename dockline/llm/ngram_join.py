@@ -7,11 +7,11 @@ signatures, bitmaps of hashed n-grams, bound the overlap from above by
 counting bits that one set has and the other lacks.  What remains is decided
 by intersecting the sorted sets.
 
-A first round decides for each document about the one of its tile that it is
-most like, and joins what matches into components.  A second one decides about
+Two rounds decide about the likest pairs that connect a tile, one less than it
+has documents, and join what matches into components.  A last one decides about
 all other pairs of a tile that are still in different components.  Large groups
 of near copies so are not spelled out as pairs, and no link between two
-components is missed.  Longer signatures leave little for the last step there.
+components is missed.  Longer signatures leave little for the last two rounds.
 """
 
 from __future__ import annotations
@@ -234,11 +234,40 @@ def close_pairs(size: np.ndarray, label: np.ndarray, signatures: list[bytes], pe
         a = b
 
 
-def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, percent: int, best_only: bool) -> DataFrame:
+def spanning_pairs(label: np.ndarray, a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> np.ndarray:
+    """Which of the pairs ``a, b`` form a maximum spanning forest: the likest ones that connect what all of them connect.
+
+    Rows with equal ``label`` count as connected.  Each component takes its
+    likest pair to another one, until no pair is left between two components.
+    """
+    order = np.lexsort([b, a, -likeness])
+    a, b = a[order], b[order]
+    names, label = np.unique(label, return_inverse=True)
+    every, chosen, open_pairs = np.arange(len(names)), [np.zeros(0, np.int64)], np.arange(len(order))
+    while True:
+        open_pairs = open_pairs[label[a[open_pairs]] != label[b[open_pairs]]]
+        if not len(open_pairs):
+            return order[np.concatenate(chosen)]
+        best = np.full(len(names), len(order))
+        for end in (a, b):
+            np.minimum.at(best, label[end[open_pairs]], open_pairs)
+        joining = np.flatnonzero(best < len(order))
+        pair = best[joining]
+        chosen.append(np.unique(pair))
+        parent = every.copy()
+        parent[joining] = label[a[pair]] + label[b[pair]] - joining
+        # Two components that chose the same pair point at each other; the lower one stays.
+        parent = np.where((parent[parent] == every) & (every < parent), every, parent)
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        label = parent[label]
+
+
+def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """``tile, a, b, more``: pairs of sets of a tile, in different components, that may match.
 
-    With ``best_only`` each set keeps only the partner that it is most like,
-    and ``more`` marks tiles where that leaves out others.
+    With ``spanning`` only the likest pairs that connect a tile are kept, and
+    ``more`` marks tiles where that leaves out others.
     """
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
@@ -248,13 +277,17 @@ def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame
         table = table.take(np.argsort(table.column("n").to_numpy(), kind="stable"))
         node, label = table.column("node").to_numpy(), table.column("label").to_numpy()
         found = close_pairs(table.column("n").to_numpy(), label, table.column("signature").to_pylist(), percent)
-        i, j, like = (np.concatenate(c) for c in zip((np.zeros(0, np.int64),) * 2 + (np.zeros(0),), *found))
-        low, high, total = np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), len(i)
-        if best_only and total:
-            one, pair = np.concatenate([i, j]), np.tile(np.arange(total), 2)
-            order = np.lexsort([high[pair], low[pair], -like[pair], one])
-            kept = np.unique(pair[order][np.unique(one[order], return_index=True)[1]])
-            low, high = low[kept], high[kept]
+        kept, total = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), 0
+        if spanning:
+            for block in found:
+                total += len(block[0])
+                pairs = [np.concatenate(c) for c in zip(kept, block)]
+                likest = spanning_pairs(label, *pairs)
+                kept = [c[likest] for c in pairs]
+        else:
+            kept = [np.concatenate(c) for c in zip(kept, *found)]
+        i, j, _ = kept
+        low, high = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
         return pa.table({"tile": np.full(len(low), table.column("tile")[0].as_py()), "a": low, "b": high,
                          "more": np.full(len(low), len(low) < total)})
 
@@ -301,8 +334,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     best = written(candidate_pairs(members, unlinked, signatures, percent, True), "best")
     links = written(matching(rows, profiles, best, percent), "links")
     labels = written(components(links), "labels")
-    open_tiles = members.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
+    open_tiles = written(members.join(best.where("more").select("tile").distinct(), "tile", "left_semi"), "open-tiles")
     wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=4))
+    best = written(candidate_pairs(open_tiles, labels, wide, percent, True), "best-between")
+    links = written(links.unionByName(matching(rows, profiles, best, percent)), "links-between")
+    labels = written(components(links), "labels-between")
+    open_tiles = open_tiles.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
     more = matching(rows, profiles, candidate_pairs(open_tiles, labels, wide, percent, False), percent)
     labels = components(links.unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(

@@ -2,6 +2,7 @@ import itertools
 import re
 
 import duckdb
+import numpy as np
 import pytest
 
 from dockline.llm import decontamination, ngram_join, text_index
@@ -24,6 +25,27 @@ def near_copies():
     yield 200, prose(51, 30) + " " + " ".join(base[:90])
 
 
+def test_spanning_pairs_connect_what_all_pairs_connect():
+    random = np.random.default_rng(1)
+    for size in range(2, 40):
+        ends = random.integers(0, size, (2, 3 * size))
+        a, b = ends[:, ends[0] != ends[1]]
+        likeness = random.integers(0, 5, len(a)) / 5
+        label = random.integers(0, size, size)
+
+        def forest(pairs):
+            groups, kept = label.copy(), []
+            for pair in sorted(pairs, key=lambda p: -likeness[p]):
+                x, y = groups[a[pair]], groups[b[pair]]
+                if x != y:
+                    groups[groups == x] = y
+                    kept.append(likeness[pair])
+            return kept
+
+        chosen = ngram_join.spanning_pairs(label, a, b, likeness)
+        assert forest(chosen) == forest(range(len(a))) and len(chosen) == len(forest(chosen))
+
+
 def test_components_are_the_smallest_reachable_nodes(spark):
     links = [(5, 4), (4, 3), (3, 9), (9, 20), (7, 8), (8, 8), (30, 31), (31, 32), (32, 33), (33, 34), (34, 30)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
