@@ -172,28 +172,32 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
 
 
 def read_sets(documents: DataFrame, profiles: DataFrame, nodes: DataFrame, column: str, cell) -> DataFrame:
-    """``node`` and ``cell(n-grams)`` as binary ``column`` of the given sets, each read again from a document that has it.
+    """``node`` and ``cell(n-grams)`` as binary ``column``, one row for each of the given sets, read again from a document that has it.
 
-    A table of ``2 ** CELL_BITS`` flags tells most other documents apart where they
-    are read.  The few that pass, or a set read twice, do no harm in joins on
-    ``node`` whose results are made distinct.
+    A table of ``2 ** CELL_BITS`` flags tells documents apart where they are
+    read, fewer of them the more sets there are.  A task sends a set once
+    however many copies it reads, and what several tasks send becomes one row.
     """
-    chosen = profiles.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("id")).join(nodes.distinct(), "node")
+    nodes = nodes.distinct()
+    chosen = profiles.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("id")).join(nodes, "node")
     cells = np.zeros(1 << CELL_BITS, bool)
     filled = chosen.select(F.shiftrightunsigned("id", 64 - CELL_BITS).cast("int").alias("cell")).distinct()
     cells[filled.toArrow().column("cell").to_numpy()] = True
     sent = documents.sparkSession.sparkContext.broadcast(np.packbits(cells))
 
     def read(batches):
-        wanted = np.unpackbits(sent.value).astype(bool)
+        wanted, done = np.unpackbits(sent.value).astype(bool), set()
         for part in slices(batches, "text"):
             part = part.filter(pa.array(wanted[cell_of(part.column("id").to_numpy().view(np.uint64))]))
             grams, offsets = shingle_sets(part.column("text"))
-            values = [cell(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(set_names(grams, offsets)), pa.array(values, pa.binary())], ["node", column])
-
-    rows = documents.select(F.xxhash64("doc_id").alias("id"), "text")
-    return written(map_batches(rows, read, f"node bigint, {column} binary"), column)
+            names = set_names(grams, offsets)
+            new = [i for i in np.sort(np.unique(names, return_index=True)[1]) if int(names[i]) not in done]
+            done.update(names[new].tolist())
+            values = [cell(grams[offsets[i]:offsets[i + 1]]) for i in new]
+            yield pa.RecordBatch.from_arrays([pa.array(names[new]), pa.array(values, pa.binary())], ["node", column])
+
+    rows = map_batches(documents.select(F.xxhash64("doc_id").alias("id"), "text"), read, f"node bigint, {column} binary")
+    return written(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.any_value(column).alias(column)), column)
 
 
 def signature(grams: np.ndarray, bits: int = 2) -> bytes:

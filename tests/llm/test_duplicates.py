@@ -71,6 +71,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert ngram_join.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_a_set_is_read_once_however_many_copies_it_has(spark):
+    texts = [(1, prose(60, 30))] * 40 + [(None, prose(61, 30))] * 40 + [(2, prose(62, 30))]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    profiles, _ = ngram_join.rare_first(documents, 80)
+    nodes = profiles.where("doc_id IS NULL OR doc_id = 1").select("node")
+    sets = ngram_join.read_sets(documents, profiles, nodes, "grams", np.ndarray.tobytes).collect()
+    assert sorted(r.node for r in sets) == sorted({r.node for r in nodes.collect()})
+    assert {len(r.grams) for r in sets} == {26 * 8}
+
+
 def test_exact_duplicates_match_sql(spark):
     documents = odd_documents(spark, [(20, "a  b\tc"), (21, "a b c"), (22, "a b c"), (23, "A b c")])
     found = sorted(map(tuple, text_index.exact_duplicates(documents).where("doc_id IS NOT NULL").collect()))
