@@ -7,11 +7,14 @@ signatures, bitmaps of hashed n-grams, bound the overlap from above by
 counting bits that one set has and the other lacks.  What remains is decided
 by intersecting the sorted sets.
 
-Two rounds decide about the likest pairs that connect a tile, one less than it
-has documents, and join what matches into components.  A last one decides about
-all other pairs of a tile that are still in different components.  Large groups
-of near copies so are not spelled out as pairs, and no link between two
-components is missed.  Longer signatures leave little for the last two rounds.
+Large tiles are dealt into blocks of limited size, each compared in a task of
+its own.  In two rounds, blocks are drawn at random and share a few members, the
+pivots; the likest pairs that connect a block, one less than it has documents,
+are decided and join what matches into components.  That work is linear in the
+size of a tile.  A last round sets blocks against each other for all pairs that
+are still in different components, so that no link between two of them is
+missed.  Members of one large component never meet there.  Longer signatures
+leave little for the last two rounds.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ PERCENT = 80
 CELL_BITS = 19
 TILE_ENTRIES = 2_000_000
 PAIR_BLOCK = 500_000
+#: Members of a tile that are compared in one task.
+TILE_BLOCK = 1000
+#: Each picks one member of a tile as a pivot: the one whose name is least after an exclusive or.
+PIVOT_MASKS = [mix(np.arange(k, k + 4, dtype=np.uint64)).view(np.int64).tolist() for k in (1, 5)]
 
 
 def cell_of(hashes: np.ndarray) -> np.ndarray:
@@ -208,9 +215,10 @@ def signature(grams: np.ndarray, bits: int = 2) -> bytes:
     return np.packbits(flags, bitorder="little").tobytes()
 
 
-def close_pairs(size: np.ndarray, label: np.ndarray, signatures: list[bytes], percent: int):
-    """Yield (index, index, likeness) of a tile's pairs that differ in label and whose sizes and signatures allow a match.
+def close_pairs(size: np.ndarray, label: np.ndarray, side: np.ndarray, signatures: list[bytes], percent: int):
+    """Yield (index, index, likeness) of a block's pairs that differ in label and whose sizes and signatures allow a match.
 
+    Rows of side 0 meet all others, rows of side 1 only those of side 2.
     Rows are sorted by size, so the partners of a row follow it.  Pairs come in blocks of limited size.
     """
     last = np.searchsorted(size, size * 100 // percent, "right")
@@ -224,7 +232,7 @@ def close_pairs(size: np.ndarray, label: np.ndarray, signatures: list[bytes], pe
         n = counts[a:b]
         left = np.repeat(np.arange(a, b), n)
         right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
-        other = label[left] != label[right]
+        other = (label[left] != label[right]) & ((side[left] == 0) | (side[left] != side[right]))
         left, right = left[other], right[other]
         narrow = np.minimum(width[left], width[right])
         for w in np.unique(narrow):
@@ -267,20 +275,65 @@ def spanning_pairs(label: np.ndarray, a: np.ndarray, b: np.ndarray, likeness: np
         label = parent[label]
 
 
-def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """``tile, a, b, more``: pairs of sets of a tile, in different components, that may match.
+def with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the component ``label`` of each member; a set without links is its own."""
+    return members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
-    With ``spanning`` only the likest pairs that connect a tile are kept, and
+
+def random_blocks(labelled: DataFrame, masks: list[int]) -> DataFrame:
+    """``tile, block, side, node, n, label``: tiles of several components in random blocks, each with all pivots of its tile."""
+    tiles = labelled.groupBy("tile").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count(F.lit(1)) / TILE_BLOCK).alias("blocks"),
+        F.array(*(F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks)).alias("pivots"))
+    tiles = written(tiles.where("low != high").select("tile", "blocks", "pivots"), "tile-blocks")
+    columns = ["tile", "block", F.lit(0).alias("side"), "node", "n", "label"]
+    drawn = F.pmod(F.xxhash64("node", F.lit(masks[0])), F.col("blocks"))
+    rows = labelled.join(tiles.select("tile", "blocks"), "tile").withColumn("block", drawn).select(*columns)
+    pivots = tiles.where("blocks > 1").select("tile", "blocks", F.explode(F.array_distinct("pivots")).alias("node"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return rows.unionByName(pivots.join(labelled, ["tile", "node"]).withColumn("block", every).select(*columns))
+
+
+def facing_blocks(labelled: DataFrame) -> DataFrame:
+    """``tile, block, side, node, n, label``: all members of a tile that are in different components meet in one block.
+
+    A component of more than ``TILE_BLOCK`` members has parts of its own, which
+    are never set against each other.  Smaller ones share parts.
+    """
+    sizes = labelled.groupBy("tile", "label").agg(F.count(F.lit(1)).alias("count"))
+    sizes = written(sizes.withColumn("own", F.when(F.col("count") > TILE_BLOCK, F.col("label")).otherwise(0)), "tile-components")
+    parts = written(sizes.groupBy("tile", "own").agg(
+        F.ceil(F.sum("count") / TILE_BLOCK).alias("parts"), F.count(F.lit(1)).alias("labels")), "tile-parts")
+    first = parts.select("tile", F.col("own").alias("x"), F.col("parts").alias("x_parts"), "labels")
+    second = parts.select("tile", F.col("own").alias("y"), F.col("parts").alias("y_parts"))
+    shared = (F.col("x") == 0) & (F.col("y") == 0)
+    pairs = first.join(second, "tile").where((F.col("x") < F.col("y")) | (shared & (F.col("labels") > 1)))
+    pairs = pairs.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("x_parts") - 1)))
+    pairs = pairs.withColumn("j", F.explode(F.sequence(F.when(shared, F.col("i")).otherwise(0), F.col("y_parts") - 1)))
+    same = shared & (F.col("i") == F.col("j"))
+    pairs = written(pairs.select("tile", "x", "i", "y", "j", same.alias("same"), F.monotonically_increasing_id().alias("block")), "facing")
+    met = pairs.select("tile", F.col("x").alias("own"), F.col("i").alias("part"), "block", F.when(F.col("same"), 0).otherwise(1).alias("side"))
+    met = met.unionByName(pairs.where("NOT same").select(
+        "tile", F.col("y").alias("own"), F.col("j").alias("part"), "block", F.lit(2).alias("side")))
+    homes = written(sizes.join(parts, ["tile", "own"]).select("tile", "label", "own", "parts"), "homes")
+    part = F.pmod(F.when(F.col("own") == 0, F.xxhash64("label")).otherwise(F.xxhash64("node")), F.col("parts"))
+    return labelled.join(homes, ["tile", "label"]).withColumn("part", part).join(met, ["tile", "own", "part"]).select(
+        "tile", "block", "side", "node", "n", "label")
+
+
+def candidate_pairs(blocks: DataFrame, signatures: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """``tile, a, b, more``: pairs of sets of a block, in different components, that may match.
+
+    With ``spanning`` only the likest pairs that connect a block are kept, and
     ``more`` marks tiles where that leaves out others.
     """
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rows = labelled.join(mixed.select("tile"), "tile").join(signatures, "node")
+    rows = blocks.join(signatures, "node")
 
     def compare(table):
         table = table.take(np.argsort(table.column("n").to_numpy(), kind="stable"))
         node, label = table.column("node").to_numpy(), table.column("label").to_numpy()
-        found = close_pairs(table.column("n").to_numpy(), label, table.column("signature").to_pylist(), percent)
+        found = close_pairs(table.column("n").to_numpy(), label, table.column("side").to_numpy(),
+                            table.column("signature").to_pylist(), percent)
         kept, total = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), 0
         if spanning:
             for block in found:
@@ -295,7 +348,7 @@ def candidate_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame
         return pa.table({"tile": np.full(len(low), table.column("tile")[0].as_py()), "a": low, "b": high,
                          "more": np.full(len(low), len(low) < total)})
 
-    return rows.groupBy("tile").applyInArrow(compare, "tile bigint, a bigint, b bigint, more boolean")
+    return rows.groupBy("tile", "block").applyInArrow(compare, "tile bigint, a bigint, b bigint, more boolean")
 
 
 def matching(documents: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -334,17 +387,22 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     profiles = written(chosen, "profiles")
     members = written(tile_members(profiles, total, percent), "tiles")
     signatures = read_sets(rows, profiles, members.select("node"), "signature", signature)
-    unlinked = members.select("node", F.col("node").alias("label")).limit(0)
-    best = written(candidate_pairs(members, unlinked, signatures, percent, True), "best")
+    # Blocks of a tile that has several leave pairs between them open.
+    large = written(members.groupBy("tile").count().where(F.col("count") > TILE_BLOCK).select("tile"), "large-tiles")
+    blocks = random_blocks(members.withColumn("label", F.col("node")), PIVOT_MASKS[0])
+    best = written(candidate_pairs(blocks, signatures, percent, True), "best")
     links = written(matching(rows, profiles, best, percent), "links")
     labels = written(components(links), "labels")
-    open_tiles = written(members.join(best.where("more").select("tile").distinct(), "tile", "left_semi"), "open-tiles")
+    still_open = best.where("more").select("tile").unionByName(large).distinct()
+    open_tiles = written(members.join(still_open, "tile", "left_semi"), "open-tiles")
     wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=4))
-    best = written(candidate_pairs(open_tiles, labels, wide, percent, True), "best-between")
+    blocks = random_blocks(with_labels(open_tiles, labels), PIVOT_MASKS[1])
+    best = written(candidate_pairs(blocks, wide, percent, True), "best-between")
     links = written(links.unionByName(matching(rows, profiles, best, percent)), "links-between")
     labels = written(components(links), "labels-between")
-    open_tiles = open_tiles.join(best.where("more").select("tile").distinct(), "tile", "left_semi")
-    more = matching(rows, profiles, candidate_pairs(open_tiles, labels, wide, percent, False), percent)
+    still_open = best.where("more").select("tile").unionByName(large).distinct()
+    rest = written(with_labels(open_tiles.join(still_open, "tile", "left_semi"), labels), "rest")
+    more = matching(rows, profiles, candidate_pairs(facing_blocks(rest), wide, percent, False), percent)
     labels = components(links.unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

@@ -53,7 +53,28 @@ def test_components_are_the_smallest_reachable_nodes(spark):
     assert len(found) == 12
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_BLOCK", 20)
+    # One large component, one of 30 members, many small ones; a second tile fits into one block.
+    label = [1] * 200 + [2] * 30 + [3 + k // 3 for k in range(70)]
+    rows = [(7, k, 50, x) for k, x in enumerate(label)] + [(8, 0, 50, 1), (8, 900, 50, 9)]
+    labelled = spark.createDataFrame(rows, "tile bigint, node bigint, n bigint, label bigint")
+    drawn, met = {}, {}
+    for r in ngram_join.random_blocks(labelled, ngram_join.PIVOT_MASKS[0]).collect():
+        drawn.setdefault((r.tile, r.block), set()).add(r.node)
+    assert set().union(*(b for (t, _), b in drawn.items() if t == 7)) == set(range(300))
+    assert max(map(len, drawn.values())) < 60 and set.intersection(*(b for (t, _), b in drawn.items() if t == 7))
+    for r in ngram_join.facing_blocks(labelled).collect():
+        met.setdefault((r.tile, r.block), []).append(r)
+    assert max(map(len, met.values())) < 100
+    pairs = [(t, *sorted((a.node, b.node))) for (t, _), block in met.items() for a, b in itertools.combinations(block, 2)
+             if a.label != b.label and (a.side == 0 or a.side != b.side)]
+    assert sorted(pairs) == [(7, a, b) for a, b in itertools.combinations(range(300), 2) if label[a] != label[b]] + [(8, 0, 900)]
+
+
+@pytest.mark.parametrize("tile_block", [3, 1000])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tile_block):
+    monkeypatch.setattr(ngram_join, "TILE_BLOCK", tile_block)
     documents = odd_documents(spark, near_copies())
     sets = {}
     for r in documents.collect():
