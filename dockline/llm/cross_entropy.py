@@ -8,15 +8,15 @@ document's own bigrams are left out of the counts that score it; otherwise the
 target texts would recognise themselves.
 
 A text is a ring: one boundary stands before its first and after its last word.
-The vocabulary and the most frequent bigrams are bounded by their share of the
-corpus and sent to every task.  All other bigrams meet their counts in a join,
-in which no bigram has more than that share of the rows.
+Words and bigrams that make up a certain share of the corpus are sent to every
+task.  All others meet their counts in joins, in which none has more than that
+share of the rows, so the vocabulary grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .languages import held_out
-from .ordering import written
+from .ordering import running_totals, written
 from .words import Words, find_words, slices
 from .workers import map_batches
 
@@ -36,7 +36,7 @@ LEAST_TEXTS = 20
 PRIOR_STRENGTH = 1000.0
 SMOOTHING = 0.5
 BOUNDARY, UNKNOWN = 0, 1
-WORD_BITS = 21
+WORD_BITS = 31
 HELD_KEYS = 1 << 21
 #: Ids of target texts go to all tasks up to this size; beyond it, they and the texts meet in a shuffle.
 SENT_ID_BYTES = 32 << 20
@@ -109,44 +109,82 @@ class Steps:
 
 @dataclass
 class Vocabulary:
-    """Known words by hash, and how often each word id occurs in target texts and in all texts."""
+    """Frequent words by hash, and how often each word occurs in target texts and in all texts.
+
+    ``rare`` is the table of all other known words, with ids that follow those
+    of the frequent ones.  Within a slice of texts, ``more`` are the hashes of
+    those that occur there; they stand behind the frequent words, and ``ids``
+    tells the id of every place.
+    """
 
     hashes: np.ndarray
     target: np.ndarray
     everything: np.ndarray
+    target_total: float
+    total: float
+    size: int
+    rare: DataFrame | None = None
+    more: np.ndarray | None = None
+    ids: np.ndarray | None = None
 
     @classmethod
     def choose(cls, documents: DataFrame, least_texts: int) -> Vocabulary:
         counted = written(count_words(documents), "words")
-        total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
+        sums = [F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))]
+        total = counted.agg(*sums).first()
         texts = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).agg(
             F.count(F.lit(1)), F.count_if("in_target")).first()
-        known = counted.where((F.col("texts") >= least_texts) & (F.col("n") * SENT_SHARE >= total[0])).toArrow()
-        hashes = known.column("word").to_numpy().view(np.uint64)
+        known, often = counted.where(F.col("texts") >= least_texts), F.col("n") * SENT_SHARE >= total[0]
+        known_total = known.agg(*sums, F.count(F.lit(1))).first()
+        frequent = known.where(often).toArrow()
+        hashes = frequent.column("word").to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        counts = []
-        for name, words, ends in (("n_target", total[1], texts[1]), ("n", total[0], texts[0])):
-            n = known.column(name).to_numpy()[order]
-            counts.append(np.concatenate([[ends, words - n.sum()], n]).astype(np.float64))
-        return cls(hashes[order], *counts)
+        counts = [np.concatenate([[texts[k], total[k] - known_total[k]], frequent.column(name).to_numpy()[order]]).astype(np.float64)
+                  for name, k in (("n_target", 1), ("n", 0))]
+        rare = None
+        if known_total[2] > len(hashes):
+            rest = known.where(~often).select("word", "n", "n_target", F.lit(1).alias("one"))
+            numbered = running_totals(rest, ["word"], {"before": "one"})
+            rare = written(numbered.select("word", (F.col("before") + len(hashes) + 2).alias("id"), "n", "n_target"), "rare-words")
+        return cls(hashes[order], *counts, float(texts[1] + total[1]), float(texts[0] + total[0]), known_total[2] + 2, rare)
+
+    def within(self, part: pa.RecordBatch) -> Vocabulary:
+        """The vocabulary with the rare words of a slice of texts."""
+        if "rare" not in part.schema.names or not len(found := part.column("rare").flatten()):
+            return self
+        word, number, n, n_target = (c.to_numpy() for c in found.flatten())
+        more, at = np.unique(word, return_index=True)
+        return replace(self, target=np.concatenate([self.target, n_target[at]]), everything=np.concatenate([self.everything, n[at]]),
+                       more=more, ids=np.concatenate([np.arange(len(self.target)), number[at]]))
+
+    def named(self, bigrams: np.ndarray) -> np.ndarray:
+        """Bigrams of places as bigrams of ids."""
+        if self.ids is None:
+            return bigrams
+        return self.ids[bigrams >> WORD_BITS] << WORD_BITS | self.ids[bigrams & ((1 << WORD_BITS) - 1)]
 
     @property
     def scale(self) -> float:
         """What makes the counts of all texts add up to those of the target texts."""
-        return self.target.sum() / max(1.0, self.everything.sum())
+        return self.target_total / max(1.0, self.total)
+
+    def prior(self, count, total: float):
+        """The weight that the frequency of a word has beside bigram counts; ``count`` is a number, an array or a column."""
+        return (count + SMOOTHING) * (PRIOR_STRENGTH / (total + SMOOTHING * self.size))
 
     def priors(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each word id, the weight that its frequency has beside bigram counts, in either model."""
-        def prior(counts):
-            return PRIOR_STRENGTH * (counts + SMOOTHING) / (counts.sum() + SMOOTHING * len(counts))
-        return prior(self.target), prior(self.everything * self.scale)
+        """The prior of each word in either model."""
+        return self.prior(self.target, self.target_total), self.prior(self.everything * self.scale, self.total * self.scale)
 
     def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(text among those with words, bigram of two word ids) of every step along the texts."""
+        """(text among those with words, bigram of the places of two words) of every step along the texts."""
         ids = np.full(len(words.hashes), UNKNOWN, np.int64)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
             ids = np.where(self.hashes[at] == words.hashes, at + 2, UNKNOWN)
+        if self.more is not None:
+            at = np.minimum(np.searchsorted(self.more, words.hashes.view(np.int64)), len(self.more) - 1)
+            ids = np.where(self.more[at] == words.hashes.view(np.int64), at + len(self.hashes) + 2, ids)
         counts = words.counts[words.counts > 0]
         after = np.full(len(ids) + len(counts), BOUNDARY, np.int64)
         after[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
@@ -155,18 +193,34 @@ class Vocabulary:
         return np.repeat(np.arange(len(counts)), counts + 1), bigrams
 
     def steps(self, words: Words) -> Steps:
-        """The distinct bigrams of each text of a slice.
-
-        A slice of more than one text holds at most 2^22 bytes, so that the
-        number of a text with words and a bigram of two ids fit into 64 bits.
-        """
+        """The distinct bigrams of each text of a slice."""
         text, bigrams = self.bigrams(words)
-        packed, n = np.unique((text.astype(np.uint64) << np.uint64(2 * WORD_BITS)) | bigrams.astype(np.uint64), return_counts=True)
-        return Steps(np.flatnonzero(words.counts)[(packed >> np.uint64(2 * WORD_BITS)).astype(np.int64)],
-                     (packed & np.uint64((1 << 2 * WORD_BITS) - 1)).astype(np.int64), n)
+        keys, at = np.unique(bigrams, return_inverse=True)
+        packed, n = np.unique(text << 32 | at, return_counts=True)
+        return Steps(np.flatnonzero(words.counts)[packed >> 32], keys[packed & ((1 << 32) - 1)], n)
+
+
+def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame) -> DataFrame:
+    """Add ``rare``, the entries of the rare known words of each text.
+
+    Texts and words meet by the text's hash; texts that share one get each
+    other's words too, which they don't use.
+    """
+    def find(batches):
+        hashes = vocabulary.value.hashes
+        for part in slices(batches, "text"):
+            words = find_words(part.column("text"))
+            other = ~np.isin(words.hashes, hashes)
+            key = np.repeat(part.column("key").to_numpy(), words.counts)[other]
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(words.hashes[other].view(np.int64))], ["key", "word"])
+
+    key = F.xxhash64("text")
+    found = map_batches(documents.select(key.alias("key"), "text"), find, "key bigint, word bigint").distinct().join(rare, "word")
+    entries = written(found.groupBy("key").agg(F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare")), "rare-in-texts")
+    return written(documents.withColumn("key", key).join(entries, "key", "left").drop("key"), "texts", compression="zstd")
 
 
-def count_bigrams(documents: DataFrame, vocabulary) -> DataFrame:
+def count_bigrams(documents: DataFrame, vocabulary, rare: DataFrame | None) -> DataFrame:
     """``bigram, n, n_target, all_weight, target_weight`` of bigrams that occur more than once.
 
     A weight turns a count into its part of the probability, relative to the prior's.
@@ -175,9 +229,10 @@ def count_bigrams(documents: DataFrame, vocabulary) -> DataFrame:
         def parts():
             for part in slices(batches, "text"):
                 words = find_words(part.column("text"))
-                text, bigrams = vocabulary.value.bigrams(words)
+                known = vocabulary.value.within(part)
+                text, bigrams = known.bigrams(words)
                 target = part.column("in_target").to_numpy(zero_copy_only=False)[words.counts > 0]
-                marked, n = np.unique(bigrams * 2 + target[text], return_counts=True)
+                marked, n = np.unique(known.named(bigrams) * 2 + target[text], return_counts=True)
                 yield marked, n[:, None]
         yield from added_up(parts(), ["marked", "n"])
 
@@ -190,10 +245,20 @@ def count_bigrams(documents: DataFrame, vocabulary) -> DataFrame:
                 ["bigram", "n", "n_target", "all_weight", "target_weight"])
 
     # The lowest bit marks bigrams of target texts.
-    counted = map_batches(documents.select("text", "in_target"), count, "marked bigint, n bigint")
+    counted = map_batches(documents.drop("doc_id"), count, "marked bigint, n bigint")
     repeated = counted.groupBy(F.shiftright("marked", 1).alias("bigram")).agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("marked").bitwiseAND(1)).alias("n_target")).where("n > 1")
-    return map_batches(repeated, weigh, "bigram bigint, n bigint, n_target bigint, all_weight double, target_weight double")
+    schema = "bigram bigint, n bigint, n_target bigint, all_weight double, target_weight double"
+    if rare is None:
+        return map_batches(repeated, weigh, schema)
+    repeated, known = written(repeated, "repeated"), vocabulary.value
+    after = F.col("bigram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
+    words = rare.select(F.col("id").alias("after"), F.col("n").alias("all_after"), F.col("n_target").alias("target_after"))
+    joined = repeated.where(after >= len(known.target)).withColumn("after", after).join(words, "after").select(
+        "bigram", "n", "n_target",
+        (known.scale / known.prior(F.col("all_after") * known.scale, known.total * known.scale)).alias("all_weight"),
+        (1 / known.prior(F.col("target_after"), known.target_total)).alias("target_weight"))
+    return map_batches(repeated.where(after < len(known.target)), weigh, schema).unionByName(joined)
 
 
 def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
@@ -210,18 +275,24 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"),
                             F.coalesce("in_target", F.lit(False)).alias("in_target"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    vocabulary = spark.sparkContext.broadcast(Vocabulary.choose(rows, least_texts))
-    bigrams = written(count_bigrams(rows, vocabulary), "bigrams")
-    often = F.col("n") * SENT_SHARE >= float(vocabulary.value.everything.sum())
+    chosen = Vocabulary.choose(rows, least_texts)
+    rare, vocabulary = chosen.rare, spark.sparkContext.broadcast(replace(chosen, rare=None))
+    if rare is not None:
+        rows = with_rare_words(rows, vocabulary, rare)
+    bigrams = written(count_bigrams(rows, vocabulary, rare), "bigrams")
+    often = F.col("n") * SENT_SHARE >= chosen.total
     frequent = spark.sparkContext.broadcast({
         name: column.to_numpy() for name, column in zip(bigrams.columns, bigrams.where(often).orderBy("bigram").toArrow().columns)})
 
     def score(batches):
-        known, sent = vocabulary.value, frequent.value
-        priors, scale = known.priors(), known.scale
+        common, sent = vocabulary.value, frequent.value
+        common_priors, scale = common.priors(), common.scale
         for part in slices(batches, "text"):
+            known = common.within(part)
+            priors = common_priors if known is common else known.priors()
             words, size = find_words(part.column("text")), part.num_rows
             steps = known.steps(words)
+            keys = known.named(steps.keys)
             own = steps.n * part.column("in_target").to_numpy(zero_copy_only=False)[steps.text]
             # A word's own count in the text is the number of bigrams that begin with it: they are neighbours in order.
             new = np.ones(len(steps.n), bool)
@@ -232,13 +303,13 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
             corpus = np.log(priors[1][steps.after]) - np.log((known.everything[steps.before] - begun) * scale + PRIOR_STRENGTH)
             here = np.zeros(len(steps.n), bool)
             if len(sent["bigram"]):
-                at = np.minimum(np.searchsorted(sent["bigram"], steps.keys), len(sent["bigram"]) - 1)
-                here = sent["bigram"][at] == steps.keys
+                at = np.minimum(np.searchsorted(sent["bigram"], keys), len(sent["bigram"]) - 1)
+                here = sent["bigram"][at] == keys
                 at = at[here]
                 target[here] += np.log1p((sent["n_target"][at] - own[here]) * sent["target_weight"][at])
                 corpus[here] += np.log1p((sent["n"][at] - steps.n[here]) * sent["all_weight"][at])
             ends = np.searchsorted(steps.text[~here], np.arange(size + 1)).astype(np.int32)
-            rest = pa.StructArray.from_arrays([pa.array(steps.keys[~here]), pa.array(steps.n[~here].astype(np.int32))], ["bigram", "own"])
+            rest = pa.StructArray.from_arrays([pa.array(keys[~here]), pa.array(steps.n[~here].astype(np.int32))], ["bigram", "own"])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64)),
                  *(pa.array(np.bincount(steps.text, steps.n * x, size).astype(np.float64)) for x in (target, corpus)),

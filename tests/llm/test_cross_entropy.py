@@ -48,6 +48,11 @@ def test_losses_equal_the_definition(spark):
     check(spark, ROWS, 2)
 
 
+def test_words_stay_known_however_large_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "SENT_SHARE", 100)
+    check(spark, ROWS, 2)
+
+
 def test_joined_bigrams_count_like_those_sent_to_all_tasks(spark, monkeypatch):
     # Words stay known: only bigrams are too rare to be sent.
     vocabulary = cross_entropy.Vocabulary.choose.__func__
