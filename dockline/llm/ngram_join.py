@@ -173,7 +173,8 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
         home = np.minimum.reduceat(nodes, np.flatnonzero(np.diff(tile, prepend=-1)))
         return pa.table({"tile": home[tile][keep], "node": nodes[keep], "n": sizes[keep]})
 
-    dealt = map_batches(profiles.where("n > 0").select("node", "n", "rare"), deal,
+    distinct = profiles.where("n > 0").select("node", "n", "rare").dropDuplicates(["node"])
+    dealt = map_batches(distinct, deal,
                         "place bigint, grams binary, nodes binary, sizes binary, counts binary")
     return dealt.groupBy("place").applyInArrow(meet, "tile bigint, node bigint, n bigint").distinct()
 

@@ -53,6 +53,20 @@ def test_components_are_the_smallest_reachable_nodes(spark):
     assert len(found) == 12
 
 
+def test_copies_are_dealt_to_tiles_once(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, prose(60 + i % 3, 30)) for i in range(60)], "doc_id bigint, text string")
+    profiles, total = ngram_join.rare_first(documents, 80)
+    map_batches, dealt = ngram_join.map_batches, []
+
+    def counted(rows, function, schema):
+        dealt.append(rows.count())
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(ngram_join, "map_batches", counted)
+    ngram_join.tile_members(profiles, total, 80)
+    assert dealt == [3]
+
+
 def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_BLOCK", 20)
     # One large component, one of 30 members, many small ones; a second tile fits into one block.
