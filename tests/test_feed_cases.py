@@ -143,3 +143,12 @@ def test_messages_with_other_numbers_than_integers(spark):
     payloads = [('{"num_bikes_available":12.0,"last_reported":5}',), ('{"num_bikes_available":12,"last_reported":5.0}',)]
     rows = parsed_messages(spark.createDataFrame(payloads, "payload string")).collect()
     assert [(r.bikes_text, r.num_bikes_available, r.last_reported) for r in rows] == [("12.0", None, 5), ("12", 12, None)]
+
+
+def test_objects_are_flattened_at_any_depth(spark):
+    from dockline.plans.records import leaves
+    # Made up for the test: feeds nest less deeply.
+    deep = '{"a":' * 15 + '{"b": 1, "c": [{"d": 2}]}' + "}" * 15
+    rows = spark.createDataFrame([(1, deep), (2, '{"x": "y"}')], "line int, body string").selectExpr("line", "parse_json(body) AS record")
+    found = {(r.line, r.path, r.value) for r in leaves(rows, keep=("line",)).collect()}
+    assert found == {(1, "a." * 15 + "b", "1"), (1, "a." * 15 + "c", '[{"d":2}]'), (2, "x", "y")}
