@@ -25,8 +25,9 @@ from .words import slices, text_bytes
 from .workers import map_batches
 
 SPACE_MARK = "▁"
-BLOCK = 1 << 20
-KNOWN_PAIRS = 2_000_000
+BLOCK = 1 << 18
+SLICE = 1 << 20
+KNOWN_PAIRS = 500_000
 NEVER = float("inf")
 
 codecs.register_error("replace-each-byte", lambda e: ("�", e.start + 1))
@@ -75,7 +76,7 @@ class PrefixTableEncoder(PieceEncoder):
             if len(parts) == 1:
                 self.automaton.add_word(text, token)
         self.automaton.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self._forget()
 
     def _byte_ids(self, character: str) -> list[int]:
@@ -112,13 +113,13 @@ class PrefixTableEncoder(PieceEncoder):
 
     def encode_part(self, text: str) -> list[int]:
         """The ids of one part of a text, spaces included."""
-        lengths, apart = self.lengths, self.apart
+        lengths, apart, size = self.lengths, self.apart, len(self.lengths)
         last: list[int | None] = [None] * (len(text) + 1)
         for end, token in self.automaton.iter(text):
             start = end + 1 - lengths[token]
             before = last[start]
             if before is not None:
-                pair = before, token
+                pair = before * size + token
                 fits = apart.get(pair)
                 if fits is None:
                     fits = apart[pair] = self._stay_apart(before, token)
@@ -149,7 +150,9 @@ class PrefixTableEncoder(PieceEncoder):
         data = np.insert(data, offsets[:-1][filled], np.uint8(0x20))
         offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
         begin = np.zeros(len(data) + 1, bool)
-        begin[1:-1] = ~self.spans[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)
+        for k in range(1, len(data), BLOCK):
+            before, here = data[k - 1:min(k + BLOCK, len(data)) - 1], data[k:k + BLOCK]
+            begin[k:k + len(here)] = ~self.spans[before, here] & ((here & 0xC0) != 0x80)
         begin[offsets] = True
         starts = np.flatnonzero(begin[:-1])
         ends = np.append(starts[1:], len(data))
@@ -204,40 +207,56 @@ def piece_decoder(path: str) -> PieceDecoder:
     return PieceDecoder(path)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], model: str, end_id: int | None) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids`` from batches of ``doc_id, text``."""
+    encoder = piece_encoder(model)
+    for part in slices(batches, "text", SLICE):
+        ids, offsets = encoder.encode(part.column("text"), end_id)
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, text`` from batches of ``doc_id, ids``."""
+    decoder = piece_decoder(model)
+    for batch in batches:
+        texts = [None if ids.values is None else decoder.decode(ids.values.to_numpy()) for ids in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
+def texts_of(documents: DataFrame) -> tuple[DataFrame, str]:
+    """(``doc_id, text`` of every document, the type of ``doc_id``)."""
+    return (documents.select("doc_id", F.col("text").cast("string").alias("text")),
+            documents.schema["doc_id"].dataType.simpleString())
+
+
 def encode_texts(documents: DataFrame, model: str, end_id: int | None = None) -> DataFrame:
     """``doc_id, ids`` of every document, each followed by ``end_id`` if that is given.
 
     A null or empty text has no ids of its own.  Repeated rows are encoded
     each; other columns are ignored; an empty table gives an empty result.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model)
-        for part in slices(batches, "text"):
-            ids, offsets = encoder.encode(part.column("text"), end_id)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
-
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return map_batches(rows, encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    rows, kind = texts_of(documents)
+    return map_batches(rows, lambda batches: encode_batches(batches, model, end_id), f"doc_id {kind}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, text``: the text of every list of ids; null ids give a null text, no ids an empty one."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = piece_decoder(model)
-        for batch in batches:
-            lists = batch.column("ids")
-            texts = [None if ids.values is None else decoder.decode(ids.values.to_numpy()) for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return map_batches(encoded.select("doc_id", "ids"), lambda batches: decode_batches(batches, model),
+                       f"doc_id {kind}, ids array<int>, text string")
+
 
-    rows = encoded.select("doc_id", "ids")
-    return map_batches(rows, decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+def encode_and_decode(documents: DataFrame, model: str, end_id: int | None = None) -> DataFrame:
+    """``decode_ids(encode_texts(...))`` in one pass over the documents, without a second worker for each task."""
+    rows, kind = texts_of(documents)
+    return map_batches(rows, lambda batches: decode_batches(encode_batches(batches, model, end_id), model),
+                       f"doc_id {kind}, ids array<int>, text string")
 
 
 def round_trip_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number and hash of its ids and the hash of the text they give back, to compare releases of a corpus."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), model, end_id=2), model)
+    decoded = encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), end_id=2)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
