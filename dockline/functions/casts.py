@@ -50,14 +50,19 @@ def lenient_int(text: Column, type_: str = "int") -> Column:
     return text.try_cast(type_)
 
 
+def _rounded(text: Column, precision: int, scale: int) -> tuple[Column, Column]:
+    """(whether a text is a number that fits the type, its rounded value)."""
+    exact = F.trim(text).try_cast("decimal(38,18)")
+    rounded = F.round(exact, scale)
+    return text.rlike(DECIMAL_TEXT) & exact.isNotNull() & (F.abs(rounded) < F.lit(10 ** (precision - scale))), rounded
+
+
 def strict_decimal(text: Column, name: str, precision: int, scale: int) -> Column:
     """Decimal rounded half away from zero to ``scale`` places; strict like strict_int."""
     target = f"decimal({precision},{scale})"
-    exact = F.trim(text).try_cast("decimal(38,18)")
-    rounded = F.round(exact, scale)
-    fits = F.abs(rounded) < F.lit(10 ** (precision - scale))
+    fits, rounded = _rounded(text, precision, scale)
     return (F.when(text.isNull() | is_blank(text), F.lit(None).cast(target))
-            .when(text.rlike(DECIMAL_TEXT) & exact.isNotNull() & fits, rounded.cast(target))
+            .when(fits, rounded.cast(target))
             .otherwise(_fail(f"{name} to {target}", text).cast(target)))
 
 
@@ -78,3 +83,16 @@ def taxable_flag(text: Column) -> Column:
             .when(word.isin(TAXABLE_FALSE), F.lit(0))
             .otherwise(_fail("is_taxable to int", text).cast("int")))
 
+
+def usable(text: Column, type_: str) -> Column:
+    """Whether the strict cast to a type accepts a text; ``type_`` is an integer type, decimal(p,s), boolean or taxable."""
+    word = F.lower(F.trim(text))
+    if type_.startswith("decimal"):
+        fits, _ = _rounded(text, *map(int, type_[8:-1].split(",")))
+    elif type_ == "boolean":
+        fits = word.isin(TRUE_WORDS + FALSE_WORDS)
+    elif type_ == "taxable":
+        fits = word.isin(TAXABLE_TRUE + TAXABLE_FALSE)
+    else:
+        fits = text.try_cast(type_).isNotNull()
+    return text.isNull() | is_blank(text) | F.coalesce(fits, F.lit(False))

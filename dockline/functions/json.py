@@ -18,25 +18,6 @@ JSON_WHITESPACE = " \t\n\r"
 EDGE = 4096  # characters inspected at each end before falling back to the whole text
 
 
-def first_char(body: Column) -> Column:
-    """First non-white-space character of a text (looks at a short prefix first)."""
-    head = F.substring(F.ltrim(F.substring(body, 1, EDGE), F.lit(JSON_WHITESPACE)), 1, 1)
-    whole = F.substring(F.ltrim(body, F.lit(JSON_WHITESPACE)), 1, 1)
-    return F.when(head != "", head).otherwise(whole)
-
-
-def last_char(body: Column) -> Column:
-    """Last non-white-space character of a text (looks at a short suffix first).
-
-    The suffix is cut by bytes, which needs no walk over the characters of a
-    long text; white space and the closing characters looked for are ASCII.
-    """
-    suffix = F.substring(body.cast("binary"), -EDGE, EDGE).cast("string")
-    tail = F.right(F.rtrim(suffix, F.lit(JSON_WHITESPACE)), F.lit(1))
-    whole = F.right(F.rtrim(body, F.lit(JSON_WHITESPACE)), F.lit(1))
-    return F.when(tail != "", tail).otherwise(whole)
-
-
 ROOT_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import jsontext
 from ..functions.json import vget, with_document, with_validity
+from ..operators.batches import map_batches
 
 MAIN_SOURCE = "bike-share-json"
 SECOND_SOURCE = "bike-share-gbfs"
@@ -112,6 +115,52 @@ def json_data(fetches: DataFrame, feed: str, data_schema: str, sources: Sequence
     return df.where(is_object).select(*LINEAGE, data.alias("_d")).select(*LINEAGE, "_d.*")
 
 
+LINEAGE_SCHEMA = ("fetch_id bigint, load_batch_id string, source_name string, feed_name string, api_url string, "
+                  "fetched_at timestamp, position int")
+
+
+def flat_records(fetches: DataFrame) -> DataFrame:
+    """Lineage, ``position`` and ``fields`` of every record of the given feed documents, as they are written.
+
+    ``fields`` maps the dotted path of each field that is no object to its
+    text, NULL for JSON null.  Numbers and arrays keep their text.  A record
+    that is no object has NULL ``fields``.
+    """
+    field = pa.field("fields", pa.map_(pa.string(), pa.string()))
+
+    def read(record) -> tuple:
+        return (list(jsontext.flat_fields(record).items()) if isinstance(record, dict) else None,)
+
+    return map_batches(fetches.select(*LINEAGE, "body"),
+                       lambda batches: jsontext.read_records(batches, jsontext.feed_records, read, [field]),
+                       f"{LINEAGE_SCHEMA}, fields map<string,string>")
+
+
+def written_records(fetches: DataFrame, feed: str, key: str | None, plain: Sequence[str], as_json: Sequence[str]) -> DataFrame:
+    """Lineage, ``position`` and one text column per named field of every element of ``data.<key>``, as they are written.
+
+    Fields ``as_json`` are JSON text, in which JSON null, strings and lists
+    differ; the others are plain text.  Without a key the ``data`` object is
+    the one record.  A record that is no object has only NULL fields.
+    """
+    def records(document) -> list:
+        data = document.get("data") if isinstance(document, dict) else None
+        if key is None:
+            return [data] if isinstance(data, dict) else []
+        found = data.get(key) if isinstance(data, dict) else None
+        return found if isinstance(found, list) else []
+
+    def read(record) -> tuple:
+        fields = record if isinstance(record, dict) else {}
+        return (*(jsontext.plain_text(fields.get(name)) for name in plain),
+                *(jsontext.json_text(fields[name]) if name in fields else None for name in as_json))
+
+    columns = [pa.field(name, pa.string()) for name in [*plain, *as_json]]
+    return map_batches(fetches.where(F.col("feed_name") == feed).select(*LINEAGE, "body"),
+                       lambda batches: jsontext.read_records(batches, records, read, columns),
+                       ", ".join([LINEAGE_SCHEMA, *(f"`{column.name}` string" for column in columns)]))
+
+
 STATION_INFORMATION_RECORD = (
     "struct<station_id:string,name:string,physical_configuration:string,lat:string,lon:string,address:string,"
     "capacity:string,is_charging_station:string,rental_methods:array<string>,groups:array<string>,obcn:string,"

@@ -80,7 +80,11 @@ def station_status_kept(fetches: DataFrame) -> DataFrame:
     texts = recs.select(
         "fetch_id", "fetched_at", "position", "station_id", *COUNT_FIELDS, "last_reported", "status",
         F.to_json("traffic").alias("traffic"), F.to_json("num_bikes_available_types").alias("num_bikes_available_types"))
-    kept = latest_per_key(texts, ["station_id"], feeds.NEWEST)
+    return type_station_status(latest_per_key(texts, ["station_id"], feeds.NEWEST))
+
+
+def type_station_status(kept: DataFrame) -> DataFrame:
+    """Cast station status texts to the silver types (strict)."""
     ints = {f: casts.strict_int(F.col(f), f).alias(f) for f in COUNT_FIELDS}
     return kept.select(
         "station_id", ints["num_bikes_available"], ints["num_bikes_disabled"], "status", "traffic",
@@ -95,10 +99,14 @@ def system_information_kept(fetches: DataFrame) -> DataFrame:
     fields = ",".join([*(f"{n}:string" for n in names), "vehicle_count:variant", "_vehicle_count:variant"])
     texts = feeds.json_data(fetches, "system_information", f"struct<{fields}>").select(
         "fetch_id", "fetched_at", *SYSTEM_TEXT, F.to_json(F.coalesce("vehicle_count", "_vehicle_count")).alias("vehicle_count"),
-        F.coalesce("station_count", "_station_count").alias("station_count_text"), "language", "name")
-    kept = latest_per_key(texts, ["system_id"], ["fetched_at", "fetch_id"])
+        F.coalesce("station_count", "_station_count").alias("station_count"), "language", "name")
+    return type_system_information(latest_per_key(texts, ["system_id"], ["fetched_at", "fetch_id"]))
+
+
+def type_system_information(kept: DataFrame) -> DataFrame:
+    """Cast system information texts to the silver types (strict)."""
     return kept.select(*SYSTEM_TEXT, "vehicle_count",
-                       casts.strict_int(F.col("station_count_text"), "station_count").alias("station_count"),
+                       casts.strict_int(F.col("station_count"), "station_count").alias("station_count"),
                        "language", "name")
 
 
@@ -106,7 +114,11 @@ def pricing_plans_kept(fetches: DataFrame) -> DataFrame:
     """Newest main-source plan record per plan_id."""
     recs = feeds.json_records(fetches, "system_pricing_plans", "plans", feeds.PLAN_RECORD)
     texts = recs.select("fetch_id", "fetched_at", "position", *PLAN_COLUMNS)
-    kept = latest_per_key(texts, ["plan_id"], feeds.NEWEST)
+    return type_pricing_plans(latest_per_key(texts, ["plan_id"], feeds.NEWEST))
+
+
+def type_pricing_plans(kept: DataFrame) -> DataFrame:
+    """Cast pricing plan texts to the silver types (strict)."""
     return kept.select("plan_id", "name", "currency",
                        casts.strict_decimal(F.col("price"), "price", 10, 2).alias("price"),
                        "description", casts.taxable_flag(F.col("is_taxable")).alias("is_taxable"))

@@ -25,18 +25,19 @@ def file_key(feed_name: Column, api_url: Column) -> Column:
     return F.concat(F.replace(feed_name, F.lit(" "), F.lit("_")), F.lit("-"), F.substring(F.sha2(api_url, 256), 1, 12))
 
 
-def write_csv_per_url(urls: DataFrame, cells: DataFrame, path: str) -> None:
-    """Write cells ``(api_url, line, path, value)`` as one headed CSV for each of ``urls`` ``(api_url, feed_name)``.
+def write_csv_per_url(urls: DataFrame, records: DataFrame, path: str) -> None:
+    """Write records ``(api_url, line, fields)`` as one headed CSV for each of ``urls`` ``(api_url, feed_name)``.
 
-    ``line`` numbers the records of a URL; ``path`` names the column.  A URL
-    without records gets a file with an empty header.
+    ``line`` numbers the records of a URL; ``fields`` maps column names to
+    values.  Every record gets its line, also without fields.  A URL without
+    records gets a file with an empty header.
     """
-    found = cells.groupBy("api_url").agg(F.sort_array(F.collect_set("path")).alias("_cols"))
+    found = (records.select("api_url", F.explode(F.map_keys("fields")).alias("_c")).groupBy("api_url")
+             .agg(F.sort_array(F.collect_set("_c")).alias("_cols")))
     cols = urls.join(found, "api_url", "left").withColumn("_cols", F.coalesce("_cols", F.array().cast("array<string>")))
-    rows = cells.groupBy("api_url", "line").agg(F.map_from_entries(F.collect_list(F.struct("path", "value"))).alias("_m"))
-    body = rows.join(cols, "api_url").select(
+    body = records.join(cols, "api_url").select(
         "api_url", "feed_name", F.col("line").cast("long").alias("_n"),
-        F.array_join(F.transform("_cols", lambda c: csv_field(F.element_at(F.col("_m"), c))), ",").alias("_text"))
+        F.array_join(F.transform("_cols", lambda c: csv_field(F.element_at(F.col("fields"), c))), ",").alias("_text"))
     header = cols.select("api_url", "feed_name", F.lit(-1).cast("long").alias("_n"),
                          F.array_join(F.transform("_cols", csv_field), ",").alias("_text"))
     out = header.unionByName(body).withColumn("file", file_key(F.col("feed_name"), F.col("api_url")))

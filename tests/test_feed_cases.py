@@ -145,10 +145,28 @@ def test_messages_with_other_numbers_than_integers(spark):
     assert [(r.bikes_text, r.num_bikes_available, r.last_reported) for r in rows] == [("12.0", None, 5), ("12", 12, None)]
 
 
-def test_objects_are_flattened_at_any_depth(spark):
-    from dockline.plans.records import leaves
+def test_objects_are_flattened_at_any_depth(spark, tmp_path):
     # Made up for the test: feeds nest less deeply.
-    deep = '{"a":' * 15 + '{"b": 1, "c": [{"d": 2}]}' + "}" * 15
-    rows = spark.createDataFrame([(1, deep), (2, '{"x": "y"}')], "line int, body string").selectExpr("line", "parse_json(body) AS record")
-    found = {(r.line, r.path, r.value) for r in leaves(rows, keep=("line",)).collect()}
-    assert found == {(1, "a." * 15 + "b", "1"), (1, "a." * 15 + "c", '[{"d":2}]'), (2, "x", "y")}
+    deep = '{"a":' * 500 + '{"b": 1.50, "c": [ {"d": 2E3, "e f" : "g, \\"h" } ]}' + "}" * 500
+    odd = '{"x.y": "", "Z z": null, "e": {}, "t": true, "n": -0.0, "x": {"y": "\\ud800"}}'
+    body = '{"data": {"plans": [%s, %s, 7, {}, "text"]}}' % (deep, odd)
+    folder = write_fetches(spark, tmp_path, [("system_pricing_plans", body, 0), ("station_status", body + "x", 1), ("system_regions", "[1]", 2),
+                                             ("system_regions", '{"data": {"stations": null, "regions": [{"a": 1}]}}', 3)])
+    found = {(r.fetch_id, r.position, r.path): r.value for r in records.flatten_feed_records(spark, folder).collect()}
+    clash = found.pop((1, 1, "x.y"))
+    assert clash in ("", "?")
+    assert found == {(1, 0, "a." * 500 + "b"): "1.50", (1, 0, "a." * 500 + "c"): '[{"d":2E3,"e f":"g, \\"h"}]',
+                     (1, 1, "Z z"): None, (1, 1, "t"): "true", (1, 1, "n"): "-0.0"}
+
+
+def test_csv_has_a_line_for_every_record(spark, tmp_path):
+    # Made up for the test: an empty record, and two fields with one dotted path.
+    folder = write_fetches(spark, tmp_path, [
+        ("station_information", station_doc({"b": 1, "a": {"c": "x, y"}}, {}, {"a.c": 1, "a": {"c": 1}}), 0),
+        ("system_regions", {"data": {"regions": []}}, 0), ("system_pricing_plans", {"data": {"plans": [{}]}}, 0)])
+    rows = {r.feed_name: r.record_count for r in records.export_feed_csv(spark, folder, str(tmp_path / "csv")).collect()}
+    assert rows == {"station_information": 3, "system_regions": 0, "system_pricing_plans": 1}
+    lines = {r.file.rsplit("-", 1)[0]: [] for r in spark.read.text(str(tmp_path / "csv")).select("file").distinct().collect()}
+    for part in sorted((tmp_path / "csv").glob("*/part-*")):
+        lines[part.parent.name.removeprefix("file=").rsplit("-", 1)[0]] += part.read_text().splitlines()
+    assert lines == {"station_information": ["a.c,b", '"x, y",1', ",", "1,"], "system_regions": [""], "system_pricing_plans": ["", ""]}

@@ -96,13 +96,11 @@ def test_calendar_ignores_session_zone(spark):
 
 
 def test_document_validity_edges(spark):
-    from dockline.functions.json import first_char, last_char, with_document
+    from dockline.functions.json import with_document
     long_pad = " " * 5000
     texts = ['  \n{"a": 1}\n ', '{"a":1} trailing', '{"a":', '[1, 2]', '"s"', "12", long_pad + '{"b": 2}' + long_pad, ""]
     df = spark.createDataFrame([(t,) for t in texts], "body string")
-    parsed = with_document(df.select("body", first_char(F.col("body")).alias("f"), last_char(F.col("body")).alias("l")))
-    rows = parsed.select("f", "l", F.col("doc").isNotNull().alias("ok")).collect()
-    assert [(r.f, r.l) for r in rows][:2] == [("{", "}"), ("{", "g")]
+    rows = with_document(df).select(F.col("doc").isNotNull().alias("ok")).collect()
     assert [r.ok for r in rows] == [True, False, False, True, True, True, True, False]
 
 

@@ -139,9 +139,7 @@ def test_json_diff_of_deep_values(spark):
 
 def test_flatten_records_union_of_paths(spark):
     from dockline.plans.records import flatten_records
-    df = spark.createDataFrame([('{"a": 1, "b": {"c": "x", "d": [1, 2]}}',), ('{"a": null, "b": {"e": true}, "f": "y"}',)],
-                               "t string").select(F.parse_json("t").alias("record"))
+    df = spark.createDataFrame([({"a": "1.0", "b.c": "x"},), ({"a": None, "b.e": "true"},), (None,)], "fields map<string,string>")
     out = flatten_records(df)
-    assert out.columns == ["a", "b.c", "b.d", "b.e", "f"]
-    rows = [tuple(r) for r in out.collect()]
-    assert rows == [("1", "x", "[1,2]", None, None), (None, None, None, "true", "y")]
+    assert out.columns == ["a", "b.c", "b.e"]
+    assert [tuple(r) for r in out.collect()] == [("1.0", "x", None), (None, None, "true"), (None, None, None)]
