@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.batches import ship_package
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from .hilbert import hilbert_index
 from .ordering import running_totals, written
-from .workers import ship_package
 
 SHARDS = 40
 FILE_BYTES = 256 << 20

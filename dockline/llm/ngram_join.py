@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.batches import map_batches, ship_package
 from ..sources.tables import read_table
 from .components import components
 from .ordering import written
 from .words import find_words, mix, slices, text_ngrams
-from .workers import map_batches, ship_package
 
 WORDS = 5
 PERCENT = 80
