@@ -35,8 +35,10 @@ from .words import find_words, mix, slices, text_ngrams
 WORDS = 5
 PERCENT = 80
 CELL_BITS = 19
-TILE_ENTRIES = 2_000_000
-PAIR_BLOCK = 500_000
+TILE_ENTRIES = 500_000
+PAIR_BLOCK = 250_000
+#: Texts are read in slices of this many bytes, which bounds what a worker holds.
+SLICE = 1 << 20
 #: Members of a tile that are compared in one task.
 TILE_BLOCK = 1000
 #: Each picks one member of a tile as a pivot: the one whose name is least after an exclusive or.
@@ -55,7 +57,7 @@ def cell_counts(documents: DataFrame) -> np.ndarray:
     """
     def count(batches):
         total = np.zeros(1 << CELL_BITS, np.uint32)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             total += np.bincount(cell_of(shingle_sets(part.column("text"))[0]), minlength=1 << CELL_BITS).astype(np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["cells"])
 
@@ -108,7 +110,7 @@ def rare_first(documents: DataFrame, percent: int) -> tuple[DataFrame, int]:
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def choose(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             grams, offsets = shingle_sets(part.column("text"))
             sizes = np.diff(offsets)
             text = np.repeat(np.arange(len(sizes)), sizes)
@@ -134,7 +136,7 @@ def tile_members(profiles: DataFrame, total: int, percent: int) -> DataFrame:
     ranges = np.uint64(max(1, total * (100 - percent) // 100 // TILE_ENTRIES))
 
     def deal(batches):
-        for part in slices(batches, "rare"):
+        for part in slices(batches, "rare", SLICE):
             grams, offsets = numbers(part.column("rare"), np.uint64)
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             place = ((grams >> np.uint64(32)) * ranges >> np.uint64(32)).astype(np.int64)
@@ -195,7 +197,7 @@ def read_sets(documents: DataFrame, profiles: DataFrame, nodes: DataFrame, colum
 
     def read(batches):
         wanted, done = np.unpackbits(sent.value).astype(bool), set()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             part = part.filter(pa.array(wanted[cell_of(part.column("id").to_numpy().view(np.uint64))]))
             grams, offsets = shingle_sets(part.column("text"))
             names = set_names(grams, offsets)
