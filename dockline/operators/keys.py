@@ -1,38 +1,37 @@
 """Deterministic surrogate keys at scale.
 
 ``row_number()`` over a whole table runs in a single task, and
-``monotonically_increasing_id`` depends on the partitioning.  Keys are
-instead numbered in two levels: rows are grouped into fine buckets nested
-in coarse buckets, both order-preserving functions of the numbering order
-and each of bounded size.  Within a fine bucket rows are numbered with a
-window; bucket sizes turn into offsets with windows over the (small) bucket
-count tables.  The result equals ``max_key + row_number() OVER (ORDER BY
-coarse, fine, order)`` and is the same on every rerun.
+``monotonically_increasing_id`` depends on the partitioning.  Here rows are
+sorted into key ranges of about equal size, drawn from a sample of the data,
+and written once.  Each range numbers its own rows, and the totals of the
+ranges before it, of which there are as many as tasks, are added.  The
+result equals ``start_after + row_number() OVER (ORDER BY order)``, whatever
+the values have in common, and is the same on every rerun.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 
-def assign_keys(df: DataFrame, key_col: str, coarse: Column, fine: Column,
-                order_by: Sequence[str | Column], start_after: int = 0) -> DataFrame:
-    """Add ``key_col`` numbering rows from ``start_after + 1`` in the given order."""
-    rows = df.withColumn("_kc", coarse).withColumn("_kf", fine)
-    fine_counts = rows.groupBy("_kc", "_kf").agg(F.count(F.lit(1)).alias("_n"))
-    within = Window.partitionBy("_kc").orderBy("_kf").rowsBetween(Window.unboundedPreceding, -1)
-    fine_counts = fine_counts.withColumn("_fine_off", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    coarse_counts = fine_counts.groupBy("_kc").agg(F.sum("_n").alias("_cn"))
-    overall = Window.orderBy("_kc").rowsBetween(Window.unboundedPreceding, -1)
-    coarse_counts = coarse_counts.withColumn("_coarse_off", F.coalesce(F.sum("_cn").over(overall), F.lit(0)))
-    offsets = fine_counts.join(coarse_counts, "_kc").select("_kc", "_kf", (F.col("_fine_off") + F.col("_coarse_off")).alias("_off"))
-    rn = F.row_number().over(Window.partitionBy("_kc", "_kf").orderBy(*order_by))
-    numbered = rows.withColumn("_rn", rn).join(offsets, ["_kc", "_kf"])
-    key = (F.lit(start_after) + F.col("_off") + F.col("_rn")).cast("long")
-    return numbered.withColumn(key_col, key).drop("_kc", "_kf", "_rn", "_off")
+#: ``monotonically_increasing_id`` holds the partition above these bits and the row's place in it below.
+PLACE_BITS = 33
+
+
+def assign_keys(df: DataFrame, key_col: str, order_by: Sequence[str], start_after: int = 0) -> DataFrame:
+    """Add ``key_col`` numbering rows from ``start_after + 1`` in the given order; NULL comes first and is a value like any other."""
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, "numbered")
+    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(folder)
+    placed = spark.read.parquet(folder).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    key = F.lit(start_after + 1) + F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_range").select(*df.columns, key.cast("long").alias(key_col))
 
 
 def max_key(df: DataFrame | None, key_col: str) -> int:

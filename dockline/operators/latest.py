@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 from pyspark.sql import functions as F
 
+from .joins import join_on_keys
+
 ColumnLike = str | Column
 
 
@@ -49,7 +51,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 def insert_missing(target_keys: DataFrame, batch: DataFrame, keys: Sequence[str],
                    order_by: Sequence[ColumnLike]) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet; repeats in the batch collapse to one."""
-    return latest_per_key(batch, keys, order_by).join(target_keys.select(*keys).distinct(), list(keys), "left_anti")
+    return join_on_keys(latest_per_key(batch, keys, order_by), target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
 LOW_WATER = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)

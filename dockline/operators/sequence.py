@@ -21,6 +21,11 @@ def _ordered(cols: Sequence[str], descending: bool = False) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
 
 
+def _with_part(df: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """Add ``_part``, key and bucket as one value, in which rows without a key are equal to each other."""
+    return df.withColumn("_part", F.struct(F.struct(*keys).alias("key"), F.col(bucket).alias("bucket")))
+
+
 def neighbour_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                      bucket: str, direction: str = "previous", prefix: str | None = None) -> DataFrame:
     """Add the values of each row's previous (or next) row of the same key.
@@ -31,21 +36,19 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
     """
     prefix = prefix or ("prev_" if direction == "previous" else "next_")
     back = direction == "previous"
-    part = [*keys, bucket]
-    w = Window.partitionBy(*part).orderBy(*_ordered(order))
+    rows = _with_part(df, keys, bucket)
+    w = Window.partitionBy("_part").orderBy(*_ordered(order))
     shift = F.lag if back else F.lead
-    marked = df.withColumn("_present", F.lit(True))
-    inner = marked.select(*df.columns, *[shift(F.col(v)).over(w).alias(f"_i_{v}") for v in values],
-                          shift(F.col("_present")).over(w).alias("_i_exists"))
+    inner = rows.withColumn("_present", F.lit(True)).select(
+        *rows.columns, *[shift(F.col(v)).over(w).alias(f"_i_{v}") for v in values], shift("_present").over(w).alias("_i_exists"))
     # the edge row of every bucket: last row for the previous direction, first row otherwise
     edge_order = F.struct(*[F.col(c) for c in order])
     payload = F.struct(*[F.col(v) for v in values])
     pick = F.max_by if back else F.min_by
-    edges = df.groupBy(*part).agg(pick(payload, edge_order).alias("_edge"))
-    bw = Window.partitionBy(*keys).orderBy(F.col(bucket).asc())
-    bshift = F.lag if back else F.lead
-    edges = edges.select(*part, bshift(F.col("_edge")).over(bw).alias("_nb"))
-    joined = inner.join(edges, part, "left")
+    edges = rows.groupBy("_part").agg(pick(payload, edge_order).alias("_edge"))
+    bw = Window.partitionBy("_part.key").orderBy(F.col("_part.bucket").asc())
+    edges = edges.select("_part", shift("_edge").over(bw).alias("_nb"))
+    joined = inner.join(edges, "_part", "left")
     inside = F.col("_i_exists").isNotNull()
     cols = [F.when(inside, F.col(f"_i_{v}")).otherwise(F.col(f"_nb.{v}")).alias(f"{prefix}{v}") for v in values]
     exists = (inside | F.col("_nb").isNotNull()).alias(f"{prefix}exists")
@@ -55,17 +58,15 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                   bucket: str, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row of its key."""
-    part = [*keys, bucket]
-    w = (Window.partitionBy(*part).orderBy(*_ordered(order))
+    rows = _with_part(df, keys, bucket)
+    w = (Window.partitionBy("_part").orderBy(*_ordered(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = df.withColumn("_cf_in", F.last(F.col(value), ignorenulls=True).over(w))
-    summary = (df.where(F.col(value).isNotNull())
-               .groupBy(*part).agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_cf_last")))
-    bw = (Window.partitionBy(*keys).orderBy(F.col(bucket).asc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(*keys, bucket, F.col("_cf_last"))
+    inner = rows.withColumn("_cf_in", F.last(F.col(value), ignorenulls=True).over(w))
     # buckets without a non-null value still need the carry from earlier buckets
-    all_buckets = df.select(*part).distinct().join(carried, part, "left")
-    all_buckets = all_buckets.withColumn("_cf_before", F.last(F.col("_cf_last"), ignorenulls=True).over(bw))
-    joined = inner.join(all_buckets.select(*part, "_cf_before"), part, "left")
-    return joined.withColumn(name, F.coalesce(F.col("_cf_in"), F.col("_cf_before"))).drop("_cf_in", "_cf_before")
+    newest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order])))
+    bw = (Window.partitionBy("_part.key").orderBy(F.col("_part.bucket").asc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    before = rows.groupBy("_part").agg(newest.alias("_cf_last")).select(
+        "_part", F.last("_cf_last", ignorenulls=True).over(bw).alias("_cf_before"))
+    joined = inner.join(before, "_part", "left")
+    return joined.select(*df.columns, F.coalesce("_cf_in", "_cf_before").alias(name))

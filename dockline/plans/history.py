@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar
+from ..operators.joins import join_on_keys
 from ..operators.keys import assign_keys, max_key
 from ..operators.scd2 import nulls_differ, versions_from_changes
 from ..operators.sequence import neighbour_values
@@ -84,10 +85,9 @@ def assign_station_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "station-keys"))
 
     def run(rows, existing):
-        fresh = rows if existing is None else rows.join(existing.select("station_id", "valid_from"),
-                                                         ["station_id", "valid_from"], "left_anti")
-        keyed = assign_keys(fresh, "station_key", F.substring("station_id", 1, 2), F.col("station_id"),
-                            ["valid_from"], max_key(existing, "station_key"))
+        fresh = rows if existing is None else join_on_keys(rows, existing.select("station_id", "valid_from"),
+                                                                  ["station_id", "valid_from"], "left_anti")
+        keyed = assign_keys(fresh, "station_key", ["station_id", "valid_from"], max_key(existing, "station_key"))
         return keyed if existing is None else existing.unionByName(keyed.select(*existing.columns))
 
     store.publish({"station_keys": run(versions.where(F.col("valid_from") < F.lit(split)), None)})

@@ -141,7 +141,7 @@ def append_region_log(log: DataFrame | None, newest: DataFrame) -> DataFrame:
     fresh = newest
     if log is not None:
         fresh = newest.join(log.select(*keys), [newest[k].eqNullSafe(log[k]) for k in keys], "left_anti")
-    keyed = assign_keys(fresh, "region_log_id", F.lit(0), F.lit(0), keys, max_key(log, "region_log_id"))
+    keyed = assign_keys(fresh, "region_log_id", keys, max_key(log, "region_log_id"))
     keyed = keyed.select(*REGION_LOG_COLUMNS)
     return keyed if log is None else log.select(*REGION_LOG_COLUMNS).unionByName(keyed)
 

@@ -53,8 +53,7 @@ def land_files(store: TableStore, spark: SparkSession, root: str, batch_id: str)
     if stored is not None:
         good = good.join(stored.select("source_name", "feed_type", "time_ingested"),
                          ["source_name", "feed_type", "time_ingested"], "left_anti")
-    keyed = assign_keys(good, "id", F.col("source_name"), F.col("feed_type"), ["time_ingested", "api_url"],
-                        max_key(stored, "id"))
+    keyed = assign_keys(good, "id", ["source_name", "feed_type", "time_ingested", "api_url"], max_key(stored, "id"))
     store.append(BRONZE, with_ingest_date(keyed), ["feed_type", "ingest_date"])
     store.append(QUARANTINE + "_files", bad)
     return store.read_appended(BRONZE).where(F.col("load_batch_id") == batch_id)

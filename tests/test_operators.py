@@ -3,13 +3,14 @@
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dockline.operators.jsondiff import json_diff
 from dockline.operators.keys import assign_keys
-from dockline.operators.latest import latest_per_key
+from dockline.operators.latest import insert_missing, latest_per_key
 from dockline.operators.scd2 import scd2_merge
 from dockline.operators.sequence import carry_forward, neighbour_values
 from dockline.operators.upsert import upsert
@@ -69,7 +70,7 @@ def test_scd2_merge_rules(spark):
                 max_size=60, unique=True), st.integers(0, 1000))
 def test_assign_keys_equals_global_row_number(spark, rows, start):
     df = spark.createDataFrame(rows, "k string, t long")
-    got = assign_keys(df, "key", F.substring("k", 1, 1), F.col("k"), ["t"], start)
+    got = assign_keys(df, "key", ["k", "t"], start)
     want = df.withColumn("key", F.row_number().over(Window.orderBy("k", "t")) + start)
     assert sorted(map(tuple, got.select("k", "t", "key").collect())) == sorted(map(tuple, want.collect()))
 
@@ -143,3 +144,35 @@ def test_flatten_records_union_of_paths(spark):
     out = flatten_records(df)
     assert out.columns == ["a", "b.c", "b.e"]
     assert [tuple(r) for r in out.collect()] == [("1.0", "x", None), (None, None, "true"), (None, None, None)]
+
+
+def test_rows_without_a_key_are_known_again(spark):
+    t1, t2 = T0, T0 + dt.timedelta(days=1)
+    source = spark.createDataFrame([(None, 5, t1), ("a", 5, t1)], "id string, capacity int, seen timestamp")
+    stored = upsert(upsert(None, source, ["id"], t1), source, ["id"], t2)
+    assert sorted((r.id or "", r.created_at.day, r.updated_at.day) for r in stored.collect()) == [("", 1, 2), ("a", 1, 2)]
+    _, versions = scd2_merge(None, source, ["id"], ["capacity"], "seen")
+    kept, new = scd2_merge(versions, source.withColumn("seen", F.lit(t2)), ["id"], ["capacity"], "seen")
+    assert kept.count() == 2 and new.count() == 0
+    assert insert_missing(source, source.unionByName(source), ["id", "seen"], ["capacity"]).count() == 0
+
+
+def test_sequences_without_a_key(spark):
+    rows = [(None, day, 10 * day if day != 1 else None) for day in range(4)]
+    df = spark.createDataFrame(rows, "k string, day int, v int")
+    got = neighbour_values(df, ["k"], ["day"], ["v"], "day").orderBy("day").collect()
+    assert [(r.prev_v, r.prev_exists) for r in got] == [(None, False), (0, True), (None, True), (20, True)]
+    assert [r.c for r in carry_forward(df, ["k"], ["day"], "v", "day", "c").orderBy("day").collect()] == [0, 0, 20, 30]
+
+
+def test_keys_split_whatever_values_share(spark):
+    df = spark.range(20_000).selectExpr("if(id % 3 = 0, null, concat('same-long-prefix-', id)) AS k", "id AS t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = assign_keys(df, "key", ["k", "t"], 7)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert keyed.agg(F.min("key"), F.max("key"), F.count_distinct("key")).first() == (8, 20_007, 20_000)
+    assert keyed.where("k IS NULL").agg(F.max("key")).first()[0] == 7 + 6667
+    ranges = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in keyed.inputFiles()]
+    assert sum(ranges) == 20_000 and max(ranges) < 20_000 / 4
