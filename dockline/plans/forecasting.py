@@ -8,7 +8,7 @@ forecasts so that a caller can compare them with naive baselines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
@@ -85,54 +85,60 @@ def forecast_station_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.lit(quality["baseline_accuracy"]).alias("baseline_accuracy"))
 
 
+#: Readings of one hour of day that weigh as much as the station's overall level.
 SHRINK = 5.0
 
 
 def hourly_changes(fetches: DataFrame) -> DataFrame:
-    """Per reading: bikes gained per hour since the previous reading, and the hour of day."""
+    """Per reading with one before it: bikes, hour of day, bikes before, hours between, and the change per hour."""
     r = readings_with_capacity(fetches).where(F.col("num_bikes_available").isNotNull())
     r = r.withColumn(DAY, F.floor(F.col("last_reported") / 86400))
     prev = neighbour_values(r, ["station_id"], ["last_reported"], ["num_bikes_available", "last_reported"], DAY,
                             "previous", "prev_")
     hours = F.greatest((F.col("last_reported") - F.col("prev_last_reported")) / 3600.0, F.lit(1.0))
     return prev.where("prev_exists").select(
-        "station_id", "last_reported",
+        "station_id", "last_reported", F.col("num_bikes_available").alias("bikes"),
         calendar.local_hour(F.timestamp_seconds(F.col("last_reported"))).alias("hod"),
+        F.col("prev_num_bikes_available").alias("before"), hours.alias("hours"),
         ((F.col("num_bikes_available") - F.col("prev_num_bikes_available")) / hours).alias("change"))
 
 
-def hour_profile(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (station, hour of day) mean hourly change shrunk toward the all-station hour mean."""
-    overall = changes.groupBy("hod").agg(F.avg("change").alias("g"))
-    per = changes.groupBy("station_id", "hod").agg(F.count(F.lit(1)).alias("n"), F.avg("change").alias("m"))
-    prof = per.join(overall, "hod").select(
-        "station_id", "hod", ((F.col("n") * F.col("m") + SHRINK * F.col("g")) / (F.col("n") + SHRINK)).alias("profile"))
-    return prof, overall
+def usual_levels(changes: DataFrame) -> DataFrame:
+    """Per station and hour of day the usual number of bikes, shrunk toward the station's overall mean; every hour has a row."""
+    per_hour = changes.groupBy("station_id", "hod").agg(F.count(F.lit(1)).alias("n"), F.sum("bikes").alias("s"))
+    station = per_hour.groupBy("station_id").agg((F.sum("s") / F.sum("n")).alias("mean"))
+    hours = station.withColumn("hod", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    n, s = F.coalesce("n", F.lit(0)), F.coalesce("s", F.lit(0))
+    return hours.join(per_hour, ["station_id", "hod"], "left").select(
+        "station_id", "hod", ((s + SHRINK * F.col("mean")) / (n + SHRINK)).alias("level"))
 
 
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 24) -> DataFrame:
     """Each station's expected change in available bikes for each of the next ``horizon`` hours.
 
-    The model is a seasonal hour-of-day profile per station, shrunk toward
-    the profile of all stations where a station has few observations.  It is
-    fitted before the hold-out cut; the held-out mean absolute error and
-    that of the no-change baseline are returned on every row.
+    Stations return to their usual level for the hour of day: a station with
+    more bikes than usual loses some, one with fewer gains.  The forecast
+    moves evenly from the last reading to that level within the horizon.  The
+    levels are first fitted before the hold-out cut; the mean absolute error
+    of the hourly change there, and that of expecting no change, are returned
+    on every row.
     """
-    fetches = tables.feed_fetches(spark, tables_dir)
-    changes = hourly_changes(fetches)
+    changes = hourly_changes(tables.feed_fetches(spark, tables_dir))
     train, held, _ = time_split(changes)
-    prof, overall = hour_profile(train)
-    pred = (held.join(prof, ["station_id", "hod"], "left").join(overall, "hod", "left")
-            .select("change", F.coalesce("profile", "g", F.lit(0.0)).alias("p")))
+    expected = (F.coalesce("level", "before") - F.col("before")) / F.col("hours")
+    pred = held.join(usual_levels(train), ["station_id", "hod"], "left").select("change", expected.alias("p"))
     q = pred.agg(F.avg(F.abs(F.col("change") - F.col("p"))).alias("mae"), F.avg(F.abs("change")).alias("base")).first()
-    prof_all, overall_all = hour_profile(changes)
-    last = changes.groupBy("station_id").agg(F.max("last_reported").alias("t"))
-    steps = last.select("station_id", "t", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    last = changes.groupBy("station_id").agg(F.max(F.struct("last_reported", "bikes")).alias("last"))
+    steps = last.select("station_id", F.col("last.last_reported").alias("t"), F.col("last.bikes").alias("now"),
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     hour_index = F.floor(F.col("t") / 3600) + F.col("horizon")
-    steps = steps.select("station_id", "horizon", F.timestamp_seconds(hour_index * 3600).alias("forecast_hour"),
+    steps = steps.select("station_id", "now", "horizon", F.timestamp_seconds(hour_index * 3600).alias("forecast_hour"),
                          F.pmod(hour_index, F.lit(24)).cast("int").alias("hod"))
-    out = steps.join(prof_all, ["station_id", "hod"], "left").join(overall_all, "hod", "left")
-    return out.select("station_id", "forecast_hour", F.col("horizon").cast("int"),
-                      F.coalesce("profile", "g", F.lit(0.0)).alias("predicted_change"),
-                      F.lit(q["mae"]).cast("double").alias("holdout_mae"),
-                      F.lit(q["base"]).cast("double").alias("baseline_mae"))
+    share = F.col("horizon") / horizon
+    bikes = steps.join(usual_levels(changes), ["station_id", "hod"]).withColumn(
+        "bikes", F.col("now") * (1 - share) + F.col("level") * share)
+    before = F.coalesce(F.lag("bikes").over(Window.partitionBy("station_id").orderBy("horizon")), "now")
+    return bikes.select("station_id", "forecast_hour", F.col("horizon").cast("int"),
+                        (F.col("bikes") - before).alias("predicted_change"),
+                        F.lit(q["mae"]).cast("double").alias("holdout_mae"),
+                        F.lit(q["base"]).cast("double").alias("baseline_mae"))

@@ -22,7 +22,7 @@ def test_forecast_station_empty_beats_or_matches_persistence(spark, sf_query, mo
     assert {r.station_id for r in rows} == stations
     assert all(0.0 <= r.p_empty <= 1.0 for r in rows)
     held, base = rows[0].holdout_accuracy, rows[0].baseline_accuracy
-    assert held >= base - 0.02, (held, base)
+    assert held >= base, (held, base)
 
 
 def test_hourly_demand_forecast_shape_and_error(spark, sf_query):
@@ -35,7 +35,7 @@ def test_hourly_demand_forecast_shape_and_error(spark, sf_query):
         hours = sorted(r.forecast_hour for r in rs)
         assert all((b - a).total_seconds() == 3600 for a, b in zip(hours, hours[1:]))
         assert all(math.isfinite(r.predicted_change) for r in rs)
-    assert rows[0].holdout_mae <= 1.5 * rows[0].baseline_mae + 1e-9
+    assert rows[0].holdout_mae < rows[0].baseline_mae
 
 
 def test_transfer_plan_moves_what_is_needed_and_available(spark, sf_query):
