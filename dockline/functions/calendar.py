@@ -7,7 +7,7 @@ the offset of an explicit zone, so results do not depend on
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Full English day names, Monday first (ISO day 1 to 7).
@@ -16,17 +16,26 @@ MORNING_PEAK_HOURS = [7, 8, 9]
 EVENING_PEAK_HOURS = [16, 17, 18, 19]
 
 
-def local_seconds(ts: Column, tz: str = "UTC") -> Column:
-    """Seconds since the epoch of the wall clock in ``tz`` at instant ``ts``."""
-    shifted = ts if tz.upper() == "UTC" else F.from_utc_timestamp(ts, tz)
+# Zone names that Java reads but does not list.
+UNLISTED_ZONES = ["EST", "HST", "MST"]
+
+
+def zone_names(spark: SparkSession) -> list[str]:
+    """The IANA time zone names that Spark can convert to."""
+    return sorted({*spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds(), *UNLISTED_ZONES})
+
+
+def local_seconds(ts: Column, tz: str | Column = "UTC") -> Column:
+    """Seconds since the epoch of the wall clock in ``tz`` (a name or a column of names) at instant ``ts``."""
+    shifted = ts if isinstance(tz, str) and tz.upper() == "UTC" else F.from_utc_timestamp(ts, tz)
     return F.floor(F.unix_micros(shifted) / F.lit(1_000_000))
 
 
-def local_date(ts: Column, tz: str = "UTC") -> Column:
+def local_date(ts: Column, tz: str | Column = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(local_seconds(ts, tz) / 86400).cast("int"))
 
 
-def local_hour(ts: Column, tz: str = "UTC") -> Column:
+def local_hour(ts: Column, tz: str | Column = "UTC") -> Column:
     return F.pmod(F.floor(local_seconds(ts, tz) / 3600), F.lit(24)).cast("int")
 
 

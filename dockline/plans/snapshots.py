@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar
 from ..operators.latest import latest_per_key
-from ..operators.sequence import carry_forward, neighbour_values
+from ..operators.sequence import carry_forward
 from ..sources import tables
 from .availability import station_capacity
 from .history import station_versions
-from .messages import distinct_messages, valid_messages
+from .movements import bike_changes, bike_counts
 from .readings import readings
 
 SNAPSHOT_SECONDS = 12 * 3600
@@ -67,20 +67,16 @@ def station_versions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_movements(messages: DataFrame) -> DataFrame:
     """Bikes taken or returned per station and week (from Monday, UTC), counted between consecutive messages."""
-    day = F.floor(F.col("last_reported") / 86400).cast("int")
-    moved = neighbour_values(messages.withColumn("_day", day), ["system_id", "station_id"], ["last_reported", "msg_id"],
-                             ["num_bikes_available"], "_day").where("prev_exists")
-    monday = F.date_from_unix_date(F.col("_day") - F.pmod(F.col("_day") + 3, F.lit(7)))
-    change = F.abs(F.col("num_bikes_available").cast("long") - F.col("prev_num_bikes_available"))
-    return moved.groupBy("system_id", "station_id", monday.alias("week_start")).agg(F.sum(change).alias("movements"))
+    day = calendar.local_date(F.timestamp_seconds("last_reported"))
+    monday = F.date_sub(day, F.weekday(day))
+    return bike_changes(messages).groupBy("system_id", "station_id", monday.alias("week_start")).agg(
+        F.sum(F.abs("change")).alias("movements"))
 
 
 def station_usage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations of each system and week ranked by bike movements per dock, the most used first."""
-    messages = valid_messages(tables.station_messages(spark, tables_dir)).where(F.col("num_bikes_available").isNotNull())
-    messages = distinct_messages(messages.select("msg_id", "system_id", "station_id", "last_reported", "num_bikes_available"))
     capacity = station_capacity(tables.feed_fetches(spark, tables_dir)).where("capacity != 0")
-    used = weekly_movements(messages).join(capacity, "station_id").withColumn(
+    used = weekly_movements(bike_counts(tables.station_messages(spark, tables_dir))).join(capacity, "station_id").withColumn(
         "movements_per_dock", F.col("movements") / F.col("capacity"))
     week = Window.partitionBy("system_id", "week_start")
     return used.select("system_id", "station_id", "week_start", "movements", "movements_per_dock",
