@@ -8,26 +8,33 @@ from pyspark.sql import functions as F
 from .ordering import written
 
 
+def is_settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one lowest node and nothing hangs on any other."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.min("hangs").alias("least"))
+    return nodes.agg(F.count_if((F.col("hangs") > 1) | ((F.col("hangs") > 0) & (F.col("least") == 0)))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` of every linked node, where the label is the smallest node of its component.
 
     ``links`` has columns ``a`` and ``b``.  Rounds of two steps turn the graph
     into stars: each node hands its larger neighbours, then its smaller ones,
     to the smallest node it knows.  The number of rounds grows with the
-    logarithm of the longest chain, and only links are shuffled.
+    logarithm of the longest chain, and only links are shuffled.  Components
+    found earlier are best given as links from node to label: they are stars
+    already, so that only new links between them take rounds.
     """
     edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = written(edges.distinct(), "links"), None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
+    edges = written(edges.distinct(), "links")
+    while not is_settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where(F.col("b") > F.col("a")).join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a")
         small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(lowest.select("a", F.col("low").alias("b")))
-        edges, before = written(small.where(F.col("a") != F.col("b")).distinct(), "links"), state
+        edges = written(small.where(F.col("a") != F.col("b")).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

@@ -283,6 +283,10 @@ def with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
+def as_links(labels: DataFrame) -> DataFrame:
+    return labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+
+
 def random_blocks(labelled: DataFrame, masks: list[int]) -> DataFrame:
     """``tile, block, side, node, n, label``: tiles of several components in random blocks, each with all pivots of its tile."""
     tiles = labelled.groupBy("tile").agg(
@@ -394,19 +398,17 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     large = written(members.groupBy("tile").count().where(F.col("count") > TILE_BLOCK).select("tile"), "large-tiles")
     blocks = random_blocks(members.withColumn("label", F.col("node")), PIVOT_MASKS[0])
     best = written(candidate_pairs(blocks, signatures, percent, True), "best")
-    links = written(matching(rows, profiles, best, percent), "links")
-    labels = written(components(links), "labels")
+    labels = written(components(matching(rows, profiles, best, percent)), "labels")
     still_open = best.where("more").select("tile").unionByName(large).distinct()
     open_tiles = written(members.join(still_open, "tile", "left_semi"), "open-tiles")
     wide = read_sets(rows, profiles, open_tiles.select("node"), "signature", partial(signature, bits=4))
     blocks = random_blocks(with_labels(open_tiles, labels), PIVOT_MASKS[1])
     best = written(candidate_pairs(blocks, wide, percent, True), "best-between")
-    links = written(links.unionByName(matching(rows, profiles, best, percent)), "links-between")
-    labels = written(components(links), "labels-between")
+    labels = written(components(as_links(labels).unionByName(matching(rows, profiles, best, percent))), "labels-between")
     still_open = best.where("more").select("tile").unionByName(large).distinct()
     rest = written(with_labels(open_tiles.join(still_open, "tile", "left_semi"), labels), "rest")
     more = matching(rows, profiles, candidate_pairs(facing_blocks(rest), wide, percent, False), percent)
-    labels = components(links.unionByName(more))
+    labels = components(as_links(labels).unionByName(more))
     known = profiles.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
     found = known.join(known.groupBy("label").agg(F.min("low").alias("component_id")), "label").select("node", "component_id")
