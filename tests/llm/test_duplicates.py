@@ -46,9 +46,10 @@ def test_spanning_pairs_connect_what_all_pairs_connect():
         assert forest(chosen) == forest(range(len(a))) and len(chosen) == len(forest(chosen))
 
 
-def test_components_are_the_smallest_reachable_nodes(spark):
+@pytest.mark.parametrize("task_links", [2, 1000])
+def test_components_are_the_smallest_reachable_nodes(spark, task_links):
     links = [(5, 4), (4, 3), (3, 9), (9, 20), (7, 8), (8, 8), (30, 31), (31, 32), (32, 33), (33, 34), (34, 30)]
-    found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    found = components(spark.createDataFrame(links, "a bigint, b bigint"), task_links).collect()
     assert {r.node: r.label for r in found} == {3: 3, 4: 3, 5: 3, 9: 3, 20: 3, 7: 7, 8: 7, 30: 30, 31: 30, 32: 30, 33: 30, 34: 30}
     assert len(found) == 12
 
