@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar
 from ..functions.json import is_json_null, vget, with_document, with_validity
 from ..operators.latest import latest_per_key
+from ..operators.stored import meet_keys
 from ..session import new_work_dir
 from ..sources import tables
 from ..sources.bronze import BRONZE, BRONZE_COLUMNS, QUARANTINE, append_bronze
@@ -49,11 +50,16 @@ def quarantine_invalid_documents(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def latest_fetch_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest valid document of every source and feed URL."""
-    f = tables.feed_fetches(spark, tables_dir)
-    valid = with_validity(f).where(F.col("valid")).drop("valid")
-    return latest_per_key(valid.select("source_name", "api_url", "fetch_id", "feed_name", "fetched_at", "body"),
-                          ["source_name", "api_url"], ["fetched_at", "fetch_id"])
+    """The newest valid document of every source and feed URL.
+
+    The newest fetches are chosen and written down without their bodies; the
+    documents are then picked where they are read.
+    """
+    f = tables.feed_fetches(spark, tables_dir).select("source_name", "api_url", "fetch_id", "feed_name", "fetched_at", "body")
+    valid = with_validity(f).where(F.col("valid")).select("source_name", "api_url", "fetched_at", "fetch_id")
+    store = TableStore(spark, new_work_dir(spark, "newest"))
+    store.append("newest", latest_per_key(valid, ["source_name", "api_url"], ["fetched_at", "fetch_id"]).select("fetch_id"))
+    return meet_keys(f, store.read_appended("newest"), ["fetch_id"], "left_semi")
 
 
 def fetch_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ over the same input adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import vtext, with_document
 from ..functions import calendar
+from ..operators.stored import without_stored
 from .store import TableStore
 
 BRONZE = "bronze_feed_raw"
@@ -44,18 +45,23 @@ def with_ingest_date(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("ingest_date", calendar.local_date(F.col("time_ingested")))
 
 
+def of_same_days(stored: DataFrame, day: Column, rows: DataFrame, time: str) -> DataFrame:
+    """Stored rows of the days that ``rows`` cover, so that a load reads no others; ``day`` is their date."""
+    first, last = rows.agg(*(f(calendar.local_date(F.col(time))) for f in (F.min, F.max))).first()
+    return stored.where(day.isNull() | day.between(F.lit(first), F.lit(last)))
+
+
 def append_bronze(store: TableStore, fetches: DataFrame) -> None:
     """Append unseen valid documents to bronze and unseen invalid ones to quarantine.
 
     Bronze is partitioned by feed type and ingest date, so loaders that read
-    one feed prune every other partition.
+    one feed prune every other partition.  Stored documents are recognised by
+    their ids alone, and bodies go from the scan to the table without a shuffle.
     """
-    good, bad = to_bronze(fetches)
-    stored = store.read_appended(BRONZE)
+    stored, held = store.read_appended(BRONZE), store.read_appended(QUARANTINE)
     if stored is not None:
-        good = good.join(stored.select("id"), "id", "left_anti")
-    held = store.read_appended(QUARANTINE)
-    if held is not None:
-        bad = bad.join(held.select("fetch_id"), "fetch_id", "left_anti")
+        stored = of_same_days(stored, F.col("ingest_date"), fetches, "fetched_at").select(F.col("id").alias("fetch_id"))
+        fetches = without_stored(fetches, stored, ["fetch_id"])
+    good, bad = to_bronze(without_stored(fetches, held, ["fetch_id"]))
     store.append(BRONZE, with_ingest_date(good), ["feed_type", "ingest_date"])
     store.append(QUARANTINE, bad)

@@ -7,12 +7,13 @@ lineage taken from their paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import vtext, with_document
-from ..operators.keys import assign_keys, max_key
-from .bronze import BRONZE, QUARANTINE, with_ingest_date
+from ..operators.keys import max_key
+from ..operators.stored import without_stored
+from .bronze import BRONZE, QUARANTINE, of_same_days, with_ingest_date
 from .store import TableStore
 
 LANDED_COLUMNS = ["source_name", "feed_type", "file_name", "time_ingested", "version", "raw_payload",
@@ -47,13 +48,26 @@ def landed_to_bronze(files: DataFrame, batch_id: str) -> tuple[DataFrame, DataFr
 
 
 def land_files(store: TableStore, spark: SparkSession, root: str, batch_id: str) -> DataFrame:
-    """Append the landed files to bronze with new unique ids; returns the appended rows."""
-    good, bad = landed_to_bronze(read_landing(spark, root), batch_id)
-    stored = store.read_appended(BRONZE)
+    """Append the landed files to bronze with new unique ids; returns the appended rows.
+
+    A file is known by the last three parts of its path, so a rerun adds
+    nothing, neither to bronze nor to the quarantined files.  Ids follow the
+    greatest stored one but leave gaps: a task numbers its files where it
+    reads them, and texts go from there to the table without a shuffle.
+    """
+    def place(path: str) -> Column:
+        return F.substring_index(path, "/", -3).alias("place")
+
+    files = read_landing(spark, root).withColumn("place", place("path"))
+    stored, held = store.read_appended(BRONZE), store.read_appended(QUARANTINE + "_files")
+    start = max_key(stored, "id") + 1
     if stored is not None:
-        good = good.join(stored.select("source_name", "feed_type", "time_ingested"),
-                         ["source_name", "feed_type", "time_ingested"], "left_anti")
-    keyed = assign_keys(good, "id", ["source_name", "feed_type", "time_ingested", "api_url"], max_key(stored, "id"))
+        stored = of_same_days(stored, F.col("ingest_date"), files, "time_ingested").select(place("api_url"))
+        files = without_stored(files, stored, ["place"])
+    if held is not None:
+        files = without_stored(files, held.select(place("path")), ["place"])
+    good, bad = landed_to_bronze(files, batch_id)
+    keyed = good.withColumn("id", F.monotonically_increasing_id() + start)
     store.append(BRONZE, with_ingest_date(keyed), ["feed_type", "ingest_date"])
     store.append(QUARANTINE + "_files", bad)
     return store.read_appended(BRONZE).where(F.col("load_batch_id") == batch_id)

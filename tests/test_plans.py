@@ -1,9 +1,11 @@
 """Physical plan checks: pushdown, pruning, no Python evaluation, no single-partition windows."""
 
+import re
+
 import pytest
 
-from dockline.plans import availability, episodes, history, reconcile, silver
-from dockline.sources.bronze import BRONZE, append_bronze
+from dockline.plans import availability, episodes, history, landing, reconcile, silver
+from dockline.sources.bronze import BRONZE, QUARANTINE, append_bronze
 from dockline.sources.store import TableStore
 from dockline.sources import tables
 
@@ -37,3 +39,23 @@ def test_bronze_partitions_are_pruned(spark, sf_small, tmp_path):
     df = store.read_appended(BRONZE).where("feed_type = 'station_status'").select("id")
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(feed_type" in text and "(feed_type#" in text and "station_status" in text
+
+
+def shuffled_columns(df):
+    """The columns that go through an exchange between tasks, as the plan names them."""
+    parts = re.split(r"\n\(\d+\) ", plan_text(df))
+    return " ".join(p.split("Arguments:")[0] for p in parts if p.startswith("Exchange"))
+
+
+def test_bodies_are_not_shuffled_by_landing(spark, sf_small, tmp_path, monkeypatch):
+    store, written = TableStore(spark, str(tmp_path / "wh")), []
+    monkeypatch.setattr(TableStore, "append", lambda self, name, df, parts=None, append=TableStore.append: (
+        written.append(df), append(self, name, df, parts)))
+    fetches = tables.feed_fetches(spark, sf_small)
+    append_bronze(store, fetches.where("fetch_id % 2 = 0"))
+    append_bronze(store, fetches)
+    assert len(written) == 4 and "fetch_id" in shuffled_columns(written[2])
+    for df in [*written, landing.latest_fetch_per_feed(spark, sf_small)]:
+        assert not re.search("body|raw_payload", shuffled_columns(df))
+    rows = store.read_appended(BRONZE).unionByName(store.read_appended(QUARANTINE), allowMissingColumns=True)
+    assert rows.count() == fetches.count()
