@@ -216,9 +216,15 @@ ENRICHED_SCHEMA = "msg_id bigint, station_id string, last_reported bigint, capac
 
 
 def stream_enriched_readings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Live messages joined to station capacity, with availability rate and rebalancing action."""
+    """Live messages joined to station capacity, with availability rate and rebalancing action.
+
+    Capacities are stored before the stream starts, so that micro-batches do
+    not parse the station documents again.
+    """
     run = Run(spark, "enriched", root)
-    capacity = station_information_kept(tables.feed_fetches(spark, tables_dir)).select("station_id", "capacity")
+    store = TableStore(spark, new_work_dir(spark, "capacities"))
+    store.publish({"capacities": station_information_kept(tables.feed_fetches(spark, tables_dir)).select("station_id", "capacity")})
+    capacity = store.read("capacities")
     m = msgs.parsed_messages(deduplicated(message_stream(spark, tables_dir)))
     m = m.where(F.col("is_object") & F.col("last_reported").isNotNull())
     b, d, c = F.col("num_bikes_available"), F.col("num_docks_available"), F.col("capacity")
