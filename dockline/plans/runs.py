@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import casts
 from ..operators.latest import latest_per_key
+from ..session import new_work_dir
 from ..sources import tables
 from . import feeds
 from .readings import status_record_texts
@@ -33,27 +34,40 @@ def run_order(fetches: DataFrame) -> DataFrame:
     return first.withColumn("run", F.row_number().over(Window.orderBy("first_fetch_id")))
 
 
+def stations_by_run(fetches: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(``run, station_id, last_reported`` of every reading that a run can store, ``run, new_stations``).
+
+    Tasks get the table of runs, one row each.  Records never travel that way:
+    they are few documents to the planner before they are unnested, so it
+    would send them all through the driver.  They are read once and written
+    without the fields that no figure needs.
+    """
+    number = F.broadcast(runs.select("load_batch_id", "run"))
+    status = status_record_texts(fetches).select("load_batch_id", "station_id", *feeds.NEWEST, "last_reported_text")
+    kept = latest_per_key(status.join(number, "load_batch_id").drop("load_batch_id"), ["run", "station_id"], feeds.NEWEST).select(
+        "run", "station_id", casts.strict_int(F.col("last_reported_text"), "last_reported", "long").alias("last_reported"))
+    info = station_information_texts(fetches).select("load_batch_id", "station_id").join(number, "load_batch_id")
+    known_from = info.groupBy("station_id").agg(F.min("run").alias("known_run"))
+    folder = new_work_dir(fetches.sparkSession, "stations-by-run")
+    kept.join(known_from.hint("merge"), "station_id", "left").write.parquet(folder)
+    written = fetches.sparkSession.read.parquet(folder)
+    first_seen = written.groupBy("station_id").agg(F.min("run").alias("first_run"))
+    entered = first_seen.groupBy(F.col("first_run").alias("run")).agg(F.count(F.lit(1)).alias("new_stations"))
+    return written.where(F.col("known_run") <= F.col("run")).drop("known_run"), entered
+
+
 def incremental_runs_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run in landing order: silver size, facts added, readings held back and the high-water mark."""
     fetches = tables.feed_fetches(spark, tables_dir)
     runs = run_order(fetches)
-    status = status_record_texts(fetches).drop("source_name")
-    kept = latest_per_key(status, ["load_batch_id", "station_id"], feeds.NEWEST).select(
-        "load_batch_id", "station_id",
-        casts.strict_int(F.col("last_reported_text"), "last_reported", "long").alias("last_reported"))
-    kept = kept.join(runs.select("load_batch_id", "run"), "load_batch_id")
-    info = station_information_texts(fetches).join(runs.select("load_batch_id", "run"), "load_batch_id")
-    known_from = info.groupBy("station_id").agg(F.min("run").alias("known_run"))
-    eligible = kept.join(known_from, "station_id").where(F.col("known_run") <= F.col("run"))
+    eligible, entered = stations_by_run(fetches, runs)
     per_run = eligible.groupBy("run").agg(F.max("last_reported").alias("run_max"))
     earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     marks = runs.join(per_run, "run", "left").withColumn("mark_before", F.max("run_max").over(earlier))
-    judged = eligible.join(marks.select("run", "mark_before"), "run").withColumn(
+    judged = eligible.join(F.broadcast(marks.select("run", "mark_before")), "run").withColumn(
         "added", F.col("last_reported") > F.coalesce(F.col("mark_before"), F.lit(-(2 ** 62))))
     outcome = judged.groupBy("run").agg(F.count_if("added").alias("facts_added"),
                                         F.count_if(~F.col("added")).alias("held_back"))
-    first_seen = kept.groupBy("station_id").agg(F.min("run").alias("first_run"))
-    entered = first_seen.groupBy(F.col("first_run").alias("run")).agg(F.count(F.lit(1)).alias("new_stations"))
     upto = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
     out = (marks.join(outcome, "run", "left").join(entered, "run", "left")
            .withColumn("silver_stations", F.sum(F.coalesce(F.col("new_stations"), F.lit(0))).over(upto))

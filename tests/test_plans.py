@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dockline.plans import availability, episodes, history, landing, reconcile, silver
+from dockline.plans import availability, episodes, history, landing, reconcile, runs, silver
 from dockline.sources.bronze import BRONZE, QUARANTINE, append_bronze
 from dockline.sources.store import TableStore
 from dockline.sources import tables
@@ -59,3 +59,9 @@ def test_bodies_are_not_shuffled_by_landing(spark, sf_small, tmp_path, monkeypat
         assert not re.search("body|raw_payload", shuffled_columns(df))
     rows = store.read_appended(BRONZE).unionByName(store.read_appended(QUARANTINE), allowMissingColumns=True)
     assert rows.count() == fetches.count()
+
+
+def test_records_of_a_run_are_not_sent_to_every_task(spark, sf_small):
+    """Only runs and capacities are; the planner sizes records by the documents that hold them."""
+    text = plan_text(runs.incremental_runs_by_batch(spark, sf_small))
+    assert "BroadcastHashJoin Inner BuildLeft" not in text
