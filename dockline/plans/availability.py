@@ -31,8 +31,12 @@ def station_capacity(fetches: DataFrame) -> DataFrame:
 
 
 def readings_with_capacity(fetches: DataFrame) -> DataFrame:
-    """Readings inner-joined to the capacity of current station information."""
-    return readings(fetches).join(station_capacity(fetches), "station_id", "inner")
+    """Readings inner-joined to the capacity of current station information.
+
+    Tasks get the capacities, one short row per station.  Left to the planner
+    it could be the readings: before they are unnested they are few documents.
+    """
+    return readings(fetches).join(F.broadcast(station_capacity(fetches)), "station_id", "inner")
 
 
 def with_measures(df: DataFrame) -> DataFrame:

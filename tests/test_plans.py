@@ -65,3 +65,5 @@ def test_records_of_a_run_are_not_sent_to_every_task(spark, sf_small):
     """Only runs and capacities are; the planner sizes records by the documents that hold them."""
     text = plan_text(runs.incremental_runs_by_batch(spark, sf_small))
     assert "BroadcastHashJoin Inner BuildLeft" not in text
+    assert "rightHint=(strategy=broadcast)" in availability.readings_with_capacity(
+        tables.feed_fetches(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
