@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar
 from ..operators.sequence import neighbour_values
+from ..session import new_work_dir
 from ..sources import tables
 from .availability import readings_with_capacity
 
@@ -60,13 +61,16 @@ def forecast_station_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     change and time of day is trained on readings whose next reading is
     known, before the hold-out cut; held-out accuracy and the accuracy of
     the persistence baseline ("the next reading is empty when this one is")
-    are returned on every row.
+    are returned on every row.  The features are written once, so that the
+    model runs on plain columns and no document is read again for it.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
-    feats = reading_features(tables.feed_fetches(spark, tables_dir))
+    folder = new_work_dir(spark, "reading-features")
+    reading_features(tables.feed_fetches(spark, tables_dir)).write.parquet(folder)
+    feats = spark.read.parquet(folder)
     labelled = feats.where(F.col("next_exists"))
     train, held, _ = time_split(labelled)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),

@@ -16,7 +16,9 @@ def model(sf_query):
 
 
 def test_forecast_station_empty_beats_or_matches_persistence(spark, sf_query, model):
-    rows = forecasting.forecast_station_empty(spark, sf_query).collect()
+    forecast = forecasting.forecast_station_empty(spark, sf_query)
+    assert not any("feed_fetches" in file for file in forecast.inputFiles())  # the model reads stored features
+    rows = forecast.collect()
     stations = {r["station_id"] for r in model.readings_with_capacity()
                 if r["num_bikes_available"] is not None and r["capacity"]}
     assert {r.station_id for r in rows} == stations
