@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..operators.batches import map_batches
 from ..sources.tables import read_table
 from .languages import held_out
-from .ordering import running_totals, written
+from .ordering import StepTables, running_totals, written
 from .words import Words, find_words, slices
 
 #: Words and bigrams sent to all tasks make up at least one in so many; there can't be more of them than this.
@@ -129,7 +129,8 @@ class Vocabulary:
 
     @classmethod
     def choose(cls, documents: DataFrame, least_texts: int) -> Vocabulary:
-        counted = written(count_words(documents), "words")
+        tables = StepTables(documents.sparkSession)
+        counted = tables.write(count_words(documents), "words")
         sums = [F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))]
         total = counted.agg(*sums).first()
         texts = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).agg(
@@ -146,6 +147,7 @@ class Vocabulary:
             rest = known.where(~often).select("word", "n", "n_target", F.lit(1).alias("one"))
             numbered = running_totals(rest, ["word"], {"before": "one"})
             rare = written(numbered.select("word", (F.col("before") + len(hashes) + 2).alias("id"), "n", "n_target"), "rare-words")
+        tables.delete("words")
         return cls(hashes[order], *counts, float(texts[1] + total[1]), float(texts[0] + total[0]), known_total[2] + 2, rare)
 
     def within(self, part: pa.RecordBatch) -> Vocabulary:
@@ -200,7 +202,7 @@ class Vocabulary:
         return Steps(np.flatnonzero(words.counts)[packed >> 32], keys[packed & ((1 << 32) - 1)], n)
 
 
-def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame) -> DataFrame:
+def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame, tables: StepTables) -> DataFrame:
     """Add ``rare``, the entries of the rare known words of each text.
 
     Texts and words meet by the text's hash; texts that share one get each
@@ -216,11 +218,14 @@ def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame) -> DataFr
 
     key = F.xxhash64("text")
     found = map_batches(documents.select(key.alias("key"), "text"), find, "key bigint, word bigint").distinct().join(rare, "word")
-    entries = written(found.groupBy("key").agg(F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare")), "rare-in-texts")
-    return written(documents.withColumn("key", key).join(entries, "key", "left").drop("key"), "texts", compression="zstd")
+    entries = found.groupBy("key").agg(F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare"))
+    entries = tables.write(entries, "rare-in-texts")
+    texts = tables.write(documents.withColumn("key", key).join(entries, "key", "left").drop("key"), "texts", compression="zstd")
+    tables.delete("rare-in-texts")
+    return texts
 
 
-def count_bigrams(documents: DataFrame, vocabulary, rare: DataFrame | None) -> DataFrame:
+def count_bigrams(documents: DataFrame, vocabulary, rare: DataFrame | None, tables: StepTables) -> DataFrame:
     """``bigram, n, n_target, all_weight, target_weight`` of bigrams that occur more than once.
 
     A weight turns a count into its part of the probability, relative to the prior's.
@@ -251,7 +256,7 @@ def count_bigrams(documents: DataFrame, vocabulary, rare: DataFrame | None) -> D
     schema = "bigram bigint, n bigint, n_target bigint, all_weight double, target_weight double"
     if rare is None:
         return map_batches(repeated, weigh, schema)
-    repeated, known = written(repeated, "repeated"), vocabulary.value
+    repeated, known = tables.write(repeated, "repeated"), vocabulary.value
     after = F.col("bigram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
     words = rare.select(F.col("id").alias("after"), F.col("n").alias("all_after"), F.col("n_target").alias("target_after"))
     joined = repeated.where(after >= len(known.target)).withColumn("after", after).join(words, "after").select(
@@ -272,14 +277,16 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     and count as different texts.
     """
     spark = documents.sparkSession
+    tables = StepTables(spark)
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"),
                             F.coalesce("in_target", F.lit(False)).alias("in_target"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     chosen = Vocabulary.choose(rows, least_texts)
     rare, vocabulary = chosen.rare, spark.sparkContext.broadcast(replace(chosen, rare=None))
     if rare is not None:
-        rows = with_rare_words(rows, vocabulary, rare)
-    bigrams = written(count_bigrams(rows, vocabulary, rare), "bigrams")
+        rows = with_rare_words(rows, vocabulary, rare, tables)
+    bigrams = written(count_bigrams(rows, vocabulary, rare, tables), "bigrams")
+    tables.delete("repeated")
     often = F.col("n") * SENT_SHARE >= chosen.total
     frequent = spark.sparkContext.broadcast({
         name: column.to_numpy() for name, column in zip(bigrams.columns, bigrams.where(often).orderBy("bigram").toArrow().columns)})
@@ -319,6 +326,7 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     begun = written(map_batches(rows, score, f"doc_id {kind}, in_target boolean, n_words bigint, target_log double, "
                                 "corpus_log double, rest array<struct<bigram:bigint,own:int>>"
                                 ).withColumn("row", F.monotonically_increasing_id()), "losses", compression="zstd")
+    tables.delete("texts")
     rest = begun.select("row", "in_target", F.inline("rest")).join(bigrams.where(~often), "bigram")
     own = F.when(F.col("in_target"), F.col("own")).otherwise(0)
     more = rest.groupBy("row").agg(

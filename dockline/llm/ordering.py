@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -15,6 +15,25 @@ def written(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class StepTables:
+    """Tables written between the steps of one job; each can be deleted once no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+        """Like ``written``; ``purpose`` also names the table for ``delete``."""
+        self.paths[purpose] = path = new_work_dir(self.spark, purpose)
+        rows.write.options(**options).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def delete(self, *purposes: str) -> None:
+        """Delete tables that this object wrote; names it didn't write are passed over."""
+        for path in filter(None, (self.paths.pop(p, None) for p in purposes)):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def running_totals(rows: DataFrame, order: list[str], totals: dict[str, str]) -> DataFrame:
     """Add, for each ``{new column: value column}``, the sum of the values of all rows before a row.
 

@@ -53,6 +53,14 @@ def test_words_stay_known_however_large_the_corpus(spark, monkeypatch):
     check(spark, ROWS, 2)
 
 
+def test_only_tables_that_the_result_reads_are_left(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cross_entropy, "SENT_SHARE", 100)
+    monkeypatch.setattr("dockline.llm.ordering.new_work_dir", lambda _, purpose: str(tmp_path / purpose))
+    check(spark, ROWS, 2)
+    left = {p.name for p in tmp_path.iterdir()}
+    assert {"losses", "bigrams"} <= left and not left & {"words", "rare-in-texts", "texts", "repeated"}
+
+
 def test_joined_bigrams_count_like_those_sent_to_all_tasks(spark, monkeypatch):
     # Words stay known: only bigrams are too rare to be sent.
     vocabulary = cross_entropy.Vocabulary.choose.__func__
