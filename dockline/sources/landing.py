@@ -7,6 +7,9 @@ lineage taken from their paths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ LANDED_COLUMNS = ["source_name", "feed_type", "file_name", "time_ingested", "ver
                   "load_batch_id", "api_url"]
 
 
+#: What opening a landed file counts for, in bytes, when files are dealt to tasks.
+FILE_COST = 16 << 10
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: path lineage and the text unchanged."""
     files = (spark.read.option("wholetext", "true").option("pathGlobFilter", "*.json")
@@ -35,16 +42,29 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
         "raw_payload", "path")
 
 
-def landed_to_bronze(files: DataFrame, batch_id: str) -> tuple[DataFrame, DataFrame]:
-    """(bronze rows without ids, quarantined files) of landed files."""
+@contextmanager
+def packed_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task read as many small files as fit into its share of bytes.
+
+    Spark counts every file as at least 4 MB, which makes tasks of a few dozen
+    documents; each then writes nearly as many files as it read.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(FILE_COST))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def landed_to_bronze(files: DataFrame, batch_id: str) -> DataFrame:
+    """Bronze rows, without ids, of the landed files that hold one JSON value."""
     parsed = with_document(files, "raw_payload", "_doc")
-    good = parsed.where(F.col("_doc").isNotNull()).select(
+    return parsed.where(F.col("_doc").isNotNull()).select(
         "source_name", "feed_type", F.concat(F.col("feed_type"), F.lit(".json")).alias("file_name"),
         "time_ingested", vtext(F.col("_doc"), "$.version").alias("version"), "raw_payload",
         F.lit(batch_id).alias("load_batch_id"), F.col("path").alias("api_url"))
-    bad = parsed.where(F.col("_doc").isNull()).select("path", "source_name", "feed_type", "time_ingested",
-                                                      F.lit("invalid_json").alias("reason"))
-    return good, bad
 
 
 def land_files(store: TableStore, spark: SparkSession, root: str, batch_id: str) -> DataFrame:
@@ -53,7 +73,8 @@ def land_files(store: TableStore, spark: SparkSession, root: str, batch_id: str)
     A file is known by the last three parts of its path, so a rerun adds
     nothing, neither to bronze nor to the quarantined files.  Ids follow the
     greatest stored one but leave gaps: a task numbers its files where it
-    reads them, and texts go from there to the table without a shuffle.
+    reads them, and texts go from there to the table without a shuffle.  Files
+    that didn't get there are the invalid ones, so that none is parsed twice.
     """
     def place(path: str) -> Column:
         return F.substring_index(path, "/", -3).alias("place")
@@ -66,8 +87,10 @@ def land_files(store: TableStore, spark: SparkSession, root: str, batch_id: str)
         files = without_stored(files, stored, ["place"])
     if held is not None:
         files = without_stored(files, held.select(place("path")), ["place"])
-    good, bad = landed_to_bronze(files, batch_id)
-    keyed = good.withColumn("id", F.monotonically_increasing_id() + start)
-    store.append(BRONZE, with_ingest_date(keyed), ["feed_type", "ingest_date"])
-    store.append(QUARANTINE + "_files", bad)
-    return store.read_appended(BRONZE).where(F.col("load_batch_id") == batch_id)
+    keyed = landed_to_bronze(files, batch_id).withColumn("id", F.monotonically_increasing_id() + start)
+    with packed_files(spark):
+        store.append(BRONZE, with_ingest_date(keyed), ["feed_type", "ingest_date"])
+        landed = store.read_appended(BRONZE).where(F.col("load_batch_id") == batch_id)
+        bad = files.select("path", "source_name", "feed_type", "time_ingested", F.lit("invalid_json").alias("reason"))
+        store.append(QUARANTINE + "_files", bad.join(landed.select(F.col("api_url").alias("path")), "path", "left_anti"))
+    return landed

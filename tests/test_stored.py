@@ -32,3 +32,18 @@ def test_landing_twice_adds_only_new_files(spark, tmp_path):
     assert store.read_appended(QUARANTINE + "_files").count() == 1
     ids = [r.id for r in store.read_appended(BRONZE).collect()]
     assert len(set(ids)) == 2
+
+
+def test_many_small_files_land_in_few_bronze_files(spark, tmp_path):
+    folder = tmp_path / "incoming" / "s" / "f"
+    folder.mkdir(parents=True)
+    for i in range(300):  # every hundredth text is broken on purpose, made up for this test
+        (folder / f"{i}.json").write_text("{" if i % 100 == 0 else "{}")
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert land_files(store, spark, str(tmp_path / "incoming"), "one").count() == 297
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    assert len(list((tmp_path / "warehouse" / "bronze_feed_raw").rglob("*.parquet"))) <= spark.sparkContext.defaultParallelism + 1
+    held = store.read_appended("bronze_quarantine_files").collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in held) == ["0.json", "100.json", "200.json"]
+    assert {r.reason for r in held} == {"invalid_json"}
