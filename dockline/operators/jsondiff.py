@@ -20,7 +20,7 @@ from ..functions.json import type_from_schema
 from ..session import new_work_dir
 
 #: Levels opened in one job; what lies deeper is opened by further jobs.
-LEVELS = 12
+LEVELS = 6
 
 # strict JSON types by variant type name: integers and other numbers differ
 STRICT_TYPES = {
@@ -50,31 +50,35 @@ def _child_path(parent: Column, key: Column) -> Column:
     return F.when(parent == "", key).otherwise(F.concat(parent, F.lit("."), key))
 
 
+def _is_container(v: Column) -> Column:
+    return F.coalesce(F.try_variant_get(v, "$", "array<variant>").isNotNull()
+                      | F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+
+
 def _open_level(cur: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace every unfinished pair by the pairs of its children, by nothing if equal, or by itself as a result."""
     node_type = "struct<path:string,_l:variant,_r:variant,_done:boolean>"
-    # per-node facts, each computed once in its own projection
-    cur = (cur.withColumn("_ls", F.schema_of_variant("_l")).withColumn("_rs", F.schema_of_variant("_r"))
-           .withColumn("_lj", F.to_json("_l")).withColumn("_rj", F.to_json("_r")))
-    cur = (cur.withColumn("_lk", type_from_schema(F.col("_ls"), STRICT_TYPES))
-           .withColumn("_rk", type_from_schema(F.col("_rs"), STRICT_TYPES)))
-    l, r, path = F.col("_l"), F.col("_r"), F.col("path")
-    lk, rk = F.col("_lk"), F.col("_rk")
-    # variant text drops number formatting (1.0 is written 1), so equal text
-    # only proves equality together with equal variant types; values with an
-    # array inside always open, because a schema merges the types of elements
-    same_text = (F.col("_lj").eqNullSafe(F.col("_rj")) & F.col("_ls").eqNullSafe(F.col("_rs"))
-                 & ~F.col("_ls").contains("ARRAY<"))
+    # members and items of each side, taken once per node in their own projection
+    for side in ("_l", "_r"):
+        v = F.when(~F.col("_done"), F.col(side))
+        cur = (cur.withColumn(f"{side}m", F.try_variant_get(v, "$", "map<string,variant>"))
+               .withColumn(f"{side}a", F.try_variant_get(v, "$", "array<variant>")))
+    # only scalars need their schema read: that of a container takes a walk through all it holds
+    for side in ("_l", "_r"):
+        cur = cur.withColumn(f"{side}k", F.when(F.col("_done"), F.lit(None)).when(F.col(f"{side}m").isNotNull(), "object")
+                             .when(F.col(f"{side}a").isNotNull(), "array").otherwise(kind(F.col(side))))
+    l, r, path, lk, rk = (F.col(c) for c in ("_l", "_r", "path", "_lk", "_rk"))
+    lm, rm, l_arr, r_arr = (F.col(c) for c in ("_lm", "_rm", "_la", "_ra"))
     both_obj = (lk == "object") & (rk == "object")
-    l_arr = F.try_variant_get(l, "$", "array<variant>")
-    r_arr = F.try_variant_get(r, "$", "array<variant>")
     both_arr = (lk == "array") & (rk == "array")
     same_len = both_arr & (F.size(l_arr) == F.size(r_arr))
+    # objects of scalars are compared whole; variant text drops number formatting (1.0 is written 1), so equal
+    # text only proves equality together with equal variant types
+    same_text = (both_obj & ~F.exists(F.map_values(lm), _is_container) & (F.to_json(l) == F.to_json(r))
+                 & (F.schema_of_variant(l) == F.schema_of_variant(r)))
     scalar = ~both_obj & ~both_arr & lk.isNotNull() & (lk == rk)
     differs = (lk.isNull() | rk.isNull() | (lk != rk) | (both_arr & ~same_len)
                | (scalar & ~F.coalesce(_same_scalar(l, r, lk), F.lit(False))))
-    lm = F.try_variant_get(l, "$", "map<string,variant>")
-    rm = F.try_variant_get(r, "$", "map<string,variant>")
     obj_children = F.transform(
         F.array_union(F.map_keys(lm), F.map_keys(rm)),
         lambda k: F.struct(_child_path(path, k).alias("path"), F.try_element_at(lm, k).alias("_l"),
@@ -85,9 +89,8 @@ def _open_level(cur: DataFrame, keys: Sequence[str]) -> DataFrame:
                               z["a"].alias("_l"), z["b"].alias("_r"), F.lit(False).alias("_done")))
     itself = F.array(F.struct(path.alias("path"), l.alias("_l"), r.alias("_r"), F.lit(True).alias("_done")))
     nothing = F.array().cast(f"array<{node_type}>")
-    step = (F.when(F.col("_done"), itself)
-            .when(same_text & lk.eqNullSafe(rk), nothing)
-            .when(differs, itself)
+    step = (F.when(F.col("_done") | differs, itself)
+            .when(same_text, nothing)
             .when(both_obj, obj_children)
             .when(same_len, arr_children)
             .otherwise(nothing))
@@ -100,19 +103,21 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], left: str = "left", right:
     A side that is missing at a path is NULL; JSON null is the text ``null``.
     Every level is one ``explode`` of the previous one; finished rows are
     carried along flagged as done.  Every ``LEVELS`` levels the rows are
-    written out, until no value is left to open.
+    written out, and those that are not finished go on, until no value is left
+    to open.
     """
     spark = pairs.sparkSession
     cur = pairs.select(*keys, F.lit("").alias("path"), F.col(left).alias("_l"), F.col(right).alias("_r"),
                        F.lit(False).alias("_done"))
-    while True:
+    found = None
+    while found is None or not cur.isEmpty():
         for _ in range(LEVELS):
             cur = _open_level(cur, keys)
         path = new_work_dir(spark, "differences")
         cur.write.parquet(path)
-        cur = spark.read.schema(cur.schema).parquet(path)
-        if cur.where(~F.col("_done")).isEmpty():
-            break
-    cur = cur.withColumn("_lk", kind(F.col("_l"))).withColumn("_rk", kind(F.col("_r")))
-    return cur.select(*keys, "path", value_text(F.to_json("_l"), F.col("_lk")).alias("left_value"),
-                      value_text(F.to_json("_r"), F.col("_rk")).alias("right_value"))
+        opened = spark.read.schema(cur.schema).parquet(path)
+        done, cur = opened.where("_done"), opened.where("NOT _done")
+        found = done if found is None else found.unionByName(done)
+    found = found.withColumn("_lk", kind(F.col("_l"))).withColumn("_rk", kind(F.col("_r")))
+    return found.select(*keys, "path", value_text(F.to_json("_l"), F.col("_lk")).alias("left_value"),
+                        value_text(F.to_json("_r"), F.col("_rk")).alias("right_value"))

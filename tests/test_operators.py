@@ -138,6 +138,13 @@ def test_json_diff_of_deep_values(spark):
     assert _diff(spark, nested(20, "[1]"), nested(20, "[2]")) == [(".".join(["k"] * 20) + "[0]", "1", "2")]
 
 
+def test_json_diff_takes_the_members_of_an_object_once(spark):
+    from dockline.operators import jsondiff
+    df = spark.sql("""select 1 as id, '' as path, parse_json('{"a":1}') as _l, parse_json('{"a":2}') as _r, false as _done""")
+    plan = jsondiff._open_level(df.repartition(2), ["id"])._jdf.queryExecution().analyzed().toString()
+    assert "element_at(" in plan and "element_at(try_variant_get" not in plan
+
+
 def test_flatten_records_union_of_paths(spark):
     from dockline.plans.records import flatten_records
     df = spark.createDataFrame([({"a": "1.0", "b.c": "x"},), ({"a": None, "b.e": "true"},), (None,)], "fields map<string,string>")
