@@ -17,7 +17,7 @@ from ..sources.tables import read_table
 from .hilbert import hilbert_index
 from .ordering import running_totals, written
 from .tokens import encoder, tokenizer_file
-from .words import mix, slices
+from .words import SMALL_SLICE_BYTES, mix, slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -52,7 +52,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataF
         encoded = encoder(tokenizer)
         size = max(encoded.tokenizer.get_vocab_size(), end_id + 1)
         table, width = projection(size), id_type(size)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             ids, offsets = encoded.encode(part.column("text"), end_id)
             data = ids.astype(width)
             packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [

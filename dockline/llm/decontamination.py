@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import map_batches
 from ..sources.tables import read_table
-from .words import ALNUM, Words, find_words, ngrams, slices
+from .words import ALNUM, SMALL_SLICE_BYTES, Words, find_words, ngrams, slices
 
 WINDOW = 13
 GRAM = 5
@@ -145,7 +145,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, block_bytes: int =
     def search(known):
         def run(batches):
             index = known.value
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SMALL_SLICE_BYTES):
                 words = find_words(part.column("text"), ALNUM)
                 first, length, item = index.matches(words)
                 doc = np.searchsorted(words.offsets, first, "right") - 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import map_batches
 from ..sources.tables import read_table
-from .words import mix, runs, slices, text_bytes
+from .words import SMALL_SLICE_BYTES, mix, runs, slices, text_bytes
 
 UNKNOWN = "und"
 TABLE_BITS = 15
@@ -109,7 +109,7 @@ def count_features(labelled: DataFrame) -> DataFrame:
                                                   pa.array(counts[at])], ["lang", "feature", "n"])
             held.clear()
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             found = letter_runs(part.column("text"))
             langs = part.column("lang").dictionary_encode()
             word_lang = np.repeat(langs.indices.to_numpy(), np.diff(found.offsets))
@@ -209,7 +209,7 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches):
         known = sent.value
         size = len(known.languages)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             found, n = letter_runs(part.column("text")), part.num_rows
             names, share, spans = [UNKNOWN] * n, np.zeros(n), [[] for _ in range(n)]
             if size and len(found.first):

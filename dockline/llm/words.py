@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+#: For work that needs many times the memory of its text, as arrays with several values for every letter do.
+SMALL_SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,20 @@ def test_languages_of_odd_tables(spark):
     assert languages.predict_languages(no_documents(spark)).count() == 0
 
 
+def test_labelling_a_large_batch_takes_little_memory(spark, monkeypatch):
+    monkeypatch.setattr(languages, "map_batches", lambda rows, function, schema: function)
+    languages.letter_tables()
+    model = languages.LanguageModel(["aa"], np.zeros((1, 2 << languages.TABLE_BITS), np.float32), np.ones((1, len(languages.SCRIPT_NAMES)), bool))
+    label = languages.label_languages(no_documents(spark), model)
+    batch = pa.record_batch({"doc_id": pa.array(range(400)), "text": [spoken("aa", 1, 3000)] * 400})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in label(iter([batch]))) == 400
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_best_labels_equal_trying_all_paths():
     import itertools
     r = np.random.default_rng(5)
