@@ -9,8 +9,9 @@ target texts would recognise themselves.
 
 A text is a ring: one boundary stands before its first and after its last word.
 Words and bigrams that make up a certain share of the corpus are sent to every
-task.  All others meet their counts in joins, in which none has more than that
-share of the rows, so the vocabulary grows with the corpus.
+task, as are all known words while there are few enough.  All others meet their
+counts in joins, in which none has more than that share of the rows, so the
+vocabulary grows with the corpus.
 """
 
 from __future__ import annotations
@@ -135,8 +136,9 @@ class Vocabulary:
         total = counted.agg(*sums).first()
         texts = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).agg(
             F.count(F.lit(1)), F.count_if("in_target")).first()
-        known, often = counted.where(F.col("texts") >= least_texts), F.col("n") * SENT_SHARE >= total[0]
+        known = counted.where(F.col("texts") >= least_texts)
         known_total = known.agg(*sums, F.count(F.lit(1))).first()
+        often = F.lit(True) if known_total[2] <= SENT_SHARE else F.col("n") * SENT_SHARE >= total[0]
         frequent = known.where(often).toArrow()
         hashes = frequent.column("word").to_numpy().view(np.uint64)
         order = np.argsort(hashes)

@@ -53,6 +53,15 @@ def test_words_stay_known_however_large_the_corpus(spark, monkeypatch):
     check(spark, ROWS, 2)
 
 
+def test_a_small_vocabulary_is_sent_whole_however_rare_its_words(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "SENT_SHARE", 100)
+    rows = [(i, "a " * 500 + "b", i == 0) for i in range(2)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, in_target boolean")
+    assert cross_entropy.Vocabulary.choose(documents, 2).rare is None
+    assert cross_entropy.Vocabulary.choose(spark.createDataFrame(ROWS, documents.schema).fillna(False), 2).rare is not None
+    check(spark, rows, 2)
+
+
 def test_only_tables_that_the_result_reads_are_left(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(cross_entropy, "SENT_SHARE", 100)
     monkeypatch.setattr("dockline.llm.ordering.new_work_dir", lambda _, purpose: str(tmp_path / purpose))
