@@ -8,10 +8,15 @@ document's own bigrams are left out of the counts that score it; otherwise the
 target texts would recognise themselves.
 
 A text is a ring: one boundary stands before its first and after its last word.
-Words and bigrams that make up a certain share of the corpus are sent to every
-task, as are all known words while there are few enough.  All others meet their
-counts in joins, in which none has more than that share of the rows, so the
-vocabulary grows with the corpus.
+Words that make up a certain share of the corpus are sent to every task, as are
+all known words while there are few enough.  All others meet their counts in a
+join, in which none has more than that share of the rows, so the vocabulary
+grows with the corpus.
+
+Texts are scored in slices of several megabytes.  A slice asks for the counts of
+its distinct bigrams, range by range, and gets them back in the same order.  So a
+bigram costs two or three bytes a slice on its way, however often it occurs
+there, and no text takes part in more than one shuffle.
 """
 
 from __future__ import annotations
@@ -28,17 +33,20 @@ from ..operators.batches import map_batches
 from ..sources.tables import read_table
 from .languages import held_out
 from .ordering import StepTables, running_totals, written
-from .words import Words, find_words, slices
+from .words import BASE, Words, find_words, slices
 
-#: Words and bigrams sent to all tasks make up at least one in so many; there can't be more of them than this.
+#: Words sent to all tasks make up at least one in so many; there can't be more of them than this.
 SENT_SHARE = 1 << 20
 #: A word in fewer texts counts as unknown.
 LEAST_TEXTS = 20
 PRIOR_STRENGTH = 1000.0
 SMOOTHING = 0.5
 BOUNDARY, UNKNOWN = 0, 1
-WORD_BITS = 31
 HELD_KEYS = 1 << 21
+#: Texts of so many bytes ask for their bigrams together.
+ASKING_BYTES = 8 << 20
+#: Bigrams are counted in ranges that hold about half as many steps from word to word, and rarely more than this.
+RANGE_STEPS = 1 << 22
 #: Ids of target texts go to all tasks up to this size; beyond it, they and the texts meet in a shuffle.
 SENT_ID_BYTES = 32 << 20
 
@@ -91,21 +99,15 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "n_target", "texts")))
 
 
-@dataclass
-class Steps:
-    """Distinct bigrams of each text: ``text`` numbers the texts in order, ``n`` counts the bigram there."""
+def packed(table: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: their lowest bytes come first, then the next higher ones, all compressed."""
+    return pa.compress(np.ascontiguousarray(table.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
 
-    text: np.ndarray
-    keys: np.ndarray
-    n: np.ndarray
 
-    @property
-    def before(self) -> np.ndarray:
-        return self.keys >> WORD_BITS
-
-    @property
-    def after(self) -> np.ndarray:
-        return self.keys & ((1 << WORD_BITS) - 1)
+def unpacked(data: bytes, rows: int, size: int) -> np.ndarray:
+    """The table of ``rows`` times ``size`` numbers that was packed."""
+    planes = np.frombuffer(pa.decompress(data, rows * size * 8, "zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(rows, size)
 
 
 @dataclass
@@ -161,11 +163,12 @@ class Vocabulary:
         return replace(self, target=np.concatenate([self.target, n_target[at]]), everything=np.concatenate([self.everything, n[at]]),
                        more=more, ids=np.concatenate([np.arange(len(self.target)), number[at]]))
 
-    def named(self, bigrams: np.ndarray) -> np.ndarray:
-        """Bigrams of places as bigrams of ids."""
-        if self.ids is None:
-            return bigrams
-        return self.ids[bigrams >> WORD_BITS] << WORD_BITS | self.ids[bigrams & ((1 << WORD_BITS) - 1)]
+    def found(self) -> pa.StructArray:
+        """The rare words of a slice, as ``within`` reads them."""
+        frequent = len(self.hashes) + 2
+        columns = [np.zeros(0, np.int64)] * 4 if self.more is None else [
+            self.more, self.ids[frequent:], self.everything[frequent:].astype(np.int64), self.target[frequent:].astype(np.int64)]
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["word", "id", "n", "n_target"])
 
     @property
     def scale(self) -> float:
@@ -176,12 +179,13 @@ class Vocabulary:
         """The weight that the frequency of a word has beside bigram counts; ``count`` is a number, an array or a column."""
         return (count + SMOOTHING) * (PRIOR_STRENGTH / (total + SMOOTHING * self.size))
 
-    def priors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The prior of each word in either model."""
-        return self.prior(self.target, self.target_total), self.prior(self.everything * self.scale, self.total * self.scale)
+    def priors(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The priors of words in the model of the target texts and in that of all texts."""
+        return (self.prior(self.target[places], self.target_total),
+                self.prior(self.everything[places] * self.scale, self.total * self.scale))
 
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(text among those with words, bigram of the places of two words) of every step along the texts."""
+    def places(self, words: Words) -> np.ndarray:
+        """The places of all words, with a boundary behind each text that has any."""
         ids = np.full(len(words.hashes), UNKNOWN, np.int64)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
@@ -192,16 +196,58 @@ class Vocabulary:
         counts = words.counts[words.counts > 0]
         after = np.full(len(ids) + len(counts), BOUNDARY, np.int64)
         after[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
-        bigrams = after.copy()
-        bigrams[1:] |= after[:-1] << WORD_BITS
-        return np.repeat(np.arange(len(counts)), counts + 1), bigrams
+        return after
+
+    @property
+    def bits(self) -> int:
+        """Keys of bigrams are below two to this power."""
+        return (self.size * self.size - 1).bit_length()
+
+    def keys(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A number for each bigram, one to one; they spread evenly, so that equal ranges hold about as many."""
+        if self.ids is not None:
+            before, after = self.ids[before], self.ids[after]
+        keys, mask = before.astype(np.uint64) * np.uint64(self.size) + after.astype(np.uint64), np.uint64((1 << self.bits) - 1)
+        keys = keys * np.uint64(BASE) & mask
+        keys ^= keys >> np.uint64((self.bits + 1) // 2)
+        return (keys * np.uint64(BASE) & mask).view(np.int64)
+
+
+def before_each(after: np.ndarray) -> np.ndarray:
+    """The place before each of ``Vocabulary.places``."""
+    return np.concatenate([np.full(min(1, len(after)), BOUNDARY), after[:-1]])
+
+
+@dataclass
+class Slice:
+    """Texts that are scored together, read back from the table of ``losses_by_words``.
+
+    ``row`` is the text of each step from word to word, ``keys`` are the distinct
+    bigrams in order, ``at`` tells which of them each step is, and ``after`` the
+    place of the second word of each.
+    """
+
+    known: Vocabulary
+    texts: dict[str, pa.Array]
+    row: np.ndarray
+    keys: np.ndarray
+    at: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def read(cls, part: pa.RecordBatch, vocabulary: Vocabulary) -> Slice:
+        found = part.column("texts").flatten()
+        texts = dict(zip((field.name for field in found.type), found.flatten()))
+        known, n_words = vocabulary.within(part), texts["n_words"].to_numpy()
+        after = unpacked(part.column("places")[0].as_py(), 1, int(n_words.sum() + np.count_nonzero(n_words)))[0]
+        keys, at = np.unique(known.keys(before_each(after), after), return_inverse=True)
+        second = np.zeros(len(keys), np.int64)
+        second[at] = after
+        return cls(known, texts, np.repeat(np.arange(len(n_words)), n_words + (n_words > 0)), keys, at, second)
 
-    def steps(self, words: Words) -> Steps:
-        """The distinct bigrams of each text of a slice."""
-        text, bigrams = self.bigrams(words)
-        keys, at = np.unique(bigrams, return_inverse=True)
-        packed, n = np.unique(text << 32 | at, return_counts=True)
-        return Steps(np.flatnonzero(words.counts)[packed >> 32], keys[packed & ((1 << 32) - 1)], n)
+    @property
+    def in_target(self) -> np.ndarray:
+        return self.texts["in_target"].to_numpy(zero_copy_only=False)
 
 
 def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame, tables: StepTables) -> DataFrame:
@@ -222,50 +268,76 @@ def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame, tables: S
     found = map_batches(documents.select(key.alias("key"), "text"), find, "key bigint, word bigint").distinct().join(rare, "word")
     entries = found.groupBy("key").agg(F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare"))
     entries = tables.write(entries, "rare-in-texts")
-    texts = tables.write(documents.withColumn("key", key).join(entries, "key", "left").drop("key"), "texts", compression="zstd")
-    tables.delete("rare-in-texts")
-    return texts
+    return documents.withColumn("key", key).join(entries, "key", "left").drop("key")
 
 
-def count_bigrams(documents: DataFrame, vocabulary, rare: DataFrame | None, tables: StepTables) -> DataFrame:
-    """``bigram, n, n_target, all_weight, target_weight`` of bigrams that occur more than once.
+def losses_by_words(documents: DataFrame, vocabulary) -> DataFrame:
+    """One row per slice of texts: what the frequencies of their words alone tell, and the words to look at their bigrams.
 
-    A weight turns a count into its part of the probability, relative to the prior's.
+    ``texts`` has ``doc_id, in_target, n_words, target_log, corpus_log`` of each
+    text, ``places`` their packed places in the vocabulary and ``rare`` the rare
+    words among them.
     """
-    def count(batches):
-        def parts():
-            for part in slices(batches, "text"):
-                words = find_words(part.column("text"))
-                known = vocabulary.value.within(part)
-                text, bigrams = known.bigrams(words)
-                target = part.column("in_target").to_numpy(zero_copy_only=False)[words.counts > 0]
-                marked, n = np.unique(known.named(bigrams) * 2 + target[text], return_counts=True)
-                yield marked, n[:, None]
-        yield from added_up(parts(), ["marked", "n"])
-
     def weigh(batches):
-        target, everything = vocabulary.value.priors()
-        for part in batches:
-            after = part.column("bigram").to_numpy() & ((1 << WORD_BITS) - 1)
+        for part in slices(batches, "text", ASKING_BYTES):
+            words, known = find_words(part.column("text")), vocabulary.value.within(part)
+            after = known.places(words)
+            before, row = before_each(after), np.repeat(np.arange(part.num_rows), words.counts + (words.counts > 0))
+            _, at, n = np.unique(row << 32 | before, return_inverse=True, return_counts=True)
+            own, priors = n[at], known.priors(after)
+            own_target = own * part.column("in_target").to_numpy(zero_copy_only=False)[row]
+            logs = (np.log(priors[0]) - np.log(known.target[before] - own_target + PRIOR_STRENGTH),
+                    np.log(priors[1]) - np.log((known.everything[before] - own) * known.scale + PRIOR_STRENGTH))
+            texts = pa.StructArray.from_arrays(
+                [part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64)),
+                 *(pa.array(np.bincount(row, x, part.num_rows).astype(np.float64)) for x in logs)],
+                ["doc_id", "in_target", "n_words", "target_log", "corpus_log"])
+            rare = known.found()
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(vocabulary.value.scale / everything[after]), pa.array(1 / target[after])],
-                ["bigram", "n", "n_target", "all_weight", "target_weight"])
-
-    # The lowest bit marks bigrams of target texts.
-    counted = map_batches(documents.drop("doc_id"), count, "marked bigint, n bigint")
-    repeated = counted.groupBy(F.shiftright("marked", 1).alias("bigram")).agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("marked").bitwiseAND(1)).alias("n_target")).where("n > 1")
-    schema = "bigram bigint, n bigint, n_target bigint, all_weight double, target_weight double"
-    if rare is None:
-        return map_batches(repeated, weigh, schema)
-    repeated, known = tables.write(repeated, "repeated"), vocabulary.value
-    after = F.col("bigram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
-    words = rare.select(F.col("id").alias("after"), F.col("n").alias("all_after"), F.col("n_target").alias("target_after"))
-    joined = repeated.where(after >= len(known.target)).withColumn("after", after).join(words, "after").select(
-        "bigram", "n", "n_target",
-        (known.scale / known.prior(F.col("all_after") * known.scale, known.total * known.scale)).alias("all_weight"),
-        (1 / known.prior(F.col("target_after"), known.target_total)).alias("target_weight"))
-    return map_batches(repeated.where(after < len(known.target)), weigh, schema).unionByName(joined)
+                [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), pa.array([packed(after)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), rare)], ["texts", "places", "rare"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return map_batches(documents, weigh, f"texts array<struct<doc_id:{kind},in_target:boolean,n_words:bigint,target_log:double,"
+                       "corpus_log:double>>, places binary, rare array<struct<word:bigint,id:bigint,n:bigint,n_target:bigint>>"
+                       ).withColumn("slice", F.monotonically_increasing_id())
+
+
+def count_bigrams(begun: DataFrame, vocabulary) -> DataFrame:
+    """``slice, range, size, counts``: how often the bigrams of each slice occur in all texts and in target texts.
+
+    ``counts`` packs both numbers for the distinct bigrams of the slice within a
+    range of keys, in the order of their keys.
+    """
+    bits = vocabulary.value.bits
+    range_bits = min(bits, int(vocabulary.value.total // RANGE_STEPS).bit_length())
+    limits = np.arange((1 << range_bits) + 1, dtype=np.int64) << (bits - range_bits)
+    schema = "slice bigint, range bigint, size bigint, counts binary"
+
+    def ask(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                part = Slice.read(batch.slice(i, 1), vocabulary.value)
+                n = np.bincount(part.at, minlength=len(part.keys))
+                n_target = np.bincount(part.at, part.in_target[part.row], len(part.keys))
+                ends = np.searchsorted(part.keys, limits)
+                filled = np.flatnonzero(np.diff(ends))
+                counts = [packed(np.stack([np.diff(part.keys[a:b], prepend=0), n[a:b], n_target[a:b]]))
+                          for a, b in zip(ends[filled], ends[filled + 1])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(filled), batch.column("slice")[i].as_py(), np.int64)), pa.array(filled),
+                     pa.array(np.diff(ends)[filled]), pa.array(counts, pa.binary())], ["slice", "range", "size", "counts"])
+
+    def add_up(asked):
+        sizes = asked.column("size").to_numpy()
+        parts = [unpacked(c.as_py(), 3, n) for c, n in zip(asked.column("counts"), sizes)]
+        keys, at = np.unique(np.concatenate([np.cumsum(p[0]) for p in parts]), return_inverse=True)
+        totals = np.stack([np.bincount(at, np.concatenate([p[k] for p in parts]), len(keys)) for k in (1, 2)])
+        ends = np.cumsum(sizes)
+        counts = [packed(totals[:, at[end - n:end]]) for end, n in zip(ends, sizes)]
+        return asked.set_column(asked.column_names.index("counts"), "counts", pa.array(counts, pa.binary()))
+
+    return map_batches(begun, ask, schema).groupBy("range").applyInArrow(add_up, schema)
 
 
 def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
@@ -287,60 +359,30 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     rare, vocabulary = chosen.rare, spark.sparkContext.broadcast(replace(chosen, rare=None))
     if rare is not None:
         rows = with_rare_words(rows, vocabulary, rare, tables)
-    bigrams = written(count_bigrams(rows, vocabulary, rare, tables), "bigrams")
-    tables.delete("repeated")
-    often = F.col("n") * SENT_SHARE >= chosen.total
-    frequent = spark.sparkContext.broadcast({
-        name: column.to_numpy() for name, column in zip(bigrams.columns, bigrams.where(often).orderBy("bigram").toArrow().columns)})
-
-    def score(batches):
-        common, sent = vocabulary.value, frequent.value
-        common_priors, scale = common.priors(), common.scale
-        for part in slices(batches, "text"):
-            known = common.within(part)
-            priors = common_priors if known is common else known.priors()
-            words, size = find_words(part.column("text")), part.num_rows
-            steps = known.steps(words)
-            keys = known.named(steps.keys)
-            own = steps.n * part.column("in_target").to_numpy(zero_copy_only=False)[steps.text]
-            # A word's own count in the text is the number of bigrams that begin with it: they are neighbours in order.
-            new = np.ones(len(steps.n), bool)
-            new[1:] = (steps.before[1:] != steps.before[:-1]) | (steps.text[1:] != steps.text[:-1])
-            run, first = np.cumsum(new) - 1, np.flatnonzero(new)
-            begun, begun_own = ((np.add.reduceat(c, first)[run] if len(first) else c) for c in (steps.n, own))
-            target = np.log(priors[0][steps.after]) - np.log(known.target[steps.before] - begun_own + PRIOR_STRENGTH)
-            corpus = np.log(priors[1][steps.after]) - np.log((known.everything[steps.before] - begun) * scale + PRIOR_STRENGTH)
-            here = np.zeros(len(steps.n), bool)
-            if len(sent["bigram"]):
-                at = np.minimum(np.searchsorted(sent["bigram"], keys), len(sent["bigram"]) - 1)
-                here = sent["bigram"][at] == keys
-                at = at[here]
-                target[here] += np.log1p((sent["n_target"][at] - own[here]) * sent["target_weight"][at])
-                corpus[here] += np.log1p((sent["n"][at] - steps.n[here]) * sent["all_weight"][at])
-            ends = np.searchsorted(steps.text[~here], np.arange(size + 1)).astype(np.int32)
-            rest = pa.StructArray.from_arrays([pa.array(keys[~here]), pa.array(steps.n[~here].astype(np.int32))], ["bigram", "own"])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64)),
-                 *(pa.array(np.bincount(steps.text, steps.n * x, size).astype(np.float64)) for x in (target, corpus)),
-                 pa.ListArray.from_arrays(pa.array(ends), rest)],
-                ["doc_id", "in_target", "n_words", "target_log", "corpus_log", "rest"])
-
-    begun = written(map_batches(rows, score, f"doc_id {kind}, in_target boolean, n_words bigint, target_log double, "
-                                "corpus_log double, rest array<struct<bigram:bigint,own:int>>"
-                                ).withColumn("row", F.monotonically_increasing_id()), "losses", compression="zstd")
-    tables.delete("texts")
-    rest = begun.select("row", "in_target", F.inline("rest")).join(bigrams.where(~often), "bigram")
-    own = F.when(F.col("in_target"), F.col("own")).otherwise(0)
-    more = rest.groupBy("row").agg(
-        F.sum(F.col("own") * F.log1p((F.col("n_target") - own) * F.col("target_weight"))).alias("more_target"),
-        F.sum(F.col("own") * F.log1p((F.col("n") - F.col("own")) * F.col("all_weight"))).alias("more_corpus"))
-
-    def loss(name: str):
-        total = F.col(f"{name}_log") + F.coalesce(f"more_{name}", F.lit(0.0))
-        return F.when(F.col("n_words") > 0, -total / (F.col("n_words") + 1)).otherwise(0.0).alias(f"{name}_loss")
-
-    losses = begun.drop("rest").join(more, "row", "left").select("doc_id", "in_target", "n_words", loss("target"), loss("corpus"))
-    return losses.withColumn("score", F.col("corpus_loss") - F.col("target_loss"))
+    begun = written(losses_by_words(rows, vocabulary), "losses", compression="zstd")
+    tables.delete("rare-in-texts")
+    bigrams = written(count_bigrams(begun, vocabulary), "bigrams")
+
+    def score(texts, counted):
+        part = Slice.read(texts.combine_chunks().to_batches()[0], vocabulary.value)
+        counted = counted.sort_by("range")
+        n, n_target = np.concatenate([np.zeros((2, 0), np.int64), *(
+            unpacked(c.as_py(), 2, size.as_py()) for c, size in zip(counted.column("counts"), counted.column("size")))], 1)
+        # The distinct bigrams of each text, and how often it has them.
+        steps, own = np.unique(part.row << 32 | part.at, return_counts=True)
+        row, at = steps >> 32, steps & ((1 << 32) - 1)
+        priors = part.known.priors(part.after)
+        more = {"target": np.log1p((n_target[at] - own * part.in_target[row]) / priors[0][at]),
+                "corpus": np.log1p((n[at] - own) * part.known.scale / priors[1][at])}
+        n_words = part.texts["n_words"].to_numpy()
+        target, corpus = (
+            np.where(n_words > 0, -(part.texts[f"{k}_log"].to_numpy() + np.bincount(row, own * x, len(n_words))) / (n_words + 1), 0.0)
+            for k, x in more.items())
+        return pa.table([part.texts["doc_id"], part.texts["in_target"], n_words, target, corpus, corpus - target], names)
+
+    names = ["doc_id", "in_target", "n_words", "target_loss", "corpus_loss", "score"]
+    return begun.groupBy("slice").cogroup(bigrams.groupBy("slice")).applyInArrow(
+        score, f"doc_id {kind}, in_target boolean, n_words bigint, target_loss double, corpus_loss double, score double")
 
 
 def likeness_to_good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -83,6 +84,22 @@ def test_joined_bigrams_count_like_those_sent_to_all_tasks(spark, monkeypatch):
     check(spark, ROWS, 2)
 
 
+def test_bigrams_are_counted_alike_in_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "RANGE_STEPS", 20)
+    check(spark, ROWS, 2)
+
+
+def test_stored_steps_take_less_than_a_third_of_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cross_entropy, "SENT_SHARE", 2000)
+    monkeypatch.setattr("dockline.llm.ordering.new_work_dir", lambda _, purpose: str(tmp_path / purpose))
+    draw = random.Random(5)
+    # Texts of words drawn at random, made up for the test: most of their bigrams occur once.
+    rows = [(i, " ".join(f"word{draw.randrange(1000)}" for _ in range(500)), i % 3 == 0) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, in_target boolean")
+    assert cross_entropy.compare_losses(documents, 2).count() == 400
+    assert sum(p.stat().st_size for p in tmp_path.rglob("*.parquet")) < sum(len(t) for _, t, _ in rows) / 3
+
+
 def test_held_out_texts_like_the_target_score_higher(spark, monkeypatch):
     plain = [re.sub(r"\d", "", prose(i, 60)) for i in range(200)]
     rows = [(i, t if i % 2 else t.replace(" ", "!! ")) for i, t in enumerate(plain)]
