@@ -16,7 +16,7 @@ grows with the corpus.
 Texts are scored in slices of several megabytes.  A slice asks for the counts of
 its distinct bigrams, range by range, and gets them back in the same order.  So a
 bigram costs two or three bytes a slice on its way, however often it occurs
-there, and no text takes part in more than one shuffle.
+there, and texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -251,54 +251,79 @@ class Slice:
 
 
 def with_rare_words(documents: DataFrame, vocabulary, rare: DataFrame, tables: StepTables) -> DataFrame:
-    """Add ``rare``, the entries of the rare known words of each text.
+    """The words of slices of texts, with ``rare``, the entries of the rare known words among them.
 
-    Texts and words meet by the text's hash; texts that share one get each
-    other's words too, which they don't use.
+    ``texts`` has ``doc_id, in_target, n_words`` of each text.  ``others`` and
+    ``frequent`` are the hashes of the distinct words; ``at`` packs which of
+    them, in this order, each word is.
     """
     def find(batches):
-        hashes = vocabulary.value.hashes
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ASKING_BYTES):
             words = find_words(part.column("text"))
-            other = ~np.isin(words.hashes, hashes)
-            key = np.repeat(part.column("key").to_numpy(), words.counts)[other]
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(words.hashes[other].view(np.int64))], ["key", "word"])
+            distinct, at = np.unique(words.hashes, return_inverse=True)
+            sent = np.isin(distinct, vocabulary.value.hashes)
+            at = np.where(sent, np.count_nonzero(~sent) + np.cumsum(sent), np.cumsum(~sent))[at] - 1
+            texts = pa.StructArray.from_arrays([part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64))],
+                                               ["doc_id", "in_target", "n_words"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+                   for x in (texts, pa.array(distinct[~sent].view(np.int64)), pa.array(distinct[sent].view(np.int64)))),
+                 pa.array([packed(at)], pa.binary())], ["texts", "others", "frequent", "at"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    found = map_batches(documents, find, f"texts array<struct<doc_id:{kind},in_target:boolean,n_words:bigint>>, others array<bigint>, "
+                        "frequent array<bigint>, at binary").withColumn("slice", F.monotonically_increasing_id())
+    found = tables.write(found, "texts", compression="zstd")
+    entries = found.select("slice", F.explode("others").alias("word")).join(rare, "word").groupBy("slice").agg(
+        F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare"))
+    return found.join(entries, "slice", "left").drop("slice")
+
 
-    key = F.xxhash64("text")
-    found = map_batches(documents.select(key.alias("key"), "text"), find, "key bigint, word bigint").distinct().join(rare, "word")
-    entries = found.groupBy("key").agg(F.collect_list(F.struct("word", "id", "n", "n_target")).alias("rare"))
-    entries = tables.write(entries, "rare-in-texts")
-    return documents.withColumn("key", key).join(entries, "key", "left").drop("key")
+def words_of_texts(batches, vocabulary: Vocabulary):
+    """(ids of documents, whether they are target texts, words, vocabulary) of each slice of texts."""
+    for part in slices(batches, "text", ASKING_BYTES):
+        yield part.column("doc_id"), part.column("in_target"), find_words(part.column("text")), vocabulary
 
 
-def losses_by_words(documents: DataFrame, vocabulary) -> DataFrame:
+def words_of_slices(batches, vocabulary: Vocabulary):
+    """The same from the rows of ``with_rare_words``."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            part = batch.slice(i, 1)
+            doc_id, in_target, n_words = part.column("texts").flatten().flatten()
+            offsets = np.concatenate([[0], np.cumsum(n_words.to_numpy())])
+            distinct = np.concatenate([part.column(c).flatten().to_numpy() for c in ("others", "frequent")]).view(np.uint64)
+            hashes = distinct[unpacked(part.column("at")[0].as_py(), 1, int(offsets[-1]))[0]]
+            yield doc_id, in_target, Words(hashes, offsets[:0], offsets[:0], offsets), vocabulary.within(part)
+
+
+def losses_by_words(rows: DataFrame, kind: str, read, vocabulary) -> DataFrame:
     """One row per slice of texts: what the frequencies of their words alone tell, and the words to look at their bigrams.
 
     ``texts`` has ``doc_id, in_target, n_words, target_log, corpus_log`` of each
     text, ``places`` their packed places in the vocabulary and ``rare`` the rare
-    words among them.
+    words among them.  ``read`` finds the words in ``rows``; ``kind`` is the type
+    of ``doc_id``.
     """
     def weigh(batches):
-        for part in slices(batches, "text", ASKING_BYTES):
-            words, known = find_words(part.column("text")), vocabulary.value.within(part)
+        for doc_id, in_target, words, known in read(batches, vocabulary.value):
             after = known.places(words)
-            before, row = before_each(after), np.repeat(np.arange(part.num_rows), words.counts + (words.counts > 0))
+            before, row = before_each(after), np.repeat(np.arange(len(doc_id)), words.counts + (words.counts > 0))
             _, at, n = np.unique(row << 32 | before, return_inverse=True, return_counts=True)
             own, priors = n[at], known.priors(after)
-            own_target = own * part.column("in_target").to_numpy(zero_copy_only=False)[row]
+            own_target = own * in_target.to_numpy(zero_copy_only=False)[row]
             logs = (np.log(priors[0]) - np.log(known.target[before] - own_target + PRIOR_STRENGTH),
                     np.log(priors[1]) - np.log((known.everything[before] - own) * known.scale + PRIOR_STRENGTH))
             texts = pa.StructArray.from_arrays(
-                [part.column("doc_id"), part.column("in_target"), pa.array(words.counts.astype(np.int64)),
-                 *(pa.array(np.bincount(row, x, part.num_rows).astype(np.float64)) for x in logs)],
+                [doc_id, in_target, pa.array(words.counts.astype(np.int64)),
+                 *(pa.array(np.bincount(row, x, len(doc_id)).astype(np.float64)) for x in logs)],
                 ["doc_id", "in_target", "n_words", "target_log", "corpus_log"])
             rare = known.found()
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), pa.array([packed(after)], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), rare)], ["texts", "places", "rare"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents, weigh, f"texts array<struct<doc_id:{kind},in_target:boolean,n_words:bigint,target_log:double,"
+    return map_batches(rows, weigh, f"texts array<struct<doc_id:{kind},in_target:boolean,n_words:bigint,target_log:double,"
                        "corpus_log:double>>, places binary, rare array<struct<word:bigint,id:bigint,n:bigint,n_target:bigint>>"
                        ).withColumn("slice", F.monotonically_increasing_id())
 
@@ -359,8 +384,9 @@ def compare_losses(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     rare, vocabulary = chosen.rare, spark.sparkContext.broadcast(replace(chosen, rare=None))
     if rare is not None:
         rows = with_rare_words(rows, vocabulary, rare, tables)
-    begun = written(losses_by_words(rows, vocabulary), "losses", compression="zstd")
-    tables.delete("rare-in-texts")
+    read = words_of_texts if rare is None else words_of_slices
+    begun = written(losses_by_words(rows, kind, read, vocabulary), "losses", compression="zstd")
+    tables.delete("texts")
     bigrams = written(count_bigrams(begun, vocabulary), "bigrams")
 
     def score(texts, counted):
