diff_source_payloads: equal items of lists are dropped before they are opened

Symptom: The comparison of two documents opened every station down to its last field, although most stations are the same in both.
Evidence: Opening the levels of 0.06 GB of fetches took 134 of the job's CPU seconds and made 16.6 million rows for 200,085 differences. Every member of an object was also converted twice just to learn whether it holds other values.
Fix: Values within lists are compared by text and type first, and only those that may differ are opened. Lists of mixed numbers are still opened, as their type does not tell 1 from 1.0.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1873 -> 1351 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 71 -> 43 s, peak JVM execution memory of a task 209 -> 209 MB; at 6 GB of input CPU 10769 -> 7201 s, shuffle 18.43 -> 18.43 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.14 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1426 -> 1073 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 69 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -29,6 +29,9 @@ STRICT_TYPES = {
     "DECIMAL": "float", "DOUBLE": "float", "FLOAT": "float",
 }
 
+# a list type that does not tell the type of each item
+MERGED_ITEMS = r"ARRAY<(?!(STRING|BIGINT|BOOLEAN|VOID)>)"
+
 
 def kind(v: Column) -> Column:
     """Strict JSON type: object, array, string, integer, float, boolean or null."""
@@ -50,13 +53,23 @@ def _child_path(parent: Column, key: Column) -> Column:
     return F.when(parent == "", key).otherwise(F.concat(parent, F.lit("."), key))
 
 
-def _is_container(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$", "array<variant>").isNotNull()
-                      | F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+def _same_whole(lv: Column, rv: Column) -> Column:
+    """Whether two values are surely equal by their texts and types; others may still turn out equal when opened.
+
+    Variant text drops number formatting (1.0 is written 1), so the types
+    count too.  They give a list one type for all its items, which hides
+    where numbers of different kinds stand.
+    """
+    types = F.schema_of_variant(lv)
+    same = (F.to_json(lv) == F.to_json(rv)) & (types == F.schema_of_variant(rv)) & ~types.rlike(MERGED_ITEMS)
+    return F.coalesce(same, F.lit(False))
 
 
 def _open_level(cur: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace every unfinished pair by the pairs of its children, by nothing if equal, or by itself as a result."""
+    # most of a document is in its lists, and most of that is equal: it is dropped here instead of being opened
+    in_list = F.col("path").contains("]")
+    cur = cur.where(F.col("_done") | ~in_list | ~_same_whole(F.col("_l"), F.col("_r")))
     node_type = "struct<path:string,_l:variant,_r:variant,_done:boolean>"
     # members and items of each side, taken once per node in their own projection
     for side in ("_l", "_r"):
@@ -72,10 +85,6 @@ def _open_level(cur: DataFrame, keys: Sequence[str]) -> DataFrame:
     both_obj = (lk == "object") & (rk == "object")
     both_arr = (lk == "array") & (rk == "array")
     same_len = both_arr & (F.size(l_arr) == F.size(r_arr))
-    # objects of scalars are compared whole; variant text drops number formatting (1.0 is written 1), so equal
-    # text only proves equality together with equal variant types
-    same_text = (both_obj & ~F.exists(F.map_values(lm), _is_container) & (F.to_json(l) == F.to_json(r))
-                 & (F.schema_of_variant(l) == F.schema_of_variant(r)))
     scalar = ~both_obj & ~both_arr & lk.isNotNull() & (lk == rk)
     differs = (lk.isNull() | rk.isNull() | (lk != rk) | (both_arr & ~same_len)
                | (scalar & ~F.coalesce(_same_scalar(l, r, lk), F.lit(False))))
@@ -90,7 +99,6 @@ def _open_level(cur: DataFrame, keys: Sequence[str]) -> DataFrame:
     itself = F.array(F.struct(path.alias("path"), l.alias("_l"), r.alias("_r"), F.lit(True).alias("_done")))
     nothing = F.array().cast(f"array<{node_type}>")
     step = (F.when(F.col("_done") | differs, itself)
-            .when(same_text, nothing)
             .when(both_obj, obj_children)
             .when(same_len, arr_children)
             .otherwise(nothing))

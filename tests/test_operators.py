@@ -130,6 +130,26 @@ def test_json_diff_keeps_number_types_apart_among_mixed_numbers(spark):
     assert _diff(spark, left, left.replace("20", "20.0")) == [("x[0].c", "20", "20.0")]
 
 
+def test_json_diff_tells_numbers_apart_within_list_items(spark):
+    cases = [('{"x":[{"c":[1,1.0],"d":2}]}', '{"x":[{"c":[1.0,1],"d":2}]}', ["x[0].c[0]", "x[0].c[1]"]),
+             ('{"x":[[{"c":1},{"c":1.0}]]}', '{"x":[[{"c":1.0},{"c":1}]]}', ["x[0][0].c", "x[0][1].c"]),
+             ('{"x":[{"c":["a",1,1.0]}]}', '{"x":[{"c":["a",1.0,1]}]}', ["x[0].c[1]", "x[0].c[2]"]),
+             ('{"x":[{"c":1e0,"d":[]}]}', '{"x":[{"c":1.0,"d":[]}]}', []),
+             ('{"a]":null,"b]":1,"x":[null,"1"]}', '{"b]":1,"x":[null,1]}', ["a]", "x[1]"])]
+    pairs = spark.createDataFrame([(i, left, right) for i, (left, right, _) in enumerate(cases)], "id int, l string, r string").select(
+        "id", F.parse_json("l").alias("left"), F.parse_json("r").alias("right"))
+    found = sorted((r.id, r.path) for r in json_diff(pairs, ["id"]).collect())
+    assert found == [(i, path) for i, (_, _, paths) in enumerate(cases) for path in paths]
+
+
+def test_json_diff_opens_no_equal_list_item(spark):
+    from dockline.operators import jsondiff
+    item = '{"id":"7","types":{"ebike":2,"rate":0.5},"groups":["a","b"]}'
+    df = spark.createDataFrame([("x[0]", item, item), ("x[1]", item, item.replace("2", "3"))], "path string, l string, r string")
+    nodes = df.select(F.lit(1).alias("id"), "path", F.parse_json("l").alias("_l"), F.parse_json("r").alias("_r"), F.lit(False).alias("_done"))
+    assert sorted(r.path for r in jsondiff._open_level(nodes, ["id"]).collect()) == ["x[1].groups", "x[1].id", "x[1].types"]
+
+
 def test_json_diff_of_deep_values(spark):
     def nested(depth, value):
         return '{"k":' * depth + value + "}" * depth
