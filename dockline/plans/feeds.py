flatten_feed_records: fields go to Arrow without a tuple for each path and value

Symptom: Most of the Python time went into flattening records and turning them into Arrow maps, not into parsing the documents.
Evidence: In a plain Python run over 2,300 documents flattening took about twice as long as parsing. Each field built a tuple of its keys and a pair for Arrow, and each text in a list a new JSON encoder.
Fix: Paths grow as strings while a record is walked, Arrow takes the fields as the dict they are in, and one encoder writes all texts.
Effect: at 1 GB of input CPU 1401 -> 1083 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 122 -> 112 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8156 -> 6163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 237 -> 193 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1637 -> 1075 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 147 -> 91 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -129,7 +129,7 @@ def flat_records(fetches: DataFrame) -> DataFrame:
     field = pa.field("fields", pa.map_(pa.string(), pa.string()))
 
     def read(record) -> tuple:
-        return (list(jsontext.flat_fields(record).items()) if isinstance(record, dict) else None,)
+        return (jsontext.flat_fields(record) if isinstance(record, dict) else None,)
 
     return map_batches(fetches.select(*LINEAGE, "body"),
                        lambda batches: jsontext.read_records(batches, jsontext.feed_records, read, [field]),

@@ -6,8 +6,10 @@ All documents here are made up for the tests.
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
+from dockline.functions import jsontext
 from dockline.plans import gold, landing, profiling, records, silver
 
 UTC = dt.timezone.utc
@@ -159,6 +161,15 @@ def test_objects_are_flattened_at_any_depth(spark, tmp_path):
                      (1, 1, "Z z"): None, (1, 1, "t"): "true", (1, 1, "n"): "-0.0"}
 
 
+def test_flat_fields_become_arrow_maps():
+    # Made up for the test: paths that clash, an empty key and half a surrogate pair.
+    record = jsontext.parse('{"a.b":1.0,"a":{"b":2,"":{"c":[1e5,"\\ud800",{"d":null}]}},"":true,"n":null,"e":{}}')
+    fields = jsontext.flat_fields(record)
+    assert list(fields.items()) == [("n", None), ("", "true"), ("a..c", '[1e5,"\ud800",{"d":null}]'), ("a.b", "1.0")]
+    found = jsontext.text_array([fields, None, {}, {"\ud800": "x"}], pa.map_(pa.string(), pa.string()))
+    assert found.to_pylist() == [[("n", None), ("", "true"), ("a..c", '[1e5,"?",{"d":null}]'), ("a.b", "1.0")], None, [], [("?", "x")]]
+
+
 def test_csv_has_a_line_for_every_record(spark, tmp_path):
     # Made up for the test: an empty record, and two fields with one dotted path.
     folder = write_fetches(spark, tmp_path, [
